@@ -9,10 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartonflow import config
 from cartonflow.operators import asn
 from cartonflow.operators import history as hi
+from cartonflow.operators import labels as lb
+from cartonflow.operators import requests as rq
+from cartonflow.operators import routing as ro
 from cartonflow.operators import shipments as sh
-from cartonflow.sources.tables import Tables
+from cartonflow.sources import ipc
+from cartonflow.sources.tables import Tables, read_raw, normalise, warehouse_scan as _scan
+
+
+def session_id_for(as_of=config.DEFAULT_AS_OF) -> int:
+    """Session id of one run: the run's instant as yyyyMMddHHmm digits."""
+    return int(as_of.strftime("%Y%m%d%H%M"))
 
 
 def _facts(t: Tables) -> DataFrame:
@@ -56,9 +66,7 @@ def invoice_dates(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def _history_facts(t: Tables, with_asn: bool = True, as_of=None) -> "hi.HistoryFacts":
-    from cartonflow import config
-
+def _history_facts(t: Tables, with_asn: bool = True, as_of=None) -> hi.HistoryFacts:
     return hi.HistoryFacts(
         t.shipments, t.cartons, t.carton_lines, t.item_bom, t.activity_log, t.wms_codes,
         t.asn_messages if with_asn else None,
@@ -157,3 +165,162 @@ def carton_asn_backfill(spark: SparkSession, base: str) -> DataFrame:
 def po_asn_backfill(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return asn.po_asn_backfill(asn.parsed_messages(t.asn_messages))
+
+
+# ---------------------------------------------------------------- sources
+
+def warehouse_scan(spark: SparkSession, base: str, keys=None) -> DataFrame:
+    raw = read_raw(spark, base, "cartons")
+    if keys is not None:
+        # Filter the raw column so Parquet can skip row groups; '' never matches.
+        raw = _scan(raw, [k for k in keys if k != ""])
+    return normalise(raw)
+
+
+def command_log_scan(spark: SparkSession, base: str) -> DataFrame:
+    return ipc.command_log_scan(Tables(spark, base).ipc_files)
+
+
+def command_route(spark: SparkSession, base: str) -> DataFrame:
+    return ipc.command_route(Tables(spark, base).ipc_files)
+
+
+def spool_route(spark: SparkSession, base: str) -> DataFrame:
+    return ipc.spool_route(Tables(spark, base).ipc_files)
+
+
+# ---------------------------------------------------------------- routing
+
+def ship_via_carrier(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ro.ship_via_carrier(t.cartons, t.wms_codes)
+
+
+def resolve_ship_via(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ro.resolve_ship_via(t.cartons, t.wms_codes)
+
+
+def service_mix_by_site(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ro.service_mix_by_site(t.cartons, ro.resolve_ship_via(t.cartons, t.wms_codes))
+
+
+def latest_label(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ro.latest_label(t.cartons, t.carrier_docs)
+
+
+def invoiced_carton_count(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ro.invoiced_carton_count(t.shipments, t.cartons)
+
+
+def load_batches(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ro.load_batches(t.cartons, t.wms_codes)
+
+
+def _decisions(t: Tables) -> DataFrame:
+    printers = ipc.accepted(ipc.command_route(t.ipc_files), "Printer")
+    return ro.label_decision(
+        printers, ro.resolve_ship_via(t.cartons, t.wms_codes), ro.latest_label(t.cartons, t.carrier_docs)
+    )
+
+
+def label_decision(spark: SparkSession, base: str) -> DataFrame:
+    return _decisions(Tables(spark, base))
+
+
+# ---------------------------------------------------------------- labels
+
+def label_fields(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return lb.label_fields(t.cartons, t.facilities, t.wms_codes)
+
+
+def _carton_labels(t: Tables) -> DataFrame:
+    return lb.carton_labels(lb.label_fields(t.cartons, t.facilities, t.wms_codes, how="left"))
+
+
+def carton_labels(spark: SparkSession, base: str) -> DataFrame:
+    return _carton_labels(Tables(spark, base))
+
+
+def error_labels(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return lb.error_labels(_decisions(t), _carton_labels(t))
+
+
+# ---------------------------------------------------------------- requests
+
+def delivery_address(spark: SparkSession, base: str) -> DataFrame:
+    return rq.delivery_address(Tables(spark, base).facilities)
+
+
+def return_address(spark: SparkSession, base: str) -> DataFrame:
+    return rq.return_address(Tables(spark, base).facilities)
+
+
+def declared_value(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rq.declared_value(t.cartons, t.carton_lines)
+
+
+def customs_items(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rq.customs_items(t.cartons, t.carton_lines, t.item_bom)
+
+
+def create_request(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rq.create_request(t.cartons, t.facilities, session_id_for())
+
+
+def create_request_intl(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rq.create_request_intl(t.cartons, t.carton_lines, t.item_bom, t.facilities, session_id_for())
+
+
+def _create_request_via(t: Tables) -> DataFrame:
+    return rq.create_request_via(
+        t.cartons, t.carton_lines, t.item_bom, t.facilities,
+        ro.resolve_ship_via(t.cartons, t.wms_codes), _carton_labels(t), session_id_for(),
+    )
+
+
+def create_request_via(spark: SparkSession, base: str) -> DataFrame:
+    return _create_request_via(Tables(spark, base))
+
+
+def cancel_request(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rq.cancel_request(ipc.accepted(ipc.command_route(t.ipc_files)), session_id_for())
+
+
+def _load_request(t: Tables) -> DataFrame:
+    return rq.load_request(ro.load_batches(t.cartons, t.wms_codes), t.shipments, session_id_for())
+
+
+def load_request(spark: SparkSession, base: str) -> DataFrame:
+    return _load_request(Tables(spark, base))
+
+
+def _manifest_request(t: Tables) -> DataFrame:
+    return rq.manifest_request(ipc.accepted(ipc.command_route(t.ipc_files)), t.shipments, session_id_for())
+
+
+def manifest_request(spark: SparkSession, base: str) -> DataFrame:
+    return _manifest_request(Tables(spark, base))
+
+
+def request_keys(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    sid = session_id_for()
+    return rq.request_keys(
+        rq.create_request(t.cartons, t.facilities, sid),
+        rq.cancel_request(ipc.accepted(ipc.command_route(t.ipc_files)), sid),
+        _load_request(t),
+        _manifest_request(t),
+        sid,
+    )
