@@ -1,0 +1,23 @@
+"""Deterministic new ids above an existing maximum.
+
+New rows get ``max(existing) + n`` where ``n`` numbers the new rows 1, 2, ...
+in a given order.  The numbering is computed without a single-partition
+window: rows are range-partitioned on the order key, numbered locally and
+shifted by the row counts of the earlier partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartonflow.functions.ranking import skew_safe_rank
+
+
+def assign_ids(new_rows: DataFrame, order_col: str, existing: DataFrame, id_col: str, out: str = "new_id") -> DataFrame:
+    """Add ``out`` = max(``existing.id_col``) + rank of ``order_col`` (1-based, unique keys)."""
+    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
+    ranked = skew_safe_rank(new_rows.withColumn("_one", F.lit(1)), "_one", order_col, "_n").drop("_one")
+    return ranked.crossJoin(F.broadcast(base)).withColumn(out, (F.col("_base") + F.col("_n")).cast("bigint")).drop(
+        "_base", "_n"
+    )

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartonflow import config
 from cartonflow.operators import asn
+from cartonflow.operators import documents as dc
+from cartonflow.operators import provisioning as pv
+from cartonflow.operators import reports as rp
+from cartonflow.operators import responses as rs
+from cartonflow.operators import sweeps as sw
 from cartonflow.operators import history as hi
 from cartonflow.operators import labels as lb
 from cartonflow.operators import requests as rq
@@ -324,3 +329,152 @@ def request_keys(spark: SparkSession, base: str) -> DataFrame:
         _manifest_request(t),
         sid,
     )
+
+
+# ---------------------------------------------------------------- responses
+
+def create_responses(spark: SparkSession, base: str) -> DataFrame:
+    return rs.create_responses(Tables(spark, base).carrier_responses).drop("key", "received_at")
+
+
+def cancel_responses(spark: SparkSession, base: str) -> DataFrame:
+    return rs.cancel_responses(Tables(spark, base).carrier_responses).drop("received_at")
+
+
+def load_responses(spark: SparkSession, base: str) -> DataFrame:
+    return rs.load_responses(Tables(spark, base).carrier_responses).drop("received_at")
+
+
+def manifest_responses(spark: SparkSession, base: str) -> DataFrame:
+    return rs.manifest_responses(Tables(spark, base).carrier_responses).drop("received_at")
+
+
+def manifest_reports(spark: SparkSession, base: str) -> DataFrame:
+    return rs.manifest_reports(Tables(spark, base).carrier_responses)
+
+
+def _load_progress(t: Tables) -> DataFrame:
+    return rs.load_progress(
+        rs.load_responses(t.carrier_responses),
+        ro.invoiced_carton_count(t.shipments, t.cartons),
+        ro.load_batch_size(t.wms_codes),
+    )
+
+
+def load_progress(spark: SparkSession, base: str) -> DataFrame:
+    return _load_progress(Tables(spark, base))
+
+
+def upgrade_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rs.upgrade_outcomes(
+        ipc.accepted(ipc.command_route(t.ipc_files)),
+        rs.cancel_responses(t.carrier_responses),
+        rs.create_responses(t.carrier_responses),
+    )
+
+
+def trailer_closeout(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rs.trailer_closeout(ipc.accepted(ipc.command_route(t.ipc_files)), ro.load_batches(t.cartons, t.wms_codes))
+
+
+# ---------------------------------------------------------------- documents
+
+def label_upsert(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return dc.label_upsert(rs.create_responses(t.carrier_responses), t.carrier_docs)
+
+
+def tracking_update(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return dc.tracking_update(rs.create_responses(t.carrier_responses), t.cartons)
+
+
+def label_cancel(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return dc.label_cancel(rs.cancel_responses(t.carrier_responses), t.carrier_docs, t.cartons)
+
+
+def manifest_append(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return dc.manifest_append(rs.manifest_reports(t.carrier_responses), t.shipments, t.carrier_docs)
+
+
+# ---------------------------------------------------------------- sweeps and set-up
+
+def unmanifested_shipments(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return sw.unmanifested_shipments(t.shipment_history, t.wms_codes, t.carrier_docs)
+
+
+def freight_shipped_cartons(spark: SparkSession, base: str) -> DataFrame:
+    return sw.freight_shipped_cartons(Tables(spark, base).cartons)
+
+
+def invoice_commands(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return sw.invoice_commands(sw.unmanifested_shipments(t.shipment_history, t.wms_codes, t.carrier_docs), t.shipment_history)
+
+
+def cancel_commands(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return sw.cancel_commands(sw.freight_shipped_cartons(t.cartons), t.cartons)
+
+
+def store_code_backfill(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return pv.store_code_backfill(t.facilities, t.wms_codes)
+
+
+def store_counter_backfill(spark: SparkSession, base: str) -> DataFrame:
+    return pv.store_counter_backfill(Tables(spark, base).wms_codes)
+
+
+# ---------------------------------------------------------------- reports
+
+def label_reprint_summary(spark: SparkSession, base: str) -> DataFrame:
+    return rp.label_reprint_summary(Tables(spark, base).carrier_docs)
+
+
+def carrier_error_summary(spark: SparkSession, base: str) -> DataFrame:
+    r = Tables(spark, base).carrier_responses
+    return rp.carrier_error_summary(
+        rs.create_responses(r), rs.cancel_responses(r), rs.load_responses(r), rs.manifest_responses(r)
+    )
+
+
+def store_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rp.store_daily_volume(t.cartons, sh.distinct_lines(t.carton_lines))
+
+
+def top_packs_by_units(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rp.top_packs_by_units(t.cartons, sh.distinct_lines(t.carton_lines))
+
+
+def trailer_dwell_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rp.trailer_dwell_quantiles(t.shipments, sh.shipment_close_times(t.shipments, t.activity_log))
+
+
+def distinct_cartons_by_store(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rp.distinct_cartons_by_store(ipc.accepted(ipc.command_route(t.ipc_files), "Printer"))
+
+
+def print_to_label_latency(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return rp.print_to_label_latency(
+        ipc.accepted(ipc.command_route(t.ipc_files), "Printer"),
+        rs.create_responses(t.carrier_responses).filter("row_no <= 1"),
+    )
+
+
+def lpn_root_resolve(spark: SparkSession, base: str) -> DataFrame:
+    return rp.lpn_root_resolve(Tables(spark, base).cartons)
+
+
+def asn_intake_rows(spark: SparkSession, base: str) -> DataFrame:
+    return asn.asn_intake(asn.parsed_messages(Tables(spark, base).asn_messages))

@@ -65,10 +65,11 @@ CREATE_ROW = st(
 )
 CREATE_RESPONSE = soap("CreateShipUnits", "CREATE_SHIP_UNIT_DOC", st(("SHIP_UNIT_SHIP_INFO_ROW", arr(CREATE_ROW))))
 
+CANCEL_ROWS = arr(st(("CartonNumber", S), ("ERROR", ERROR)))
 CANCEL_RESPONSE = soap(
     "CancelShipUnits",
     "SHIP_UNIT_RESULT_DOC",
-    st(("SHIP_UNIT_RESULT_ROW", arr(st(("CartonNumber", S), ("ERROR", ERROR)))), ("ERROR", ERROR)),
+    st(("SHIP_UNIT_RESULT_ROW", CANCEL_ROWS), ("ERROR", ERROR)),
 )
 
 LOAD_RESPONSE = soap(
