@@ -235,3 +235,36 @@ def trailer_closeout(commands: DataFrame, batches: DataFrame) -> DataFrame:
         F.lit("manifest").alias("kind"), "tc_shipment_id", F.lit(None).cast("int").alias("part_num"),
     )
     return loads.unionByName(man)
+
+
+def audit_rows(responses: DataFrame, wms_codes: DataFrame) -> DataFrame:
+    """Responses whose context has its RESPONSE audit switch set to 'Y'."""
+    r = responses.filter(F.col("kind").isin("create", "cancel", "load", "manifest")).withColumn(
+        "message_context", F.upper("kind")
+    )
+    switches = wms_codes.filter(
+        (F.col("code_set") == "AUDIT_SWITCH") & (F.col("code_value") == "RESPONSE") & (F.col("misc_flags") == "Y")
+    ).select(F.col("code_key").alias("message_context")).distinct()
+    on = r.join(F.broadcast(switches), "message_context", "left_semi")
+    key = F.col("key")
+    load = F.concat(F.substring(key, 3, 9), F.col("part_num").cast("string"))
+    man = F.substring(key, 3, 8)
+
+    def num(c):
+        return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+
+    group = (
+        F.when(F.col("kind").isin("create", "cancel"), num(key))
+        .when(F.col("kind") == "load", num(load))
+        .otherwise(num(man))
+    )
+    return on.select(
+        F.col("seq").alias("audit_id"),
+        F.col("seq").alias("source_seq"),
+        "message_context",
+        F.lit("RESPONSE").alias("msg_type"),
+        # A key that gives no number takes the negated seq, which no real key uses.
+        F.coalesce(group, -F.col("seq")).alias("msg_group_id"),
+        F.col("payload").alias("message"),
+        F.col("received_at").alias("created_dttm"),
+    )
