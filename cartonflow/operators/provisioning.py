@@ -87,3 +87,24 @@ def store_provisioning(facilities: DataFrame, wms_codes: DataFrame, alias: str |
         new_codes.select(F.col("code_id").alias("rec_type_id"), F.lit(True).alias("_new")), "rec_type_id", "left"
     ).select("rec_type_id", "pfx_field", F.coalesce("_new", F.lit(False)).alias("new_code"))
     return new_codes, new_counters, report
+
+
+# Reference statements in DuckDB SQL over the raw tables.
+STORE_CODE_BACKFILL_SQL = """
+SELECT facility_alias_id AS code_id, 'S' AS rec_type, '537' AS code_type,
+       'Store ' || facility_alias_id || ' Nextup' AS code_desc, 'Store ' || facility_alias_id AS short_desc, facility_id
+FROM facilities f
+WHERE facility_type_bits = 64 AND is_operational = 1 AND length(facility_alias_id) = 4
+  AND regexp_full_match(facility_alias_id, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)\\s*')
+  AND NOT EXISTS (SELECT 1 FROM wms_codes w WHERE w.code_set = 'SYS_S_537' AND w.code_key = f.facility_alias_id)
+"""
+
+STORE_COUNTER_BACKFILL_SQL = """
+SELECT DISTINCT code_key AS rec_type_id, '8' || code_key AS pfx_field, 5 AS pfx_len, 1 AS start_nbr, 99999 AS end_nbr,
+       1 AS curr_nbr, 5 AS nbr_len, 1 AS incr_value, 'Y' AS repeat_range
+FROM wms_codes s
+WHERE code_set = 'SYS_S_537' AND length(code_key) = 4
+  AND regexp_full_match(code_key, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)\\s*')
+  AND starts_with(code_desc, 'Store')
+  AND NOT EXISTS (SELECT 1 FROM wms_codes c WHERE c.code_set = 'COUNTER' AND c.code_key = '8' || s.code_key)
+"""

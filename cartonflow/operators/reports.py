@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartonflow import config
 from cartonflow.functions.columns import first_non_blank, outbound_carton
+from cartonflow.session import cut_lineage
 
 # Relative accuracy of the approximate quantiles: rank error 1 / 10000.
 QUANTILE_ACCURACY = 10000
@@ -213,7 +214,43 @@ def lpn_root_resolve(cartons: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame, spark) -> DataFrame:
-    """Materialise to the cluster's checkpoint folder, cutting the lineage."""
-    if not spark.sparkContext.getCheckpointDir():
-        raise RuntimeError("lpn_root_resolve needs spark.checkpoint.dir (or SparkContext.setCheckpointDir)")
-    return df.checkpoint(eager=True)
+    return cut_lineage(df, "lpn_root_resolve")
+
+
+# Reference statements in DuckDB SQL over the raw tables.
+LABEL_REPRINT_SUMMARY_SQL = """
+WITH l AS (SELECT *, CAST(created_dttm AS DATE) AS day FROM carrier_docs WHERE doc_type = '1'),
+m AS (
+  SELECT CAST(min(created_dttm) AS DATE) AS day, object_id FROM l GROUP BY object_id HAVING count(*) >= 2
+)
+SELECT l.day, count(*) AS label_docs, count(DISTINCT l.object_id) AS cartons,
+       (SELECT count(*) FROM m WHERE m.day = l.day) AS multi_label_cartons,
+       CAST(sum(print_count) AS BIGINT) AS prints
+FROM l GROUP BY l.day
+"""
+
+STORE_DAILY_VOLUME_SQL = """
+WITH s AS (
+  SELECT lpn_id, d_facility_alias_id, CAST(shipped_dttm AS DATE) AS ship_day, weight FROM cartons
+  WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O' AND lpn_facility_status = 90 AND shipped_dttm IS NOT NULL
+), lines AS (SELECT DISTINCT lpn_detail_id, lpn_id, size_value, unit_price FROM carton_lines),
+per AS (SELECT lpn_id, sum(size_value) AS units, sum(coalesce(unit_price, 0) * size_value) AS value FROM lines GROUP BY 1)
+SELECT s.d_facility_alias_id, s.ship_day, count(*) AS cartons, CAST(sum(per.units) AS DECIMAL(29, 2)) AS units,
+       CAST(sum(s.weight) AS DECIMAL(19, 2)) AS weight, CAST(sum(per.value) AS DECIMAL(38, 4)) AS value
+FROM s LEFT JOIN per ON per.lpn_id = s.lpn_id
+GROUP BY 1, 2
+"""
+
+TOP_PACKS_BY_UNITS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT l.lpn_detail_id, l.item_id, l.size_value FROM carton_lines l
+  JOIN cartons c ON c.lpn_id = l.lpn_id
+  WHERE c.lpn_type = 1 AND c.inbound_outbound_indicator = 'O' AND c.lpn_facility_status = 90 AND l.size_value IS NOT NULL
+), per AS (SELECT item_id, sum(size_value) AS units FROM lines GROUP BY 1),
+tot AS (SELECT sum(size_value) AS t FROM lines)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, item_id) AS INTEGER) AS rank, item_id,
+       CAST(units AS DECIMAL(29, 2)) AS units, CAST(units AS DOUBLE) / CAST(tot.t AS DOUBLE) AS share
+FROM per, tot
+ORDER BY units DESC, item_id
+LIMIT 20
+"""

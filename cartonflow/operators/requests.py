@@ -100,12 +100,20 @@ def intl_cartons(cartons: DataFrame) -> DataFrame:
     return cartons.filter(outbound_carton() & F.col("ship_via").isin(*INTL))
 
 
+ITEM_ORDER = (
+    "lpn_detail_id", "item_id_dtl", "commodity_code", "item_name", "quantity_dtl", "unit_weight_dtl",
+    "primary_uom", "primary_conv", "secondary_uom", "secondary_conv", "description",
+)
+
+
 def customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFrame) -> DataFrame:
     """One customs item per carton line and pack component of international cartons."""
     c = intl_cartons(cartons).select("lpn_id")
     lines = distinct_carton_lines(carton_lines).join(c, "lpn_id", "left_semi")
     j = lines.join(item_bom, F.col("item_id") == F.col("item_id_hdr"))
-    w = Window.partitionBy("lpn_id").orderBy("lpn_detail_id", "item_id_dtl")
+    # The bill of materials may repeat a component with other tariff data, so
+    # every column takes part in the order to keep the numbering stable.
+    w = Window.partitionBy("lpn_id").orderBy(*[F.col(c).asc_nulls_first() for c in ITEM_ORDER])
     size = F.col("size_value")
     qty = F.ceil(size * F.col("primary_conv")).cast("bigint")
     sec = F.when(F.col("secondary_conv").isNotNull(), F.ceil(size * F.col("secondary_conv")).cast("bigint")).otherwise(qty)
@@ -235,22 +243,24 @@ def create_request(
 
 def create_request_pallet(
     lists: DataFrame,
+    list_ids: DataFrame,
     cartons: DataFrame,
     facilities: DataFrame,
     session_id: int,
     distribution_center: str = config.DEFAULT_DISTRIBUTION_CENTER,
     company_prefix: str = config.DEFAULT_COMPANY_PREFIX,
 ) -> DataFrame:
-    """One create request per exploded carton list ``(pallet_id, position, tc_lpn_id)``.
+    """One create request per carton list.
 
-    Unknown ids drop out, repeats stay, and units are sorted by carton id.
-    Lists where nothing matched still give a row, with count 0 and no XML.
+    ``lists`` holds the exploded lists ``(pallet_id, position, tc_lpn_id)``
+    and ``list_ids`` one row per list.  Unknown ids drop out, repeats stay,
+    and units are sorted by carton id.  Lists where nothing matched still
+    give a row, with count 0 and no XML.
     """
     b = _request_base(cartons, facilities, distribution_center, company_prefix)
     unit = F.struct(F.col("carton_number").alias("k"), _domestic_unit(F.col("summary_ship_via")).alias("u"))
     matched = lists.join(b, "tc_lpn_id").groupBy("pallet_id").agg(F.array_sort(F.collect_list(unit)).alias("units"))
-    all_lists = lists.select("pallet_id").distinct()
-    j = all_lists.join(matched, "pallet_id", "left")
+    j = list_ids.select("pallet_id").distinct().join(matched, "pallet_id", "left")
     units = F.coalesce(F.col("units"), F.array().cast(matched.schema["units"].dataType))
     return j.select(
         "pallet_id",
@@ -536,3 +546,66 @@ def request_keys(creates: DataFrame, cancels: DataFrame, loads: DataFrame, manif
         F.lit(session_id).cast("bigint").alias("session_id"),
         audit_key(F.col("kind"), F.col("object_key"), F.col("part_num")).alias("audit_key"),
     )
+
+
+# Reference statements in DuckDB SQL over the raw tables.
+DECLARED_VALUE_SQL = """
+WITH lines AS (SELECT DISTINCT lpn_detail_id, lpn_id, size_value, unit_price FROM carton_lines),
+v AS (SELECT lpn_id, sum(coalesce(unit_price, 0) * size_value) AS value FROM lines GROUP BY 1)
+SELECT c.lpn_id, NULLIF(c.tc_lpn_id, '') AS tc_lpn_id, CAST(v.value AS DECIMAL(29, 4)) AS value
+FROM cartons c LEFT JOIN v ON v.lpn_id = c.lpn_id
+"""
+
+CUSTOMS_ITEMS_SQL = """
+WITH c AS (
+  SELECT lpn_id FROM cartons
+  WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O' AND ship_via IN ('UTST', 'UTSA', 'UCEX', 'UCST')
+), lines AS (SELECT DISTINCT * FROM carton_lines WHERE lpn_id IN (SELECT lpn_id FROM c))
+SELECT l.lpn_id,
+       CAST(row_number() OVER (PARTITION BY l.lpn_id ORDER BY l.lpn_detail_id, b.item_id_dtl,
+            NULLIF(b.commodity_code, '') NULLS FIRST, NULLIF(b.item_name, '') NULLS FIRST, b.quantity_dtl NULLS FIRST,
+            b.unit_weight_dtl NULLS FIRST, NULLIF(b.primary_uom, '') NULLS FIRST, b.primary_conv NULLS FIRST,
+            NULLIF(b.secondary_uom, '') NULLS FIRST, b.secondary_conv NULLS FIRST, NULLIF(b.description, '') NULLS FIRST)
+            AS INTEGER) AS item_no,
+       l.lpn_detail_id, b.item_id_dtl, NULLIF(b.commodity_code, '') AS commodity_code, NULLIF(b.item_name, '') AS item_name,
+       NULLIF(l.cntry_of_orgn, '') AS origin,
+       CAST(ceil(l.size_value * b.primary_conv) AS BIGINT) AS quantity,
+       NULLIF(b.primary_uom, '') AS primary_uom,
+       CAST(ceil(l.size_value * coalesce(b.secondary_conv, b.primary_conv)) AS BIGINT) AS secondary_quantity,
+       coalesce(NULLIF(b.secondary_uom, ''), NULLIF(b.primary_uom, '')) AS secondary_uom,
+       CAST(round(l.size_value * b.quantity_dtl * b.unit_weight_dtl * 0.0625, 4) AS DECIMAL(20, 4)) AS weight,
+       CAST(l.unit_price * l.size_value AS DECIMAL(19, 4)) AS amount
+FROM lines l JOIN item_bom b ON b.item_id_hdr = l.item_id
+"""
+
+DELIVERY_ADDRESS_SQL = """
+SELECT NULLIF(facility_alias_id, '') AS facility_alias_id,
+       coalesce(NULLIF(store_name, ''), 'STORE ' || facility_alias_id) AS company_name,
+       NULLIF(ship_contact, '') AS individual_name,
+       coalesce(NULLIF(ship_address_1, ''), NULLIF(address_1, '')) AS street_address,
+       NULLIF(address_2, '') AS address_1,
+       coalesce(NULLIF(ship_city, ''), NULLIF(city, '')) AS city,
+       NULLIF(state_prov, '') AS state,
+       coalesce(NULLIF(ship_postal_code, ''), NULLIF(postal_code, '')) AS zip,
+       CASE WHEN country_code = 'CA' THEN 'CANADA' ELSE 'UNITED STATES' END AS country,
+       coalesce(NULLIF(ship_postal_code, ''), NULLIF(postal_code, '')) AS phone_number
+FROM facilities
+"""
+
+RETURN_ADDRESS_SQL = """
+SELECT NULLIF(d.facility_alias_id, '') AS facility_alias_id,
+       NULLIF(coalesce(r.facility_alias_id, d.facility_alias_id), '') AS source_alias,
+       NULLIF(coalesce(r.facility_name, d.facility_name), '') AS company_name,
+       CASE WHEN r.facility_alias_id IS NOT NULL
+            THEN coalesce(NULLIF(r.return_contact_first, ''), '') || ' ' || coalesce(NULLIF(r.return_contact_surname, ''), '')
+            ELSE coalesce(NULLIF(d.return_contact_first, ''), '') || ' ' || coalesce(NULLIF(d.return_contact_surname, ''), '')
+       END AS individual_name,
+       CAST(NULL AS VARCHAR) AS address_code,
+       NULLIF(CASE WHEN r.facility_alias_id IS NOT NULL THEN r.address_1 ELSE d.address_1 END, '') AS street_address,
+       NULLIF(CASE WHEN r.facility_alias_id IS NOT NULL THEN r.address_2 ELSE d.address_2 END, '') AS address_1,
+       NULLIF(CASE WHEN r.facility_alias_id IS NOT NULL THEN r.city ELSE d.city END, '') AS city,
+       NULLIF(CASE WHEN r.facility_alias_id IS NOT NULL THEN r.state_prov ELSE d.state_prov END, '') AS state,
+       NULLIF(CASE WHEN r.facility_alias_id IS NOT NULL THEN r.postal_code ELSE d.postal_code END, '') AS zip,
+       NULLIF(CASE WHEN r.facility_alias_id IS NOT NULL THEN r.country_code ELSE d.country_code END, '') AS country_code
+FROM facilities d LEFT JOIN facilities r ON r.facility_alias_id = NULLIF(d.return_store, '')
+"""

@@ -277,3 +277,123 @@ def label_decision(commands: DataFrame, resolved: DataFrame, labels: DataFrame)
         F.when(~by_via & no_label, F.lit(2)).cast("int").alias("error_code"),
         kind.alias("error_kind"),
     )
+
+
+# Reference statements in DuckDB SQL over the raw tables.
+INVOICED_CARTON_COUNT_SQL = """
+WITH ids AS (
+  SELECT NULLIF(tc_shipment_id, '') AS id FROM shipments
+  UNION SELECT NULLIF(tc_shipment_id, '') FROM cartons
+), c AS (
+  SELECT tc_shipment_id AS id,
+         count(*) FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O' AND lpn_facility_status = 90) AS shipped,
+         count(*) FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O' AND lpn_facility_status = 50) AS loaded,
+         count(*) FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O') AS outbound
+  FROM cartons GROUP BY 1
+)
+SELECT ids.id AS tc_shipment_id,
+       CAST(CASE WHEN NOT EXISTS (SELECT 1 FROM shipments s WHERE s.tc_shipment_id = ids.id) THEN -8
+                 WHEN c.shipped > 0 THEN c.shipped WHEN c.loaded > 0 THEN -6 WHEN c.outbound > 0 THEN -5 END AS INTEGER) AS result
+FROM ids LEFT JOIN c ON c.id = ids.id
+WHERE ids.id IS NOT NULL
+"""
+
+LATEST_LABEL_SQL = """
+WITH ids AS (
+  SELECT NULLIF(tc_lpn_id, '') AS id FROM cartons
+  UNION SELECT NULLIF(object_id, '') FROM carrier_docs WHERE doc_type = '1'
+), live AS (
+  SELECT object_id AS id, arg_max_null(NULLIF(doc_url, ''), doc_id) AS url FROM carrier_docs
+  WHERE doc_type = '1' AND stat_code < 99 GROUP BY 1
+), ob AS (
+  SELECT tc_lpn_id AS id, count(*) AS n, max(NULLIF(tracking_nbr, '')) AS trk FROM cartons
+  WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O' GROUP BY 1
+)
+SELECT ids.id AS tc_lpn_id,
+       CASE WHEN live.id IS NOT NULL THEN live.url
+            WHEN ob.n = 1 THEN coalesce(ob.trk, ids.id)
+            ELSE '0' END AS label
+FROM ids LEFT JOIN live ON live.id = ids.id LEFT JOIN ob ON ob.id = ids.id
+WHERE ids.id IS NOT NULL
+"""
+
+SHIP_VIA_CARRIER_SQL = """
+WITH sv AS (SELECT code_key, NULLIF(carrier_code, '') AS carrier_code FROM wms_codes WHERE code_set = 'SHIP_VIA'),
+vias AS (
+  SELECT NULLIF(code_key, '') AS v FROM sv UNION SELECT NULLIF(ship_via, '') FROM cartons
+), m AS (SELECT code_key, count(*) AS n, max(carrier_code) AS carrier FROM sv GROUP BY 1)
+SELECT vias.v AS ship_via, CAST(coalesce(m.n, 0) AS INTEGER) AS match_count,
+       CASE WHEN m.n = 1 THEN m.carrier END AS carrier_code,
+       coalesce(m.n = 1 AND m.carrier = 'UPS', false) AS is_ups
+FROM vias LEFT JOIN m ON m.code_key = vias.v
+WHERE vias.v IS NOT NULL
+"""
+
+LOAD_BATCHES_SQL = """
+WITH n AS (
+  SELECT coalesce(min(TRY_CAST(trim(substr(misc_flags, 5, 4)) AS INTEGER)), 100) AS size
+  FROM wms_codes WHERE code_set = 'SYS_C_WSP'
+), e AS (
+  SELECT lpn_id, tc_lpn_id, tc_shipment_id,
+         rank() OVER (PARTITION BY tc_shipment_id ORDER BY tc_lpn_id COLLATE "C") AS r
+  FROM cartons
+  WHERE tc_company_id = 1 AND inbound_outbound_indicator = 'O' AND lpn_facility_status >= 50
+    AND NULLIF(tc_shipment_id, '') IS NOT NULL
+)
+SELECT lpn_id, tc_lpn_id, tc_shipment_id, CAST(ceil(r / n.size) AS INTEGER) AS part_num FROM e, n
+"""
+
+RESOLVE_SHIP_VIA_SQL = """
+WITH c AS (SELECT *, NULLIF(ship_via, '') AS via FROM cartons),
+per AS (
+  SELECT NULLIF(tc_lpn_id, '') AS id,
+         count(*) FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O') AS n_out,
+         arg_max(lpn_facility_status, lpn_id) FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O') AS status,
+         arg_max(via, lpn_id) FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O') AS via,
+         arg_max(CASE WHEN misc_instr_code_5 IN ('GE', 'GW') THEN misc_instr_code_5 ELSE 'AV' END, lpn_id)
+           FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O') AS site,
+         arg_max(d_facility_alias_id, lpn_id) FILTER (WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O') AS store
+  FROM c GROUP BY 1
+), sv AS (SELECT code_key, count(*) AS n, max(carrier_code) AS carrier FROM wms_codes WHERE code_set = 'SHIP_VIA' GROUP BY 1),
+alt AS (
+  SELECT code_key, site, count(*) AS n, max(NULLIF(code_value, '')) AS v
+  FROM wms_codes WHERE code_set = 'ALT_SHIP_VIA' AND carrier_code = 'UPS' GROUP BY 1, 2
+), st AS (
+  SELECT code_key, site, max(NULLIF(code_value, '')) AS v
+  FROM wms_codes WHERE code_set = 'STORE_SHIP_VIA' AND carrier_code = 'UPS' GROUP BY 1, 2
+), j AS (
+  SELECT per.*, coalesce(sv.n, 0) AS sv_n, sv.carrier, alt.n AS alt_n, alt.v AS alt_v, st.code_key AS st_hit, st.v AS st_v
+  FROM per
+  LEFT JOIN sv ON sv.code_key = per.via
+  LEFT JOIN alt ON alt.code_key = coalesce(per.via, 'DFLT') AND alt.site = per.site
+  LEFT JOIN st ON st.code_key = per.store AND st.site = per.site
+), d AS (
+  SELECT id,
+         CASE
+           WHEN n_out = 0 THEN 'ERRR'
+           WHEN n_out > 1 THEN '#REJ'
+           WHEN status = 50 THEN 'LOAD'
+           WHEN status = 90 THEN 'SHPD'
+           WHEN status > 51 THEN 'ERRR'
+           WHEN via IN ('UTST', 'UTSA', 'UCEX', 'UCST') THEN via
+           WHEN via IS NOT NULL AND sv_n <> 1 THEN '#REJ'
+           WHEN via IS NOT NULL AND carrier = 'UPS' THEN via
+           WHEN alt_n > 1 THEN '#REJ'
+           ELSE coalesce(
+             CASE WHEN st_hit IS NOT NULL THEN
+                    CASE st_v WHEN 'IUE1' THEN 'UE1D' WHEN 'IUE2' THEN 'UE2D' WHEN 'IUEG' THEN 'UEGD'
+                              WHEN 'IUW1' THEN 'UW1D' WHEN 'IUW2' THEN 'UW2D' WHEN 'IUWG' THEN 'UWGD'
+                              WHEN 'IUA1' THEN 'UA1D' WHEN 'IUA2' THEN 'UA2D' WHEN 'IUAG' THEN 'UAGD' ELSE st_v END
+                  ELSE
+                    CASE coalesce(CASE WHEN alt_n = 1 THEN alt_v ELSE 'DFLT' END, 'DFLT')
+                      WHEN 'IUE1' THEN 'UE1D' WHEN 'IUE2' THEN 'UE2D' WHEN 'IUEG' THEN 'UEGD'
+                      WHEN 'IUW1' THEN 'UW1D' WHEN 'IUW2' THEN 'UW2D' WHEN 'IUWG' THEN 'UWGD'
+                      WHEN 'IUA1' THEN 'UA1D' WHEN 'IUA2' THEN 'UA2D' WHEN 'IUAG' THEN 'UAGD'
+                      ELSE CASE WHEN alt_n = 1 THEN alt_v ELSE 'DFLT' END END
+             END, 'DFLT')
+         END AS v
+  FROM j
+)
+SELECT id AS tc_lpn_id, CASE WHEN v = '#REJ' THEN NULL ELSE v END AS ship_via, v = '#REJ' AS rejected FROM d
+WHERE id IS NOT NULL
+"""

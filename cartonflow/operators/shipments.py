@@ -233,3 +233,67 @@ def first_shipped(cartons: DataFrame) -> DataFrame:
         .groupBy("tc_shipment_id")
         .agg(F.min("shipped_dttm").alias("first_shipped"))
     )
+
+
+# Reference statements in DuckDB SQL over the raw tables.
+SHIPMENT_TOTALS_SQL = """
+WITH lines AS (SELECT DISTINCT lpn_detail_id, lpn_id, item_id, size_value FROM carton_lines),
+loaded AS (
+  SELECT lpn_id, tc_shipment_id FROM cartons
+  WHERE NULLIF(tc_shipment_id, '') IS NOT NULL AND inbound_outbound_indicator = 'O' AND lpn_facility_status IN (50, 90)
+),
+j AS (
+  SELECT l.tc_shipment_id, l.lpn_id,
+         b.quantity_dtl * b.unit_weight_dtl * ln.size_value AS w, b.quantity_dtl * ln.size_value AS q
+  FROM loaded l JOIN lines ln ON ln.lpn_id = l.lpn_id JOIN item_bom b ON b.item_id_hdr = ln.item_id
+),
+agg AS (SELECT tc_shipment_id, count(DISTINCT lpn_id) AS cartons, sum(w) AS weight, sum(q) AS quantity FROM j GROUP BY 1)
+SELECT NULLIF(s.tc_shipment_id, '') AS tc_shipment_id, CAST(coalesce(a.cartons, 0) AS BIGINT) AS cartons,
+       CAST(a.weight AS DECIMAL(28, 6)) AS weight, CAST(a.quantity AS DECIMAL(28, 4)) AS quantity
+FROM shipments s LEFT JOIN agg a ON a.tc_shipment_id = NULLIF(s.tc_shipment_id, '')
+"""
+
+SHIPMENT_NOMINAL_QTY_SQL = """
+WITH lines AS (SELECT DISTINCT lpn_detail_id, lpn_id, size_value FROM carton_lines),
+loaded AS (
+  SELECT lpn_id, tc_shipment_id FROM cartons
+  WHERE NULLIF(tc_shipment_id, '') IS NOT NULL AND inbound_outbound_indicator = 'O' AND lpn_facility_status IN (50, 90)
+),
+agg AS (SELECT l.tc_shipment_id, sum(ln.size_value) AS q FROM loaded l JOIN lines ln ON ln.lpn_id = l.lpn_id GROUP BY 1)
+SELECT NULLIF(s.tc_shipment_id, '') AS tc_shipment_id, CAST(a.q AS DECIMAL(19, 2)) AS nominal_qty
+FROM shipments s LEFT JOIN agg a ON a.tc_shipment_id = NULLIF(s.tc_shipment_id, '')
+"""
+
+SHIPMENT_CLOSE_TIMES_SQL = """
+SELECT NULLIF(s.tc_shipment_id, '') AS tc_shipment_id,
+       min(a.mod_date_time) AS close_date_first, max(a.mod_date_time) AS close_date_last
+FROM shipments s
+LEFT JOIN activity_log a
+  ON a.ref_field_1 = s.tc_shipment_id AND a.tran_type = '800' AND a.tran_code = '003'
+ AND a.menu_optn_name = 'RF Close Trailer' AND a.whse = 'W01' AND a.mod_date_time > s.created_dttm
+GROUP BY s.shipment_id, s.tc_shipment_id
+"""
+
+SHIPMENT_ROUTE_PARTNER_SQL = """
+WITH r AS (
+  SELECT code_key, arg_min(NULLIF(code_value, ''), code_row_id) AS route_alias_id,
+         arg_min(NULLIF(code_desc, ''), code_row_id) AS partner
+  FROM wms_codes WHERE code_set = 'ROUTE' GROUP BY code_key
+), p AS (SELECT DISTINCT code_key FROM wms_codes WHERE code_set = 'PARTNER')
+SELECT NULLIF(s.tc_shipment_id, '') AS tc_shipment_id, r.route_alias_id,
+       CASE WHEN r.code_key IS NULL THEN NULL WHEN p.code_key IS NOT NULL THEN NULLIF(s.lane_name, '') ELSE r.partner END
+         AS business_partner_id
+FROM shipments s
+LEFT JOIN r ON r.code_key = CAST(s.static_route_id AS VARCHAR)
+LEFT JOIN p ON p.code_key = NULLIF(s.lane_name, '')
+"""
+
+INVOICE_DATES_SQL = """
+WITH f AS (
+  SELECT tc_shipment_id, min(shipped_dttm) AS first_shipped FROM cartons
+  WHERE inbound_outbound_indicator = 'O' AND lpn_facility_status = 90 AND NULLIF(tc_shipment_id, '') IS NOT NULL
+  GROUP BY 1
+)
+SELECT NULLIF(h.tc_shipment_id, '') AS tc_shipment_id, f.first_shipped, coalesce(f.first_shipped, h.invoice_date) AS invoice_date
+FROM shipment_history h LEFT JOIN f ON f.tc_shipment_id = h.tc_shipment_id
+"""

@@ -73,3 +73,45 @@ def cancel_commands(freight: DataFrame, cartons: DataFrame) -> DataFrame:
         "tc_lpn_id",
         F.concat(F.lit("CancelShipUnit|"), F.col("tc_lpn_id"), F.lit("|0|")).alias("command"),
     )
+
+
+# Reference statements in DuckDB SQL over the raw tables (default parameters).
+FREIGHT_SHIPPED_CARTONS_SQL = """
+SELECT lpn_id, tc_lpn_id, ship_via, lpn_facility_status FROM cartons
+WHERE tc_company_id = 1 AND lpn_type = 1 AND inbound_outbound_indicator = 'O' AND lpn_facility_status >= 90
+  AND NULLIF(tracking_nbr, '') IS NOT NULL
+  AND last_updated_dttm > TIMESTAMP '2026-12-01 06:00:00' - INTERVAL 12 DAY
+  AND NULLIF(ship_via, '') IS NOT NULL
+  AND ship_via NOT IN ('UTST', 'UTSA', 'UCEX', 'UCST', 'IUE1', 'IUE2', 'IUEG', 'IUW1', 'IUW2', 'IUWG', 'IUA1', 'IUA2',
+    'IUAG', 'FA1D', 'FA2D', 'FAGD', 'FE1D', 'FE2D', 'FEGD', 'FW1D', 'FW2D', 'FWGD', 'UA3D', 'UE1D', 'UE2D', 'UE3D',
+    'UEGD', 'UP1D', 'UP2D', 'UPCN', 'UPG', 'UPWW', 'USTD', 'UW1D', 'UW2D', 'UW3D', 'UWEX', 'UWGD', 'UWSS')
+"""
+
+CANCEL_COMMANDS_SQL = """
+SELECT lpn_id, tc_lpn_id, 'CancelShipUnit|' || tc_lpn_id || '|0|' AS command
+FROM (""" + FREIGHT_SHIPPED_CARTONS_SQL + """) f
+"""
+
+UNMANIFESTED_SHIPMENTS_SQL = """
+WITH recent AS (
+  SELECT * FROM shipment_history h
+  WHERE shipment_status >= 81 AND invoice_date >= TIMESTAMP '2026-12-01 06:00:00' - INTERVAL 120 MINUTE
+    AND NOT EXISTS (SELECT 1 FROM carrier_docs d WHERE d.doc_type = '3' AND d.object_id = h.tc_shipment_id)
+)
+SELECT tc_shipment_id, ship_via FROM recent
+WHERE carrier = 'ITGL' AND ship_via IN ('IUE1', 'IUE2', 'UE2D', 'IUEG', 'IUW1', 'IUW2', 'IUWG', 'IUA1', 'IUA2', 'IUAG')
+UNION
+SELECT tc_shipment_id, ship_via FROM recent h
+WHERE EXISTS (
+  SELECT 1 FROM wms_codes a
+  WHERE a.code_set = 'ALT_SHIP_VIA' AND a.code_key = h.ship_via AND a.carrier_code = 'UPS'
+    AND a.code_value IN ('UWGD', 'UW3D', 'UW2D', 'UW1D', 'UEGD', 'UE3D', 'UE2D', 'UE1D') AND a.code_value <> a.code_key
+)
+"""
+
+INVOICE_COMMANDS_SQL = """
+SELECT DISTINCT u.tc_shipment_id, u.tc_shipment_id || '_202612010600' AS name,
+       'LoadAndInvoice|' || u.tc_shipment_id || '|0|' AS command
+FROM (""" + UNMANIFESTED_SHIPMENTS_SQL + """) u
+JOIN shipment_history h ON h.tc_shipment_id = u.tc_shipment_id AND h.shipment_status >= 80
+"""

@@ -10,19 +10,18 @@ STORE_CONF = "spark.cartonflow.store"
 def store_root(spark: SparkSession) -> str:
     """Folder for published tables, outboxes and quarantines.
 
-    Taken from ``spark.cartonflow.store`` when set, else from a
-    ``cartonflow`` folder inside the cluster's ``spark.checkpoint.dir``.
-    Both must name storage that every executor shares.
+    Taken from ``spark.cartonflow.store`` when set, else a ``cartonflow``
+    folder inside the cluster's ``spark.checkpoint.dir``, else inside the
+    session's warehouse folder.  On a cluster each of these names storage
+    that every executor shares.
     """
     root = spark.conf.get(STORE_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        raise RuntimeError(
-            f"set {STORE_CONF} or spark.checkpoint.dir to a shared folder before running jobs that write"
-        )
-    return ckpt.rstrip("/") + "/cartonflow"
+    ckpt = checkpoint_dir(spark)
+    if ckpt:
+        return ckpt.rstrip("/") + "/cartonflow"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cartonflow"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -35,3 +34,19 @@ def tune(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     return spark
+
+
+def cut_lineage(df, purpose: str = "scratch"):
+    """Materialise ``df`` once so every later use sees the same rows.
+
+    Uses ``checkpoint()`` into the cluster's checkpoint folder when one is
+    set, else writes the frame under the store folder and reads it back.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{store_root(spark)}/scratch/{purpose}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

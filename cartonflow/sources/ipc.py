@@ -20,7 +20,8 @@ def command_log_scan(ipc_files: DataFrame) -> DataFrame:
     exactly that; otherwise the command stays, undated.  Lines without ':'
     and lines with nothing but blanks or control characters after it drop.
     """
-    logs = ipc_files.filter(F.col("file_path").startswith("logs/"))
+    # Rows that share (file_path, line_no) are copies of one line.
+    logs = ipc_files.filter(F.col("file_path").startswith("logs/")).dropDuplicates(["file_path", "line_no"])
     pos = F.instr(F.col("line"), ":")
     stamp = F.trim(F.substring(F.col("line"), F.lit(1), pos - 1))
     raw = F.regexp_replace(F.substring(F.col("line"), pos + 1, F.lit(1 << 30)), r"^ +", "")
@@ -97,12 +98,66 @@ def explode_carton_list(lists: DataFrame, list_col: str = "carton_list", delimit
     row whose id is NULL; a trailing empty token gives no row.
     """
     toks = F.split(F.col(list_col), "\\Q" + delimiter + "\\E", -1)
-    trimmed = F.when(
-        F.element_at(toks, -1) == "", F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0)))
-    ).otherwise(toks)
+    # A list that is only the closing delimiter holds no ids.
+    trimmed = (
+        F.when(F.col(list_col) == delimiter, F.array().cast("array<string>"))
+        .when(F.element_at(toks, -1) == "", F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(1))))
+        .otherwise(toks)
+    )
     keep = [c for c in lists.columns if c != list_col]
     return lists.select(*keep, F.posexplode(trimmed).alias("pos", "tok")).select(
         *keep,
         (F.col("pos") + 1).cast("int").alias("position"),
         F.when(F.col("tok") != "", F.col("tok")).alias("tc_lpn_id"),
     )
+
+
+# Reference statement of the log scan, for checking against DuckDB.
+COMMAND_LOG_SCAN_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT file_path, line_no, NULLIF(line, '') AS line FROM ipc_files WHERE file_path LIKE 'logs/%'
+), p AS (
+  SELECT file_path, line_no, line, strpos(line, ':') AS pos FROM l WHERE strpos(line, ':') > 0
+), q AS (
+  SELECT file_path, line_no, trim(substr(line, 1, pos - 1), ' ') AS stamp, ltrim(substr(line, pos + 1), ' ') AS raw FROM p
+)
+SELECT file_path, line_no,
+       CASE WHEN regexp_full_match(stamp, '[0-9]{8}_[0-9]{4}') THEN try_strptime(stamp, '%Y%m%d_%H%M') END AS logged_at,
+       raw
+FROM q
+WHERE NOT regexp_full_match(raw, '[\s[:cntrl:]]*')
+"""
+
+# Reference statement of command routing over the scanned lines.
+COMMAND_ROUTE_SQL = r"""
+WITH scan AS (""" + COMMAND_LOG_SCAN_SQL + r"""),
+t AS (
+  SELECT file_path, line_no, logged_at,
+         list_filter(string_split(regexp_extract(raw, '^[^\r\n\x03]*'), '|'), lambda x: x <> '') AS toks
+  FROM scan
+)
+SELECT file_path, line_no, logged_at, toks[1] AS command, toks[2] AS key, toks[3] AS printer,
+       len(toks) >= 3 AND coalesce(toks[1] IN ('Printer', 'CreateShipUnit', 'CancelShipUnit', 'UpgradeShipUnit',
+         'GetShipUnitLabel', 'LoadShipUnits', 'ManifestTrailer', 'LoadAndInvoice'), false) AS accepted,
+       CASE WHEN len(toks) < 3 THEN 'too_few_tokens'
+            WHEN NOT coalesce(toks[1] IN ('Printer', 'CreateShipUnit', 'CancelShipUnit', 'UpgradeShipUnit',
+              'GetShipUnitLabel', 'LoadShipUnits', 'ManifestTrailer', 'LoadAndInvoice'), false) THEN 'unknown_command'
+       END AS reject_reason
+FROM t
+"""
+
+# Reference statement of spool header routing.
+SPOOL_ROUTE_SQL = r"""
+WITH h AS (
+  SELECT DISTINCT file_path, NULLIF(line, '') AS line FROM ipc_files WHERE file_path LIKE 'spool/%' AND line_no = 1
+), t AS (
+  SELECT file_path, split_part(file_path, '/', 2) AS printer,
+         list_filter(regexp_split_to_array(coalesce(line, ''), '[|\s]+'), lambda x: x <> '') AS toks
+  FROM h
+)
+SELECT file_path, printer,
+       coalesce(toks[2] = 'PPK_Label_2x4', false) AS is_command,
+       CASE WHEN toks[2] = 'PPK_Label_2x4' THEN toks[3] END AS carton,
+       CASE WHEN toks[2] = 'PPK_Label_2x4' THEN 'Printer|' || coalesce(toks[3], '') || '|' || printer || '|' END AS command
+FROM t
+"""

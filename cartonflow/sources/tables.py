@@ -180,3 +180,16 @@ def warehouse_scan(cartons: DataFrame, keys: Iterable[str] | None = None) -> Dat
 
 def codes(wms_codes: DataFrame, code_set: str) -> DataFrame:
     return wms_codes.filter(F.col("code_set") == code_set)
+
+
+# Reference statement of the typed carton read in DuckDB SQL.
+WAREHOUSE_SCAN_SQL = """
+SELECT lpn_id, NULLIF(tc_lpn_id, '') AS tc_lpn_id, NULLIF(tc_parent_lpn_id, '') AS tc_parent_lpn_id,
+       NULLIF(tc_reference_lpn_id, '') AS tc_reference_lpn_id, NULLIF(tc_shipment_id, '') AS tc_shipment_id,
+       tc_company_id, order_id, lpn_type, NULLIF(inbound_outbound_indicator, '') AS inbound_outbound_indicator,
+       lpn_facility_status, NULLIF(ship_via, '') AS ship_via, NULLIF(tracking_nbr, '') AS tracking_nbr,
+       NULLIF(misc_instr_code_5, '') AS misc_instr_code_5, NULLIF(o_facility_alias_id, '') AS o_facility_alias_id,
+       NULLIF(d_facility_alias_id, '') AS d_facility_alias_id, d_facility_id, static_route_id, weight, estimated_weight,
+       shipped_dttm, last_updated_dttm, carton_units, NULLIF(summary_ship_via, '') AS summary_ship_via
+FROM cartons
+"""
