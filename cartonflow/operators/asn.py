@@ -95,16 +95,11 @@ def _sum_or_null(values: Column) -> Column:
     )
 
 
-def carton_message_stats(msgs: DataFrame) -> DataFrame:
-    """Per carton-level message: distinct cartons, rounded quantity, rejection.
-
-    Rows are LPN x LPNDetail pairs over all ASNs of the message.  A message is
-    rejected when it is unreadable, yields no rows, or names more than one
-    shipment among those rows.
-    """
-    rows = F.flatten(
+def _carton_rows(asns: Column) -> Column:
+    """LPN x LPNDetail rows of all ASNs: (sid, lpn, q)."""
+    return F.flatten(
         F.transform(
-            F.coalesce(F.col("asns"), X.empty(X.arr(X.ASN))),
+            F.coalesce(asns, X.empty(X.arr(X.ASN))),
             lambda a: F.flatten(
                 F.transform(
                     F.coalesce(a["LPN"], X.empty(X.ASN["LPN"].dataType)),
@@ -120,48 +115,57 @@ def carton_message_stats(msgs: DataFrame) -> DataFrame:
             ),
         )
     )
-    m = msgs.filter((F.col("msg_type") == CARTON_ASN) & F.col("reference_id").isNotNull()).select(
-        "message_id", "reference_id", "created_dttm", "malformed", rows.alias("rows")
-    )
-    sids = F.array_distinct(F.transform("rows", lambda r: F.coalesce(r["sid"], F.lit("\u0000"))))
-    lpns = F.array_distinct(F.filter(F.transform("rows", lambda r: r["lpn"]), lambda x: x.isNotNull()))
-    qs = F.transform("rows", lambda r: _rounded(r["q"]))
-    rejected = F.col("malformed") | (F.size("rows") == 0) | (F.size(sids) > 1)
-    return m.select(
-        "message_id",
-        "reference_id",
-        "created_dttm",
-        rejected.alias("rejected"),
-        F.when(~rejected, F.size(lpns)).otherwise(0).cast("bigint").alias("n"),
-        F.when(~rejected, _sum_or_null(qs)).otherwise(F.lit(0).cast(QTY_T)).alias("q"),
-    )
 
 
-def po_message_stats(msgs: DataFrame) -> DataFrame:
-    """Per purchase-order message: number of quantity values and their rounded sum."""
-    vals = F.flatten(
+def _po_values(asns: Column) -> Column:
+    """Rounded ShippedQty of every ASNDetail of all ASNs."""
+    return F.flatten(
         F.transform(
-            F.coalesce(F.col("asns"), X.empty(X.arr(X.ASN))),
+            F.coalesce(asns, X.empty(X.arr(X.ASN))),
             lambda a: F.transform(
                 F.coalesce(a["ASNDetail"], X.empty(X.ASN["ASNDetail"].dataType)),
                 lambda d: _rounded(d["Quantity"]["ShippedQty"]),
             ),
         )
     )
-    m = msgs.filter((F.col("msg_type") == PO_ASN) & F.col("reference_id").isNotNull()).select(
-        "message_id", "reference_id", "created_dttm", vals.alias("vals")
+
+
+def message_stats(msgs: DataFrame) -> DataFrame:
+    """Per-message totals of carton-level and purchase-order messages, in one pass.
+
+    Carton-level: rows are LPN x LPNDetail pairs over all ASNs; ``n`` counts
+    distinct LPNIDs and ``q`` sums rounded quantities.  The message is
+    rejected when it is unreadable, yields no rows, or names more than one
+    shipment among those rows.  Purchase-order: ``n_vals`` ShippedQty values,
+    ``n_nonnull`` of them not NULL, ``po_sum`` their rounded sum.
+    """
+    m = msgs.filter(F.col("msg_type").isin(CARTON_ASN, PO_ASN) & F.col("reference_id").isNotNull()).select(
+        "message_id", "msg_type", "reference_id", "created_dttm", "malformed",
+        F.when(F.col("msg_type") == CARTON_ASN, _carton_rows(F.col("asns"))).alias("rows"),
+        F.when(F.col("msg_type") == PO_ASN, _po_values(F.col("asns"))).alias("vals"),
     )
+    rows = F.coalesce(F.col("rows"), X.empty(X.arr(X.st(("sid", X.S), ("lpn", X.S), ("q", X.S)))))
+    sids = F.array_distinct(F.transform(rows, lambda r: F.coalesce(r["sid"], F.lit("\u0000"))))
+    lpns = F.array_distinct(F.filter(F.transform(rows, lambda r: r["lpn"]), lambda x: x.isNotNull()))
+    qs = F.transform(rows, lambda r: _rounded(r["q"]))
+    rejected = F.col("malformed") | (F.size(rows) == 0) | (F.size(sids) > 1)
+    vals = F.coalesce(F.col("vals"), F.array().cast(f"array<{QTY_T}>"))
+    is_carton = F.col("msg_type") == CARTON_ASN
     return m.select(
         "message_id",
         "reference_id",
         "created_dttm",
-        F.size("vals").alias("n_vals"),
-        F.size(F.filter("vals", lambda x: x.isNotNull())).alias("n_nonnull"),
-        _sum_or_null(F.col("vals")).alias("po_sum"),
+        is_carton.alias("is_carton"),
+        (is_carton & rejected).alias("rejected"),
+        F.when(is_carton & ~rejected, F.size(lpns)).otherwise(0).cast("bigint").alias("n"),
+        F.when(is_carton & ~rejected, _sum_or_null(qs)).otherwise(F.lit(0).cast(QTY_T)).alias("q"),
+        F.when(~is_carton, F.size(vals)).otherwise(0).alias("n_vals"),
+        F.when(~is_carton, F.size(F.filter(vals, lambda x: x.isNotNull()))).otherwise(0).alias("n_nonnull"),
+        F.when(~is_carton, _sum_or_null(vals)).alias("po_sum"),
     )
 
 
-def asn_results(keys: DataFrame, date_cols: list[str], carton_stats: DataFrame, po_stats: DataFrame) -> DataFrame:
+def asn_results(keys: DataFrame, date_cols: list[str], stats: DataFrame) -> DataFrame:
     """ASN totals per shipment for each cut-off date column of ``keys``.
 
     ``keys`` has one row per ``tc_shipment_id`` and one or more date columns;
@@ -170,32 +174,25 @@ def asn_results(keys: DataFrame, date_cols: list[str], carton_stats: DataFrame,
     ``d_asn_cartons``, ``d_asn_qty``, ``d_rejected`` and ``d_po_qty``.
     """
     k = keys.select("tc_shipment_id", *date_cols)
-    c = carton_stats.withColumnRenamed("reference_id", "tc_shipment_id")
-    p = po_stats.withColumnRenamed("reference_id", "tc_shipment_id")
+    st = stats.withColumnRenamed("reference_id", "tc_shipment_id")
     earliest = F.least(*[F.col(d) for d in date_cols]) if len(date_cols) > 1 else F.col(date_cols[0])
-    cj = k.join(c, "tc_shipment_id").filter(F.col("created_dttm") > earliest)
+    j = k.join(st, "tc_shipment_id").filter(F.col("created_dttm") > earliest)
     aggs = []
     for d in date_cols:
         inn = F.col("created_dttm") > F.col(d)
-        acc = inn & ~F.col("rejected")
+        ctn = inn & F.col("is_carton")
+        acc = ctn & ~F.col("rejected")
+        po = inn & ~F.col("is_carton")
         aggs += [
             F.sum(F.when(acc, F.col("n"))).alias(f"{d}_n"),
             F.sum(F.when(acc, F.col("q"))).alias(f"{d}_q"),
             F.max(F.when(acc, F.col("q").isNull())).alias(f"{d}_qnull"),
-            F.count(F.when(inn & F.col("rejected"), 1)).alias(f"{d}_rej"),
+            F.count(F.when(ctn & F.col("rejected"), 1)).alias(f"{d}_rej"),
+            F.sum(F.when(po, F.col("n_vals"))).alias(f"{d}_pv"),
+            F.sum(F.when(po, F.col("n_nonnull"))).alias(f"{d}_pnn"),
+            F.sum(F.when(po, F.col("po_sum"))).alias(f"{d}_ps"),
         ]
-    ca = cj.groupBy("tc_shipment_id").agg(*aggs)
-    pj = k.join(p, "tc_shipment_id").filter(F.col("created_dttm") > earliest)
-    paggs = []
-    for d in date_cols:
-        inn = F.col("created_dttm") > F.col(d)
-        paggs += [
-            F.sum(F.when(inn, F.col("n_vals"))).alias(f"{d}_pv"),
-            F.sum(F.when(inn, F.col("n_nonnull"))).alias(f"{d}_pnn"),
-            F.sum(F.when(inn, F.col("po_sum"))).alias(f"{d}_ps"),
-        ]
-    pa = pj.groupBy("tc_shipment_id").agg(*paggs)
-    out = k.join(ca, "tc_shipment_id", "left").join(pa, "tc_shipment_id", "left")
+    out = k.join(j.groupBy("tc_shipment_id").agg(*aggs), "tc_shipment_id", "left")
     cols = [F.col("tc_shipment_id")]
     for d in date_cols:
         cols += [
@@ -218,11 +215,13 @@ class AsnFacts:
     def __init__(self, asn_messages: DataFrame):
         self.parsed = parsed_messages(asn_messages)
         self.messages = backfilled(self.parsed)
-        self.carton_stats = carton_message_stats(self.messages)
-        self.po_stats = po_message_stats(self.messages)
+        self.stats = message_stats(self.messages)
 
     def results(self, keys: DataFrame, date_cols: list[str]) -> DataFrame:
-        return asn_results(keys, date_cols, self.carton_stats, self.po_stats)
+        return asn_results(keys, date_cols, self.stats)
+
+    def rejected(self) -> DataFrame:
+        return self.stats.filter("rejected").select("message_id", "reference_id")
 
 
 def asn_intake(parsed: DataFrame) -> DataFrame:

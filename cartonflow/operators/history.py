@@ -28,7 +28,12 @@ HEADER_PAIRS = ("bol", "trailer_number", "carrier", "ship_via", "destination")
 
 
 class HistoryFacts:
-    """Every per-shipment input of the history steps, built once."""
+    """Every per-shipment input of the history steps, built once.
+
+    Each fact is aggregated to one row per ``tc_shipment_id`` and joined to
+    the history rows exactly once; the fresh snapshot row is an expression
+    over those joined columns, not a second join.
+    """
 
     def __init__(
         self,
@@ -45,29 +50,31 @@ class HistoryFacts:
         self.as_of = as_of
         self.shipments = shipments
         self.facts = sh.shipment_fact_table(cartons, carton_lines, item_bom)
-        self.close_times = sh.shipment_close_times(shipments, activity_log, whse)
-        self.route_partner = sh.shipment_route_partner(shipments, wms_codes)
-        self.snapshot = sh.shipment_snapshot(shipments, self.facts, self.close_times, self.route_partner, as_of)
+        self.close_agg = sh.close_time_aggregates(shipments, activity_log, whse)
+        self.wms_codes = wms_codes
         self.first_shipped = sh.first_shipped(cartons)
         self.asn = AsnFacts(asn_messages) if asn_messages is not None else None
 
     def shipment_side(self) -> DataFrame:
-        """One row per shipment: status, invoiced count, snapshot and close times."""
-        s = self.shipments.select(
+        """One row per shipment: header, route and partner, status and invoiced count."""
+        return sh.with_route_partner(self.shipments, self.wms_codes).select(
             "tc_shipment_id",
             F.col("shipment_status").alias("s_status"),
             F.col("invoiced_lpn_count").alias("s_invoiced"),
-        )
-        snap = self.snapshot.select("tc_shipment_id", F.struct(*H).alias("snap"))
-        return (
-            s.join(snap, "tc_shipment_id", "left")
-            .join(self.close_times.withColumnRenamed("close_date_first", "st_close_first")
-                  .withColumnRenamed("close_date_last", "st_close_last"), "tc_shipment_id", "left")
-            .withColumn("s_exists", F.lit(True))
+            F.struct(
+                "shipment_id", "shipment_status", "bill_of_lading_number", "trailer_number",
+                sh.shipment_carrier().alias("carrier"), "assigned_ship_via", "d_facility_id",
+                "business_partner_id", "route_alias_id",
+            ).alias("hdr"),
+            F.lit(True).alias("s_exists"),
         )
 
-    def state(self, history: DataFrame) -> DataFrame:
-        """History rows (and shipments without one) with all facts attached."""
+    def state(self, history: DataFrame, extra_dates: dict[str, Column] | None = None) -> DataFrame:
+        """History rows (and shipments without one) with all facts attached.
+
+        ASN totals are attached for two cut-off dates: ``h`` the row's stored
+        invoice date and ``f`` the first ship time, plus any ``extra_dates``.
+        """
         hist = history.select("tc_shipment_id", F.struct(*H).alias("r"), F.lit(True).alias("has_hist"))
         facts = self.facts.select(
             "tc_shipment_id",
@@ -79,15 +86,55 @@ class HistoryFacts:
         w = (
             hist.join(self.shipment_side(), "tc_shipment_id", "full")
             .join(facts, "tc_shipment_id", "left")
+            .join(self.close_agg.withColumnsRenamed({"close_date_first": "st_close_first", "close_date_last": "st_close_last"}),
+                  "tc_shipment_id", "left")
             .join(self.first_shipped, "tc_shipment_id", "left")
         )
+        if self.asn is not None:
+            keys = history.select("tc_shipment_id", F.col("invoice_date").alias("h")).join(
+                self.first_shipped.select("tc_shipment_id", F.col("first_shipped").alias("f")), "tc_shipment_id", "full"
+            )
+            dates = ["h", "f"]
+            for name, expr in (extra_dates or {}).items():
+                keys = keys.withColumn(name, expr)
+                dates.append(name)
+            w = w.join(self.asn.results(keys, dates), "tc_shipment_id", "left")
         return w.select(
             "*",
             F.coalesce("has_hist", F.lit(False)).alias("_has_hist"),
             F.coalesce("s_exists", F.lit(False)).alias("_s_exists"),
+            _snapshot(self.as_of).alias("snap"),
         ).drop("has_hist", "s_exists").withColumnsRenamed({"_has_hist": "has_hist", "_s_exists": "s_exists"})
 
 
+def _snapshot(as_of: _dt.datetime) -> Column:
+    """The fresh history row of a shipment, from the joined shipment columns."""
+    hdr, st = F.col("hdr"), F.col("st")
+    closed = hdr["shipment_status"] == config.SHIPMENT_CLOSED
+    fields = {
+        "tc_shipment_id": F.col("tc_shipment_id"),
+        "shipment_id": hdr["shipment_id"],
+        "shipment_status": hdr["shipment_status"],
+        "bol": hdr["bill_of_lading_number"],
+        "trailer_number": hdr["trailer_number"],
+        "carrier": hdr["carrier"],
+        "ship_via": hdr["assigned_ship_via"],
+        "destination": hdr["d_facility_id"],
+        "invoice_verified": F.lit("N"),
+        "last_updated_dttm": ts(as_of),
+        "business_partner_id": hdr["business_partner_id"],
+        "route_alias_id": hdr["route_alias_id"],
+        "cartons": F.coalesce(st["cartons"], F.lit(0)).cast("bigint"),
+        "weight": st["weight"].cast(sh.WEIGHT_T),
+        "quantity": st["quantity"].cast(sh.QUANTITY_T),
+        "nominal_qty": st["nominal_qty"].cast(sh.NOMINAL_T),
+        "close_date_first": F.when(closed, F.col("st_close_first")),
+        "close_date_last": F.when(closed, F.col("st_close_last")),
+        "invoice_date": F.lit(None).cast("timestamp_ntz"),
+    }
+    return F.when(F.col("hdr").isNotNull(), F.struct(*[fields[c].alias(c) for c in H]))
+
+
 # ---------------------------------------------------------------- row updates
 
 def _r(c: str) -> Column:
@@ -124,26 +171,20 @@ def header_refresh_row(r: Column, any_change: bool) -> Column:
     return out
 
 
-def carton_check(r: Column, asn_cartons: Column, asn_qty: Column) -> tuple[Column, Column]:
-    ok = F.coalesce((asn_cartons == r["cartons"]) & (asn_qty == r["nominal_qty"]), F.lit(False))
-    new = r.withField("shipment_status", F.when(ok, F.lit(83)).otherwise(F.lit(82))).withField(
-        "invoice_verified", F.when(ok, F.lit("L")).otherwise(F.lit("K"))
-    )
-    return new, ok
+def _key_filter(shipment: str | None) -> Column:
+    return F.lit(True) if shipment is None else (F.col("tc_shipment_id") == shipment)
 
 
-def po_check(r: Column, po_qty: Column) -> Column:
-    ok = F.coalesce(po_qty == r["nominal_qty"], F.lit(False))
-    return r.withField("shipment_status", F.when(ok, F.lit(85)).otherwise(F.lit(84))).withField(
-        "invoice_verified", F.when(ok, F.lit("Y")).otherwise(F.lit("O"))
-    )
+def _invoiced(yes: bool) -> Column:
+    n = F.col("s_invoiced")
+    return (n > 0) if yes else (n.isNull() | (n == 0))
 
 
-def _key_filter(shipment: str | None) -> Column:
-    return F.lit(True) if shipment is None else (F.col("tc_shipment_id") == shipment)
+def _stale(as_of, col: Column) -> Column:
+    return col < (ts(as_of) - F.expr(f"INTERVAL {config.HISTORY_STALE_HOURS} HOURS"))
 
 
-# ---------------------------------------------------------------- step conditions
+# ---------------------------------------------------------------- step conditions on the stored row
 
 def cond_insert_new(shipment=None) -> Column:
     return ~F.col("has_hist") & F.col("s_exists") & _key_filter(shipment)
@@ -156,14 +197,10 @@ def cond_cancel(shipment=None) -> Column:
     )
 
 
-def _stale(as_of) -> Column:
-    return _r("last_updated_dttm") < (ts(as_of) - F.expr(f"INTERVAL {config.HISTORY_STALE_HOURS} HOURS"))
-
-
 def cond_refresh_open(as_of, shipment=None) -> Column:
     return (
         F.col("has_hist") & (_r("shipment_status") == 60) & (F.col("s_status") == 60)
-        & _stale(as_of) & _key_filter(shipment)
+        & _stale(as_of, _r("last_updated_dttm")) & _key_filter(shipment)
     )
 
 
@@ -171,15 +208,10 @@ def cond_close(shipment=None) -> Column:
     return F.col("has_hist") & (_r("shipment_status") == 60) & (F.col("s_status") == 80) & _key_filter(shipment)
 
 
-def _invoiced(yes: bool) -> Column:
-    n = F.col("s_invoiced")
-    return (n > 0) if yes else (n.isNull() | (n == 0))
-
-
 def cond_refresh_closed(as_of, shipment=None) -> Column:
     return (
         F.col("has_hist") & (_r("shipment_status") == 80) & (F.col("s_status") == 80)
-        & _stale(as_of) & _invoiced(False) & _key_filter(shipment)
+        & _stale(as_of, _r("last_updated_dttm")) & _invoiced(False) & _key_filter(shipment)
     )
 
 
@@ -197,18 +229,23 @@ def cond_reverify(shipment=None) -> Column:
     )
 
 
-def cond_final_refresh(as_of, shipment=None) -> Column:
+def _final_window(as_of, status: Column, last_updated: Column, invoice_date: Column) -> Column:
     if as_of.hour != 1:
         return F.lit(False)
     return (
-        F.col("has_hist") & (_r("shipment_status") == 85)
-        & (_r("last_updated_dttm") < ts(as_of) - F.expr("INTERVAL 1 DAY"))
-        & (_r("invoice_date") >= ts(as_of) - F.expr("INTERVAL 3 DAYS"))
-        & _key_filter(shipment)
+        (status == 85)
+        & (last_updated < ts(as_of) - F.expr("INTERVAL 1 DAY"))
+        & (invoice_date >= ts(as_of) - F.expr("INTERVAL 3 DAYS"))
     )
 
 
-# ---------------------------------------------------------------- step bodies
+def cond_final_refresh(as_of, shipment=None) -> Column:
+    return F.col("has_hist") & _key_filter(shipment) & _final_window(
+        as_of, _r("shipment_status"), _r("last_updated_dttm"), _r("invoice_date")
+    )
+
+
+# ---------------------------------------------------------------- ASN checks
 
 def _check_outcome(start: Column, ck_ok: Column, po_ok: Column, strict: bool) -> tuple[Column, Column, Column]:
     """Status after the ASN checks that a row at ``start`` receives.
@@ -220,7 +257,7 @@ def _check_outcome(start: Column, ck_ok: Column, po_ok: Column, strict: bool) ->
     """
     ck_ran = start.isin(81, 82)
     after_ck = F.when(ck_ran, F.when(ck_ok, F.lit(83)).otherwise(F.lit(82))).otherwise(start)
-    po_ran = start.isin(81, 82, 83, 84) if not strict else (after_ck.isin(83, 84))
+    po_ran = start.isin(81, 82, 83, 84) if not strict else after_ck.isin(83, 84)
     final = F.when(po_ran, F.when(po_ok, F.lit(85)).otherwise(F.lit(84))).otherwise(after_ck)
     return final, ck_ran, po_ran
 
@@ -243,54 +280,20 @@ def _checks(prefix: str, cartons: Column, nominal: Column) -> tuple[Column, Colu
     return ck_ok, po_ok
 
 
-def _init_tracking(w: DataFrame) -> DataFrame:
-    return w.select(
-        "*",
-        F.lit(None).cast("boolean").alias("carton_check_passed"),
-        F.lit(None).cast("bigint").alias("ck_asn_cartons"),
-        F.lit(None).cast(QTY_T).alias("ck_asn_qty"),
-        F.lit(None).cast(QTY_T).alias("ck_po_qty"),
-    )
-
-
-def _attach_asn(w: DataFrame, hf: HistoryFacts, dates: dict[str, Column]) -> DataFrame:
-    """Join ASN totals for each named cut-off date expression of the row."""
-    keyed = w.select("tc_shipment_id", *[e.alias(n) for n, e in dates.items()])
-    res = hf.asn.results(keyed, list(dates))
-    return w.join(res, "tc_shipment_id", "left")
-
-
-def output(w: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    return w.select(*[F.col("r")[c].alias(c) for c in H], *extra)
-
-
-def _apply_checks(w: DataFrame, on: Column, start: Column, strict: bool, prefix: str = "asn_date") -> DataFrame:
-    """Set status, flag and check columns of rows where ``on`` holds."""
+def _checked(w: DataFrame, start: Column, strict: bool, prefix: str) -> DataFrame:
+    """Apply the ASN checks to every row of ``w`` (its ``r`` starting at ``start``)."""
     ck_ok, po_ok = _checks(prefix, _r("cartons"), _r("nominal_qty"))
     final, ck_ran, po_ran = _check_outcome(start, ck_ok, po_ok, strict)
-    w = w.select(
-        "*",
-        F.when(on, final).alias("_st"),
-        F.when(on & ck_ran, ck_ok).alias("_ckp"),
-        F.when(on & ck_ran, F.col(f"{prefix}_asn_cartons")).alias("_ckc"),
-        F.when(on & ck_ran, F.col(f"{prefix}_asn_qty")).alias("_ckq"),
-        F.when(on & po_ran, F.col(f"{prefix}_po_qty")).alias("_ckpo"),
-    )
     r = F.col("r")
-    changed = F.col("_st").isNotNull()
     return w.select(
-        *[c for c in w.columns if c not in ("r", "_st", "_ckp", "_ckc", "_ckq", "_ckpo",
-                                             "carton_check_passed", "ck_asn_cartons", "ck_asn_qty", "ck_po_qty")],
-        F.when(
-            changed,
-            r.withField("shipment_status", F.col("_st")).withField(
-                "invoice_verified", _flag_of(F.col("_st"), r["invoice_verified"])
-            ),
-        ).otherwise(r).alias("r"),
-        F.coalesce("_ckp", "carton_check_passed").alias("carton_check_passed"),
-        F.coalesce("_ckc", "ck_asn_cartons").alias("ck_asn_cartons"),
-        F.coalesce("_ckq", "ck_asn_qty").alias("ck_asn_qty"),
-        F.coalesce("_ckpo", "ck_po_qty").alias("ck_po_qty"),
+        "*",
+        final.alias("_st"),
+        F.when(ck_ran, ck_ok).alias("carton_check_passed"),
+    ).withColumn(
+        "r",
+        r.withField("shipment_status", F.col("_st")).withField(
+            "invoice_verified", _flag_of(F.col("_st"), r["invoice_verified"])
+        ),
     )
 
 
@@ -303,8 +306,17 @@ def _marked(r: Column, invoice_date: Column) -> Column:
     )
 
 
+def output(w: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return w.select(*[F.col("r")[c].alias(c) for c in H], *extra)
+
+
 # ---------------------------------------------------------------- the cycle
 
+def _pick(ev_invoice: Column, suffix: str) -> Column:
+    """ASN total for the row's cut-off: first ship time when invoiced now, else stored date."""
+    return F.when(ev_invoice, F.col(f"f_{suffix}")).otherwise(F.col(f"h_{suffix}"))
+
+
 def history_cycle_state(
     history: DataFrame,
     hf: HistoryFacts,
@@ -316,71 +328,78 @@ def history_cycle_state(
     Only the status, last-update time and invoice date decide which later
     steps apply, so those three run through the steps as plain columns.  The
     row content is then chosen once: the fresh snapshot for rebuilt rows,
-    else the stored row, with the final refresh laid on top.
+    else the stored row, with the final refresh laid on top.  A shipment is
+    checked against its ASNs with one cut-off date per cycle: the newly set
+    invoice date when it is invoiced now, else the one it already has.
     """
     as_of = hf.as_of
-    cutoff = ts(as_of) - F.expr(f"INTERVAL {config.HISTORY_STALE_HOURS} HOURS")
+    now = ts(as_of)
+    cutoff = now - F.expr(f"INTERVAL {config.HISTORY_STALE_HOURS} HOURS")
     key = _key_filter(shipment)
-    w = hf.state(history)
     s = F.col("s_status")
     snap_status = F.col("snap")["shipment_status"]
+    w = hf.state(history)
 
-    # Steps 1-5: each may rebuild the row from the snapshot.
-    w = w.withColumn("ev_insert", ~F.col("has_hist") & F.col("s_exists") & key)
-    w = w.withColumn("st1", F.when(F.col("ev_insert"), snap_status).otherwise(_r("shipment_status")))
-    w = w.withColumn("lu1", F.when(F.col("ev_insert"), ts(as_of)).otherwise(_r("last_updated_dttm")))
+    ev_insert = ~F.col("has_hist") & F.col("s_exists") & key
+    w = w.select("*", ev_insert.alias("ev_insert"))
     live = (F.col("has_hist") | F.col("ev_insert")) & key
-    w = w.withColumn("ev_cancel", live & (F.col("st1") < 85) & (s == config.SHIPMENT_CANCELLED))
-    w = w.withColumn("st2", F.when(F.col("ev_cancel"), snap_status).otherwise(F.col("st1")))
-    w = w.withColumn("lu2", F.when(F.col("ev_cancel"), ts(as_of)).otherwise(F.col("lu1")))
-    w = w.withColumn("ev_refresh_open", live & (F.col("st2") == 60) & (s == 60) & (F.col("lu2") < cutoff))
-    w = w.withColumn("lu3", F.when(F.col("ev_refresh_open"), ts(as_of)).otherwise(F.col("lu2")))
-    w = w.withColumn("ev_close", live & (F.col("st2") == 60) & (s == 80))
-    w = w.withColumn("st4", F.when(F.col("ev_close"), snap_status).otherwise(F.col("st2")))
-    w = w.withColumn("lu4", F.when(F.col("ev_close"), ts(as_of)).otherwise(F.col("lu3")))
-    w = w.withColumn(
-        "ev_refresh_closed", live & (F.col("st4") == 80) & (s == 80) & (F.col("lu4") < cutoff) & _invoiced(False)
+    st1 = F.when(F.col("ev_insert"), snap_status).otherwise(_r("shipment_status"))
+    lu1 = F.when(F.col("ev_insert"), now).otherwise(_r("last_updated_dttm"))
+    w = w.select("*", live.alias("live"), st1.alias("st1"), lu1.alias("lu1"))
+    live = F.col("live")
+    ev_cancel = live & (F.col("st1") < 85) & (s == config.SHIPMENT_CANCELLED)
+    w = w.select("*", ev_cancel.alias("ev_cancel"))
+    st2 = F.when(F.col("ev_cancel"), snap_status).otherwise(F.col("st1"))
+    lu2 = F.when(F.col("ev_cancel"), now).otherwise(F.col("lu1"))
+    w = w.select("*", st2.alias("st2"), lu2.alias("lu2"))
+    ev_open = live & (F.col("st2") == 60) & (s == 60) & (F.col("lu2") < cutoff)
+    ev_close = live & (F.col("st2") == 60) & (s == 80)
+    w = w.select("*", ev_open.alias("ev_refresh_open"), ev_close.alias("ev_close"))
+    st4 = F.when(F.col("ev_close"), snap_status).otherwise(F.col("st2"))
+    lu4 = F.when(F.col("ev_close") | F.col("ev_refresh_open"), now).otherwise(F.col("lu2"))
+    w = w.select("*", st4.alias("st4"), lu4.alias("lu4"))
+    ev_closed = live & (F.col("st4") == 80) & (s == 80) & (F.col("lu4") < cutoff) & _invoiced(False)
+    ev_invoice = live & (F.col("st4") == 80) & (s == 80) & _invoiced(True)
+    w = w.select("*", ev_closed.alias("ev_refresh_closed"), ev_invoice.alias("ev_invoice"))
+    rebuilt = (
+        F.col("ev_insert") | F.col("ev_cancel") | F.col("ev_refresh_open") | F.col("ev_close") | F.col("ev_refresh_closed")
     )
-    w = w.withColumn(
-        "rebuilt",
-        F.col("ev_insert") | F.col("ev_cancel") | F.col("ev_refresh_open") | F.col("ev_close")
-        | F.col("ev_refresh_closed"),
+    w = w.select(
+        "*",
+        rebuilt.alias("rebuilt"),
+        F.when(rebuilt | F.col("ev_invoice"), F.col("snap")).otherwise(F.col("r")).alias("base"),
     )
-    # Step 6: invoice.  Step 7: re-verify.  Both use one cut-off date per row.
-    w = w.withColumn("ev_invoice", live & (F.col("st4") == 80) & (s == 80) & _invoiced(True))
-    base_inv = F.when(F.col("rebuilt"), F.lit(None).cast("timestamp_ntz")).otherwise(_r("invoice_date"))
-    w = w.withColumn("inv6", F.when(F.col("ev_invoice"), F.coalesce("first_shipped", base_inv)).otherwise(base_inv))
-    w = _attach_asn(w, hf, {"asn_date": F.col("inv6")})
-    # The row content is the fresh snapshot for every rebuilt or invoiced row.
-    w = w.withColumn("base", F.when(F.col("rebuilt") | F.col("ev_invoice"), F.col("snap")).otherwise(F.col("r")))
     b = F.col("base")
-    ck_ok, po_ok = _checks("asn_date", b["cartons"], b["nominal_qty"])
+    ev_inv = F.col("ev_invoice")
+    asn_cartons, asn_qty, po_qty = _pick(ev_inv, "asn_cartons"), _pick(ev_inv, "asn_qty"), _pick(ev_inv, "po_qty")
+    ck_ok = F.coalesce((asn_cartons == b["cartons"]) & (asn_qty == b["nominal_qty"]), F.lit(False))
+    po_ok = F.coalesce(po_qty == b["nominal_qty"], F.lit(False))
     st6_inv, ck6, po6 = _check_outcome(F.lit(81), ck_ok, po_ok, strict)
-    w = w.withColumn("st6", F.when(F.col("ev_invoice"), st6_inv).otherwise(b["shipment_status"]))
-    w = w.withColumn("ev_reverify", live & (s == 80) & F.col("st6").between(81, 84))
-    st7_rv, ck7, po7 = _check_outcome(F.col("st6"), ck_ok, po_ok, strict)
-    ev_inv, ev_rv = F.col("ev_invoice"), F.col("ev_reverify")
-    ck_ran = (ev_inv & ck6) | (ev_rv & ck7)
+    st6 = F.when(ev_inv, st6_inv).otherwise(b["shipment_status"])
+    w = w.select(
+        "*",
+        st6.alias("st6"),
+        ck_ok.alias("_ck_ok"), po_ok.alias("_po_ok"),
+        asn_cartons.alias("_asn_cartons"), asn_qty.alias("_asn_qty"), po_qty.alias("_po_qty"),
+        F.when(ev_inv, F.col("first_shipped")).otherwise(b["invoice_date"]).alias("inv7"),
+    )
+    ev_rv = live & (s == 80) & F.col("st6").between(81, 84)
+    w = w.select("*", ev_rv.alias("ev_reverify"))
+    ev_rv = F.col("ev_reverify")
+    st7_rv, ck7, po7 = _check_outcome(F.col("st6"), F.col("_ck_ok"), F.col("_po_ok"), strict)
+    st6_inv_ck = ev_inv & ck6
+    ck_ran = st6_inv_ck | (ev_rv & ck7)
     po_ran = (ev_inv & po6) | (ev_rv & po7)
     w = w.select(
         "*",
         F.when(ev_rv, st7_rv).otherwise(F.col("st6")).alias("st7"),
-        F.when(ck_ran, ck_ok).alias("carton_check_passed"),
-        F.when(ck_ran, F.col("asn_date_asn_cartons")).alias("ck_asn_cartons"),
-        F.when(ck_ran, F.col("asn_date_asn_qty")).alias("ck_asn_qty"),
-        F.when(po_ran, F.col("asn_date_po_qty")).alias("ck_po_qty"),
-        F.when(ev_inv, F.col("inv6")).otherwise(b["invoice_date"]).alias("inv7"),
+        F.when(ck_ran, F.col("_ck_ok")).alias("carton_check_passed"),
+        F.when(ck_ran, F.col("_asn_cartons")).alias("ck_asn_cartons"),
+        F.when(ck_ran, F.col("_asn_qty")).alias("ck_asn_qty"),
+        F.when(po_ran, F.col("_po_qty")).alias("ck_po_qty"),
     )
-    # Step 8: final refresh, only in the 01:00 hour.
-    if as_of.hour == 1:
-        ev_final = (
-            live & (F.col("st7") == 85)
-            & (b["last_updated_dttm"] < ts(as_of) - F.expr("INTERVAL 1 DAY"))
-            & (F.col("inv7") >= ts(as_of) - F.expr("INTERVAL 3 DAYS"))
-        )
-    else:
-        ev_final = F.lit(False)
-    w = w.withColumn("ev_final", ev_final)
+    ev_final = live & _final_window(as_of, F.col("st7"), b["last_updated_dttm"], F.col("inv7"))
+    w = w.select("*", ev_final.alias("ev_final"))
     fin = F.col("ev_final")
     hdr = fin & header_changed(b, False) & F.col("s_exists")
     st = F.col("st")
@@ -465,29 +484,32 @@ def history_refresh_closed(history, hf, shipment=None):
 
 
 def history_invoice(history, hf, strict=False, shipment=None):
-    w = _init_tracking(hf.state(history)).filter(cond_invoice(shipment))
-    w = _attach_asn(w, hf, {"asn_date": F.col("first_shipped")})
+    """Rebuild closed shipments with invoiced output, then mark them invoiced."""
+    w = hf.state(history).filter(cond_invoice(shipment))
     w = w.withColumn("r", _marked(F.col("snap"), F.col("first_shipped")))
-    w = _apply_checks(w, F.lit(True), F.lit(81), strict)
-    return output(w, ("carton_check_passed",))
+    return output(_checked(w, F.lit(81), strict, "f"), ("carton_check_passed",))
 
 
 def mark_invoiced(history, hf, invoice_date: _dt.datetime | None = None, strict=False, shipment=None):
     """Standalone: history rows at 80 whose shipment has invoiced output."""
     cond = F.col("has_hist") & (_r("shipment_status") == 80) & _invoiced(True) & _key_filter(shipment)
-    w = _init_tracking(hf.state(history)).filter(cond)
-    date = ts(invoice_date) if invoice_date is not None else F.coalesce(F.col("first_shipped"), _r("invoice_date"))
-    w = _attach_asn(w, hf, {"asn_date": date})
-    w = w.withColumn("r", _marked(F.col("r"), date))
-    w = _apply_checks(w, F.lit(True), F.lit(81), strict)
-    return output(w, ("carton_check_passed",))
+    if invoice_date is not None:
+        w = hf.state(history, {"g": ts(invoice_date)}).filter(cond)
+        date, prefix = ts(invoice_date), "g"
+        w = w.withColumn("r", _marked(F.col("r"), date))
+    else:
+        w = hf.state(history).filter(cond)
+        use_first = F.col("first_shipped").isNotNull()
+        for part in ("asn_cartons", "asn_qty", "po_qty"):
+            w = w.withColumn(f"d_{part}", F.when(use_first, F.col(f"f_{part}")).otherwise(F.col(f"h_{part}")))
+        prefix = "d"
+        w = w.withColumn("r", _marked(F.col("r"), F.coalesce(F.col("first_shipped"), _r("invoice_date"))))
+    return output(_checked(w, F.lit(81), strict, prefix), ("carton_check_passed",))
 
 
 def history_reverify(history, hf, strict=False, shipment=None):
-    w = _init_tracking(hf.state(history)).filter(cond_reverify(shipment))
-    w = _attach_asn(w, hf, {"asn_date": _r("invoice_date")})
-    w = _apply_checks(w, F.lit(True), _r("shipment_status"), strict)
-    return output(w, ("carton_check_passed",))
+    w = hf.state(history).filter(cond_reverify(shipment))
+    return output(_checked(w, _r("shipment_status"), strict, "h"), ("carton_check_passed",))
 
 
 def history_final_refresh(history, hf, shipment=None):
@@ -504,32 +526,28 @@ def header_refresh(history, hf, any_change: bool = False):
     w = hf.state(history).filter(F.col("has_hist") & F.col("s_exists"))
     changed = header_changed(F.col("r"), any_change)
     w = w.withColumn("refreshed", changed).withColumn("r", header_refresh_row(F.col("r"), any_change))
-    return w.select(
-        "tc_shipment_id", *[_r(c).alias(c) for c in HEADER_PAIRS], "refreshed",
-    )
+    return w.select("tc_shipment_id", *[_r(c).alias(c) for c in HEADER_PAIRS], "refreshed")
 
 
 def carton_asn_reconcile(history, hf):
     w = hf.state(history).filter(F.col("has_hist") & _r("shipment_status").isin(81, 82))
-    w = _attach_asn(w, hf, {"d": _r("invoice_date")})
-    checked, _ = carton_check(F.col("r"), F.col("d_asn_cartons"), F.col("d_asn_qty"))
+    ok, _ = _checks("h", _r("cartons"), _r("nominal_qty"))
     return w.select(
         "tc_shipment_id",
-        F.col("d_asn_cartons").alias("asn_cartons"),
-        F.col("d_asn_qty").alias("asn_qty"),
-        checked["shipment_status"].alias("shipment_status"),
-        checked["invoice_verified"].alias("invoice_verified"),
-        F.col("d_rejected").alias("rejected_messages"),
+        F.col("h_asn_cartons").alias("asn_cartons"),
+        F.col("h_asn_qty").alias("asn_qty"),
+        F.when(ok, F.lit(83)).otherwise(F.lit(82)).alias("shipment_status"),
+        F.when(ok, F.lit("L")).otherwise(F.lit("K")).alias("invoice_verified"),
+        F.col("h_rejected").alias("rejected_messages"),
     )
 
 
 def po_asn_reconcile(history, hf):
     w = hf.state(history).filter(F.col("has_hist") & _r("shipment_status").isin(83, 84))
-    w = _attach_asn(w, hf, {"d": _r("invoice_date")})
-    checked = po_check(F.col("r"), F.col("d_po_qty"))
+    _, ok = _checks("h", _r("cartons"), _r("nominal_qty"))
     return w.select(
         "tc_shipment_id",
-        F.col("d_po_qty").alias("po_qty"),
-        checked["shipment_status"].alias("shipment_status"),
-        checked["invoice_verified"].alias("invoice_verified"),
+        F.col("h_po_qty").alias("po_qty"),
+        F.when(ok, F.lit(85)).otherwise(F.lit(84)).alias("shipment_status"),
+        F.when(ok, F.lit("Y")).otherwise(F.lit("O")).alias("invoice_verified"),
     )

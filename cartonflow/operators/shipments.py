@@ -125,6 +125,17 @@ def shipment_close_times(shipments: DataFrame, activity_log: DataFrame, whse: st
     return shipments.select("tc_shipment_id").join(agg, "tc_shipment_id", "left")
 
 
+def close_time_aggregates(shipments: DataFrame, activity_log: DataFrame, whse: str = config.DEFAULT_WHSE) -> DataFrame:
+    """First and last close per shipment that has one (no row otherwise)."""
+    ev = close_events(activity_log, whse).distinct()
+    hdr = shipments.select("tc_shipment_id", "created_dttm")
+    matched = hdr.join(ev, "tc_shipment_id").filter(F.col("mod_date_time") > F.col("created_dttm"))
+    return matched.groupBy("tc_shipment_id").agg(
+        F.min("mod_date_time").alias("close_date_first"),
+        F.max("mod_date_time").alias("close_date_last"),
+    )
+
+
 def route_codes(wms_codes: DataFrame) -> DataFrame:
     """One ROUTE row per key (lowest row id when a key repeats)."""
     routes = wms_codes.filter(F.col("code_set") == "ROUTE")
@@ -145,23 +156,29 @@ def partner_codes(wms_codes: DataFrame) -> DataFrame:
     )
 
 
-def shipment_route_partner(shipments: DataFrame, wms_codes: DataFrame) -> DataFrame:
-    """Route alias, and the lane as partner when it is a valid one, else the route's."""
+def with_route_partner(shipments: DataFrame, wms_codes: DataFrame) -> DataFrame:
+    """Shipments with ``route_alias_id`` and ``business_partner_id`` added.
+
+    The partner is the lane when it is a valid partner, else the route's;
+    both are NULL when the route is unknown.  The code subsets are small and
+    fixed, so they are broadcast.
+    """
     routes = F.broadcast(route_codes(wms_codes))
     partners = F.broadcast(partner_codes(wms_codes))
-    j = (
-        shipments.select("tc_shipment_id", "static_route_id", "lane_name")
-        .join(routes, F.col("static_route_id").cast("string") == F.col("route_key"), "left")
-        .join(partners, F.col("lane_name") == F.col("partner_key"), "left")
+    j = shipments.join(routes, F.col("static_route_id").cast("string") == F.col("route_key"), "left").join(
+        partners, F.col("lane_name") == F.col("partner_key"), "left"
     )
-    return j.select(
-        "tc_shipment_id",
-        "route_alias_id",
+    partner = (
         F.when(F.col("route_key").isNull(), F.lit(None).cast("string"))
         .when(F.col("partner_key").isNotNull(), F.col("lane_name"))
         .otherwise(F.col("route_partner"))
-        .alias("business_partner_id"),
     )
+    return j.withColumn("business_partner_id", partner).drop("route_key", "route_partner", "partner_key")
+
+
+def shipment_route_partner(shipments: DataFrame, wms_codes: DataFrame) -> DataFrame:
+    """Route alias, and the lane as partner when it is a valid one, else the route's."""
+    return with_route_partner(shipments, wms_codes).select("tc_shipment_id", "route_alias_id", "business_partner_id")
 
 
 HISTORY_COLUMNS = (

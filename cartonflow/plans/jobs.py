@@ -237,7 +237,7 @@ def history_maintenance_run(
         try:
             path = store.publish("shipment_history", hi.output(state))
             store.append_outbox("history_events", hi.history_export_events(state, as_of), ["tc_shipment_id", "event", "as_of"])
-            rejected = hf.asn.carton_stats.filter("rejected").select("message_id", "reference_id", F.lit("carton ASN rejected").alias("reason"))
+            rejected = hf.asn.rejected().select("message_id", "reference_id", F.lit("carton ASN rejected").alias("reason"))
             store.quarantine("asn_rejected", rejected, ["message_id"])
         finally:
             state.unpersist()
