@@ -478,3 +478,10 @@ def lpn_root_resolve(spark: SparkSession, base: str) -> DataFrame:
 
 def asn_intake_rows(spark: SparkSession, base: str) -> DataFrame:
     return asn.asn_intake(asn.parsed_messages(Tables(spark, base).asn_messages))
+
+
+def carton_weight_model(spark: SparkSession, base: str) -> DataFrame:
+    from cartonflow.operators import weights
+
+    t = Tables(spark, base)
+    return weights.carton_weight_model(t.cartons, t.carton_lines, t.item_bom)
