@@ -156,8 +156,9 @@ def load_progress(loads: DataFrame, invoiced: DataFrame, batch_size: DataFrame)
         F.when(positive, F.lit(None).cast("int")).otherwise(F.col("c")).alias("error_code"),
         F.when(positive, F.ceil(F.col("c") / F.col("batch_size"))).otherwise(F.lit(0)).cast("int").alias("expected_parts"),
     )
-    parts = c.select("tc_shipment_id", F.explode(F.sequence(F.lit(1), F.col("expected_parts"))).alias("part_num")).filter(
-        F.col("part_num") >= 1
+    # sequence(1, 0) would count down, so only positive counts are expanded.
+    parts = c.filter(F.col("expected_parts") > 0).select(
+        "tc_shipment_id", F.explode(F.sequence(F.lit(1), F.col("expected_parts"))).alias("part_num")
     )
     latest = loads.groupBy("tc_shipment_id", "part_num").agg(
         F.max_by(F.struct("result", "error_number"), "seq").alias("last")
