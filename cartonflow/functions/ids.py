@@ -16,8 +16,6 @@ from cartonflow.functions.ranking import skew_safe_rank
 
 def assign_ids(new_rows: DataFrame, order_col: str, existing: DataFrame, id_col: str, out: str = "new_id") -> DataFrame:
     """Add ``out`` = max(``existing.id_col``) + rank of ``order_col`` (1-based, unique keys)."""
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_base"))
+    base = existing.agg(F.max(id_col)).first()[0] or 0
     ranked = skew_safe_rank(new_rows.withColumn("_one", F.lit(1)), "_one", order_col, "_n").drop("_one")
-    return ranked.crossJoin(F.broadcast(base)).withColumn(out, (F.col("_base") + F.col("_n")).cast("bigint")).drop(
-        "_base", "_n"
-    )
+    return ranked.withColumn(out, (F.lit(int(base)) + F.col("_n")).cast("bigint")).drop("_n")

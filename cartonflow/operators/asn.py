@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartonflow.functions.columns import is_blank, not_blank
 from cartonflow.sources import xmldocs as X
+from cartonflow.sources.tables import spread
 
 QTY_T = "decimal(28,0)"
 CARTON_ASN = "LPNLevelASN"
@@ -22,7 +23,7 @@ MISSING_REFERENCE = 25
 def parsed_messages(asn_messages: DataFrame) -> DataFrame:
     """Messages with their parsed ASN list and a well-formedness flag."""
     p = X.parse(F.col("payload"), X.ASN_DOCUMENT)
-    return asn_messages.select(
+    return spread(asn_messages).select(
         "message_id", "msg_type", "reference_id", "result_code", "is_msg_stored", "created_dttm",
         X.is_malformed(p).alias("malformed"),
         F.when(~X.is_malformed(p), X.asn_list(p)).alias("asns"),

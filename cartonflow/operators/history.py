@@ -22,6 +22,7 @@ from cartonflow import config
 from cartonflow.functions.columns import ts
 from cartonflow.operators import shipments as sh
 from cartonflow.operators.asn import QTY_T, AsnFacts
+from cartonflow.session import cut_lineage
 
 H = sh.HISTORY_COLUMNS
 HEADER_PAIRS = ("bol", "trailer_number", "carrier", "ship_via", "destination")
@@ -444,8 +445,14 @@ def history_export_events(state: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 
 def asn_discrepancy_report(state: DataFrame) -> DataFrame:
-    """History rows left at 82 or 84, with both sides of the failed check."""
-    return state.filter(_r("shipment_status").isin(82, 84)).select(
+    """History rows left at 82 or 84, with both sides of the failed check.
+
+    The cycle's rows are materialised once before the filter: pushed into
+    the step projections, the status test would inline the whole step chain
+    into one generated method.
+    """
+    narrow = cut_lineage(state.select("tc_shipment_id", "r", "ck_asn_cartons", "ck_asn_qty", "ck_po_qty"), "history")
+    return narrow.filter(_r("shipment_status").isin(82, 84)).select(
         "tc_shipment_id",
         _r("shipment_status").alias("status"),
         _r("cartons").alias("cartons"),

@@ -89,14 +89,15 @@ def top_packs_by_units(cartons: DataFrame, lines: DataFrame, k: int = 20) -> Dat
     shipped = cartons.filter(outbound_carton() & (F.col("lpn_facility_status") == config.CARTON_SHIPPED)).select("lpn_id")
     ln = lines.join(shipped, "lpn_id", "left_semi").filter(F.col("size_value").isNotNull())
     per = ln.groupBy("item_id").agg(F.sum("size_value").cast("decimal(29,2)").alias("units"))
-    total = ln.agg(F.sum("size_value").alias("_total"))
+    # Total units: one value, summed from the per-pack totals.
+    total = per.agg(F.sum("units")).first()[0]
     top = per.orderBy(F.col("units").desc(), F.col("item_id").asc()).limit(k)
     w = Window.orderBy(F.col("units").desc(), F.col("item_id").asc())
-    return top.crossJoin(F.broadcast(total)).select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "item_id",
         "units",
-        (F.col("units").cast("double") / F.col("_total").cast("double")).alias("share"),
+        (F.col("units").cast("double") / F.lit(float(total) if total is not None else None).cast("double")).alias("share"),
     )
 
 

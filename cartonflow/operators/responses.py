@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cartonflow.functions.columns import blank_to_null
 from cartonflow.sources import xmldocs as X
+from cartonflow.sources.tables import spread
 
 
 def _of_kind(responses: DataFrame, kind: str) -> DataFrame:
-    return responses.filter(F.col("kind") == kind)
+    return spread(responses.filter(F.col("kind") == kind))
 
 
 def create_responses(responses: DataFrame) -> DataFrame:
@@ -138,23 +139,22 @@ def manifest_reports(responses: DataFrame) -> DataFrame:
     )
 
 
-def load_progress(loads: DataFrame, invoiced: DataFrame, batch_size: DataFrame) -> DataFrame:
+def load_progress(loads: DataFrame, invoiced: DataFrame, batch_size: int) -> DataFrame:
     """Expected load parts against the latest reply per part, per shipment.
 
     ``invoiced`` is ``invoiced_carton_count``; a shipment it does not know is
-    reported as unknown (-8).  ``batch_size`` is a one-row frame.
+    reported as unknown (-8).  ``batch_size`` is the cartons per load request.
     """
     keys = loads.select("tc_shipment_id").distinct()
     inv = invoiced.select("tc_shipment_id", F.col("result").alias("c"), F.lit(True).alias("_known"))
     c = keys.join(inv, "tc_shipment_id", "left").select(
         "tc_shipment_id", F.when(F.col("_known").isNull(), F.lit(-8)).otherwise(F.col("c")).alias("c")
     )
-    c = c.crossJoin(F.broadcast(batch_size))
     positive = F.coalesce(F.col("c") > 0, F.lit(False))
     c = c.select(
         "tc_shipment_id",
         F.when(positive, F.lit(None).cast("int")).otherwise(F.col("c")).alias("error_code"),
-        F.when(positive, F.ceil(F.col("c") / F.col("batch_size"))).otherwise(F.lit(0)).cast("int").alias("expected_parts"),
+        F.when(positive, F.ceil(F.col("c") / F.lit(batch_size))).otherwise(F.lit(0)).cast("int").alias("expected_parts"),
     )
     # sequence(1, 0) would count down, so only positive counts are expanded.
     parts = c.filter(F.col("expected_parts") > 0).select(

@@ -207,12 +207,17 @@ def invoiced_carton_count(shipments: DataFrame, cartons: DataFrame) -> DataFrame
     )
 
 
-def load_batch_size(wms_codes: DataFrame) -> DataFrame:
-    """Single-row frame with the configured cartons per load request."""
+def load_batch_size(wms_codes: DataFrame) -> int:
+    """Configured cartons per load request: characters 5-8 of the WSP flags.
+
+    One value read from the small code table; the default applies when the
+    code is missing or not a positive number.
+    """
     wsp = wms_codes.filter(F.col("code_set") == "SYS_C_WSP").select(
         F.trim(F.substring(F.col("misc_flags"), 5, 4)).try_cast("int").alias("n")
     )
-    return wsp.agg(F.coalesce(F.min(F.when(F.col("n") > 0, F.col("n"))), F.lit(config.DEFAULT_LOAD_BATCH_SIZE)).alias("batch_size"))
+    n = wsp.agg(F.min(F.when(F.col("n") > 0, F.col("n")))).first()[0]
+    return int(n) if n else config.DEFAULT_LOAD_BATCH_SIZE
 
 
 def load_batches(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
@@ -228,12 +233,12 @@ def load_batches(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
         & F.col("tc_shipment_id").isNotNull()
     ).select("lpn_id", "tc_lpn_id", "tc_shipment_id")
     ranked = skew_safe_rank(eligible, "tc_shipment_id", "tc_lpn_id", "rank")
-    n = F.broadcast(load_batch_size(wms_codes))
-    return ranked.crossJoin(n).select(
+    n = load_batch_size(wms_codes)
+    return ranked.select(
         "lpn_id",
         "tc_lpn_id",
         "tc_shipment_id",
-        F.ceil(F.col("rank") / F.col("batch_size")).cast("int").alias("part_num"),
+        F.ceil(F.col("rank") / F.lit(n)).cast("int").alias("part_num"),
     )
 
 

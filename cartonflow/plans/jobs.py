@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import functools
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from cartonflow.operators import responses as rs
 from cartonflow.operators import routing as ro
 from cartonflow.operators import sweeps as sw
 from cartonflow.plans.store import TableStore
+from cartonflow.session import cut_lineage
 from cartonflow.sources import ipc
 from cartonflow.sources.tables import IDENTITY, SCHEMAS, TABLES, Tables, normalise, read_raw
 
@@ -50,36 +52,52 @@ def routed_commands(ipc_files: DataFrame) -> DataFrame:
 
 
 def label_print_run(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    """Route commands, decide labels, and write decisions, requests and print jobs."""
+    """Route commands, decide labels, and write decisions, requests and print jobs.
+
+    The routed commands and the decisions feed several outputs, so each is
+    computed once and kept (memory, spilling to disk) for the job's writes.
+    """
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
-    routed = routed_commands(t.ipc_files)
-    store.quarantine(
-        "command_lines",
-        routed.filter(~F.col("accepted")).select("file_path", "line_no", "command", "key", "printer", "reject_reason"),
-        ["file_path", "line_no"],
-    )
-    ok = routed.filter("accepted")
-    store.append_outbox(
-        "routed_commands",
-        ok.filter(F.col("command") != "Printer").select("file_path", "line_no", "logged_at", "command", "key", "printer"),
-        ["file_path", "line_no"],
-    )
-    resolved = ro.resolve_ship_via(t.cartons, t.wms_codes)
-    decisions = ro.label_decision(ok.filter(F.col("command") == "Printer"), resolved, ro.latest_label(t.cartons, t.carrier_docs))
-    decided = store.append_outbox("label_decisions", decisions, ["file_path", "line_no"])
-    labels = lb.carton_labels(lb.label_fields(t.cartons, t.facilities, t.wms_codes, how="left"))
-    creates = decisions.filter(F.col("decision") == "create").select("tc_lpn_id", F.col("resolved_ship_via").alias("via")).distinct()
-    requests = rq.create_request_via(
-        t.cartons.join(creates.select("tc_lpn_id"), "tc_lpn_id", "left_semi"), t.carton_lines, t.item_bom, t.facilities,
-        resolved, labels, session_id_for(as_of), via=creates,
-    )
-    store.append_outbox("create_requests", requests, ["tc_lpn_id"])
-    jobs = pr.print_job_output(decisions, pr.label_texts(t.carrier_responses), lb.error_labels(decisions, labels))
-    store.append_outbox("print_jobs", jobs, ["file_path", "line_no"])
-    cols = ["file_path", "line_no", "tc_lpn_id", "printer", "resolved_ship_via", "label_url", "decision", "error_code"]
-    keys = decisions.select("file_path", "line_no")
-    return decided.join(keys, ["file_path", "line_no"], "left_semi").select(*cols)
+    routed = routed_commands(t.ipc_files).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [routed]
+    try:
+        store.quarantine(
+            "command_lines",
+            routed.filter(~F.col("accepted")).select("file_path", "line_no", "command", "key", "printer", "reject_reason"),
+            ["file_path", "line_no"],
+        )
+        ok = routed.filter("accepted")
+        store.append_outbox(
+            "routed_commands",
+            ok.filter(F.col("command") != "Printer").select("file_path", "line_no", "logged_at", "command", "key", "printer"),
+            ["file_path", "line_no"],
+        )
+        resolved = ro.resolve_ship_via(t.cartons, t.wms_codes).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(resolved)
+        decisions = ro.label_decision(
+            ok.filter(F.col("command") == "Printer"), resolved, ro.latest_label(t.cartons, t.carrier_docs)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(decisions)
+        decided = store.append_outbox("label_decisions", decisions, ["file_path", "line_no"])
+        labels = lb.carton_labels(lb.label_fields(t.cartons, t.facilities, t.wms_codes, how="left"))
+        creates = decisions.filter(F.col("decision") == "create").select(
+            "tc_lpn_id", F.col("resolved_ship_via").alias("via")
+        ).distinct()
+        requests = rq.create_request_via(
+            t.cartons.join(creates.select("tc_lpn_id"), "tc_lpn_id", "left_semi"), t.carton_lines, t.item_bom,
+            t.facilities, resolved, labels, session_id_for(as_of), via=creates,
+        )
+        store.append_outbox("create_requests", requests, ["tc_lpn_id"])
+        errors = decisions.filter(F.col("decision") == "error")
+        jobs = pr.print_job_output(decisions, pr.label_texts(t.carrier_responses), lb.error_labels(errors, labels))
+        store.append_outbox("print_jobs", jobs, ["file_path", "line_no"])
+        cols = ["file_path", "line_no", "tc_lpn_id", "printer", "resolved_ship_via", "label_url", "decision", "error_code"]
+        result = decided.join(decisions.select("file_path", "line_no"), ["file_path", "line_no"], "left_semi").select(*cols)
+        return cut_lineage(result, "label_print_run")
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def print_job_output(spark: SparkSession, base: str) -> DataFrame:

@@ -156,8 +156,7 @@ def test_load_progress_parts(spark, c, expect):
         "seq bigint, tc_shipment_id string, part_num int, malformed boolean, error_number int, result int",
     )
     invoiced = spark.createDataFrame([("CS9", c)], "tc_shipment_id string, result int")
-    size = spark.createDataFrame([(100,)], "batch_size int")
-    r = rs.load_progress(loads, invoiced, size).collect()[0]
+    r = rs.load_progress(loads, invoiced, 100).collect()[0]
     assert (r.error_code, r.expected_parts) == expect
     if c == 250:
         assert (r.missing_parts, r.failed_parts, r.total_units, r.fully_loaded, r.complete) == (0, 0, 150, True, True)
