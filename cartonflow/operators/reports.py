@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartonflow import config
 from cartonflow.functions.columns import first_non_blank, outbound_carton
+from cartonflow.functions.ranking import next_event_time
 from cartonflow.session import cut_lineage
 
 # Relative accuracy of the approximate quantiles: rank error 1 / 10000.
@@ -129,7 +130,8 @@ def print_to_label_latency(printers: DataFrame, creates: DataFrame) -> DataFrame
 
     Commands and replies of a carton are merged into one time-ordered
     sequence; each command takes the earliest reply at or after it from the
-    rows that follow, so no command-reply pairs are enumerated.
+    rows that follow, so no command-reply pairs are enumerated, and a carton
+    with very many commands is spread over several partitions.
     """
     cmds = printers.filter(F.col("logged_at").isNotNull()).select(
         F.col("key").alias("k"), F.col("logged_at").alias("t"), F.lit(0).alias("is_reply"), "printer",
@@ -140,8 +142,7 @@ def print_to_label_latency(printers: DataFrame, creates: DataFrame) -> DataFrame
         F.lit(None).cast("string").alias("printer"), F.col("received_at").alias("reply_at"),
     ).distinct()
     seq = cmds.unionByName(replies)
-    w = Window.partitionBy("k").orderBy("t", "is_reply").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    nxt = seq.withColumn("next_reply", F.min("reply_at").over(w)).filter(
+    nxt = next_event_time(seq, "k", "t", "is_reply", "reply_at", "next_reply").filter(
         (F.col("is_reply") == 0) & F.col("next_reply").isNotNull()
     )
     minutes = (F.unix_micros(F.col("next_reply").cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp"))) / 6.0e7

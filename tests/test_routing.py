@@ -115,3 +115,18 @@ def test_skew_safe_rank_equals_window_rank(spark, rows):
     got = sorted(tuple(r) for r in skew_safe_rank(df, "g", "k", "r", partitions=4).collect())
     want = sorted(tuple(r) for r in df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy("k"))).collect())
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["K1", "K2"]), st.integers(0, 20), st.booleans()), min_size=1, max_size=50))
+def test_next_event_time_matches_brute_force(spark, rows):
+    from cartonflow.functions.ranking import next_event_time
+
+    data = [(k, t, 1 if ev else 0, t if ev else None) for k, t, ev in rows]
+    df = spark.createDataFrame(data, "k string, t int, is_event int, et int")
+    got = sorted((tuple(r) for r in next_event_time(df, "k", "t", "is_event", "et", "nx", partitions=3).collect()), key=repr)
+    want = []
+    for k, t, e, et in data:
+        later = [o_et for ok, ot, oe, o_et in data if ok == k and oe == 1 and (ot > t or (ot == t and oe >= e))]
+        want.append((k, t, e, et, min(later) if later else None))
+    assert got == sorted(want, key=repr)
