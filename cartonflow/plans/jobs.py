@@ -249,9 +249,9 @@ def history_maintenance_run(
         hf = hi.HistoryFacts(
             t.shipments, t.cartons, t.carton_lines, t.item_bom, t.activity_log, t.wms_codes, messages, as_of=as_of
         )
-        current = store.read_current("shipment_history", SCHEMAS["shipment_history"])
-        history = current if current is not None else t.shipment_history
-        state = hi.history_cycle_state(history, hf, strict).cache()
+        # The cycle always starts from the input history, so a rerun with the
+        # same as_of over the same inputs publishes the same table.
+        state = hi.history_cycle_state(t.shipment_history, hf, strict).cache()
         try:
             path = store.publish("shipment_history", hi.output(state))
             store.append_outbox("history_events", hi.history_export_events(state, as_of), ["tc_shipment_id", "event", "as_of"])
@@ -348,26 +348,18 @@ def trailer_settlement(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- set-up and sweeps
 
 def store_provisioning_run(spark: SparkSession, base: str) -> DataFrame:
-    """Add missing store codes, then the counters they need; report new counters."""
+    """Add missing store codes, then the counters they need; report new counters.
+
+    What is missing is judged against the input code table, and appends skip
+    codes and counters already stored, so a second run adds nothing and
+    reports the same fixes.
+    """
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
-    codes_path, counters_path = store.outbox_path("store_codes"), store.outbox_path("store_counters")
-    wms = t.wms_codes
-    if store.exists(codes_path):
-        prev = spark.read.parquet(codes_path).select(
-            F.lit("SYS_S_537").alias("code_set"), F.col("code_id").alias("code_key"), F.col("short_desc").alias("code_desc")
-        )
-        wms = wms.unionByName(prev, allowMissingColumns=True)
-    if store.exists(counters_path):
-        prev = spark.read.parquet(counters_path).select(F.lit("COUNTER").alias("code_set"), F.col("pfx_field").alias("code_key"))
-        wms = wms.unionByName(prev, allowMissingColumns=True)
-    new_codes, new_counters, report = pv.store_provisioning(t.facilities, wms)
-    # Publish the report first: once the codes are appended, a recomputation
-    # of ``report`` would find nothing missing.
-    run = store.publish("provisioning_reports", report)
+    new_codes, new_counters, report = pv.store_provisioning(t.facilities, t.wms_codes)
     store.append_outbox("store_codes", new_codes, ["code_id"])
     store.append_outbox("store_counters", new_counters, ["rec_type_id"])
-    return spark.read.schema(report.schema).parquet(run)
+    return report
 
 
 def freight_cancel_sweep(
@@ -419,3 +411,141 @@ def warehouse_extract_load(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(
         reports, "table_name string, rows_read bigint, rows_repeated bigint, rows_rejected bigint, rows_kept bigint"
     )
+
+
+# ---------------------------------------------------------------- single operators that write
+
+def label_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the latest successful create per carton and publish the documents version."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    ups = cut_lineage(dc.label_upsert(rs.create_responses(t.carrier_responses), t.carrier_docs), "label_upsert")
+    changes = ups.filter(F.col("action") == "update").select(
+        "doc_id", F.col("ship_via").alias("_via"), F.col("doc_url").alias("_url"), F.lit(True).alias("_upd")
+    )
+    replace = {"ship_via": "_via", "doc_url": "_url"}
+    updated = t.carrier_docs.join(changes, "doc_id", "left").select(
+        *[
+            F.when(F.col("_upd").isNotNull(), F.col(replace[c])).otherwise(F.col(c)).alias(c) if c in replace else F.col(c)
+            for c in t.carrier_docs.columns
+        ]
+    )
+    inserted = ups.filter(F.col("action") == "insert").select(
+        "doc_id", "object_id", "ship_via", F.lit("1").alias("doc_type"), "doc_url", "print_count", "stat_code",
+        F.lit(None).cast("timestamp_ntz").alias("created_dttm"), F.lit(None).cast("timestamp_ntz").alias("last_updated_dttm"),
+        F.lit(dc.SOURCE).alias("last_updated_source"),
+    )
+    store.publish("documents_label_upsert", updated.unionByName(inserted))
+    return ups
+
+
+def tracking_update(spark: SparkSession, base: str) -> DataFrame:
+    """New tracking numbers from successful creates; publish the cartons version."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    upd = cut_lineage(dc.tracking_update(rs.create_responses(t.carrier_responses), t.cartons), "tracking_update")
+    cartons = t.cartons.join(upd.select("lpn_id", "new_tracking"), "lpn_id", "left").select(
+        *[F.coalesce("new_tracking", "tracking_nbr").alias(c) if c == "tracking_nbr" else F.col(c) for c in t.cartons.columns]
+    )
+    store.publish("cartons_tracking_update", cartons)
+    return upd
+
+
+def label_cancel(spark: SparkSession, base: str) -> DataFrame:
+    """Delete cancelled cartons' labels and clear their tracking, as one published version."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    cancels = rs.cancel_responses(t.carrier_responses)
+    out = cut_lineage(dc.label_cancel(cancels, t.carrier_docs, t.cartons), "label_cancel")
+    gone = out.select(F.col("tc_lpn_id").alias("object_id"))
+    docs = t.carrier_docs.join(gone, "object_id", "left_anti").unionByName(
+        t.carrier_docs.filter(F.col("doc_type") != "1").join(gone, "object_id", "left_semi")
+    )
+    ob = (F.col("lpn_type") == 1) & (F.col("inbound_outbound_indicator") == "O")
+    cartons = t.cartons.join(out.select("tc_lpn_id", F.lit(True).alias("_c")), "tc_lpn_id", "left").select(
+        *[F.when(F.col("_c").isNotNull() & ob, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+          if c == "tracking_nbr" else F.col(c) for c in t.cartons.columns]
+    )
+    with store.lock("label_cancel"):
+        version = store.next_version("label_cancel")
+        path = store.version_path("label_cancel", version)
+        docs.write.mode("errorifexists").parquet(f"{path}/{DOC_STATE}")
+        cartons.write.mode("errorifexists").parquet(f"{path}/{CARTON_STATE}")
+        store.write_text(f"{path}/_SUCCESS", "")
+    return out
+
+
+def manifest_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append one manifest document per report row to the documents table."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    rows = cut_lineage(
+        dc.manifest_append(rs.manifest_reports(t.carrier_responses), t.shipments, t.carrier_docs), "manifest_append"
+    )
+    store.append_outbox("manifest_documents", rows, ["source_seq", "position"])
+    return rows
+
+
+def _publish_messages(store: TableStore, t: Tables, name: str, new_refs: DataFrame) -> None:
+    cols = [f.name for f in SCHEMAS["asn_messages"].fields]
+    refs = new_refs.select("message_id", F.col("new_reference").alias("_ref"), F.lit(True).alias("_cand"))
+    msgs = t.asn_messages.join(refs, "message_id", "left")
+    store.publish(name, msgs.select(
+        *[F.when(F.col("_cand").isNotNull(), F.col("_ref")).otherwise(F.col(c)).alias(c)
+          if c == "reference_id" else F.col(c) for c in cols]
+    ))
+
+
+def carton_asn_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill carton-level ASN references and publish the messages version."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    refs = cut_lineage(an.carton_asn_backfill(an.parsed_messages(t.asn_messages)), "asn_backfill")
+    _publish_messages(store, t, "asn_messages_carton_backfill", refs)
+    return refs
+
+
+def po_asn_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill stored purchase-order ASN references and publish the messages version."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    refs = cut_lineage(an.po_asn_backfill(an.parsed_messages(t.asn_messages)), "asn_backfill")
+    _publish_messages(store, t, "asn_messages_po_backfill", refs)
+    return refs
+
+
+def store_code_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Append the missing store system codes to the code table."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    codes = pv.store_code_backfill(t.facilities, t.wms_codes)
+    store.append_outbox("store_codes", codes, ["code_id"])
+    return codes
+
+
+def store_counter_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Append the missing carton counters."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    counters = pv.store_counter_backfill(t.wms_codes)
+    store.append_outbox("store_counters", counters, ["rec_type_id"])
+    return counters
+
+
+def invoice_commands(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Append load-and-invoice commands for unmanifested trailers to the outbox."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    cmds = sw.invoice_commands(sw.unmanifested_shipments(t.shipment_history, t.wms_codes, t.carrier_docs, as_of),
+                               t.shipment_history, as_of)
+    store.append_outbox("invoice_commands", cmds, ["tc_shipment_id", "name"])
+    return cmds
+
+
+def cancel_commands(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Append cancel commands for freight cartons with parcel tracking to the outbox."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    cmds = sw.cancel_commands(sw.freight_shipped_cartons(t.cartons, as_of), t.cartons)
+    store.append_outbox("cancel_commands", cmds, ["lpn_id"])
+    return cmds
