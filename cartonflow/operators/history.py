@@ -558,3 +558,79 @@ def po_asn_reconcile(history, hf):
         F.when(ok, F.lit(85)).otherwise(F.lit(84)).alias("shipment_status"),
         F.when(ok, F.lit("Y")).otherwise(F.lit("O")).alias("invoice_verified"),
     )
+
+
+# Reference statements of the single rebuild steps (default as_of), in DuckDB SQL.
+_REBUILD_SQL = """
+WITH snap AS (""" + sh.SHIPMENT_SNAPSHOT_SQL + """)
+SELECT snap.* FROM snap
+JOIN shipments s ON NULLIF(s.tc_shipment_id, '') = snap.tc_shipment_id
+{join} shipment_history h ON h.tc_shipment_id = snap.tc_shipment_id
+WHERE {cond}
+"""
+
+HISTORY_INSERT_NEW_SQL = _REBUILD_SQL.format(join="LEFT JOIN", cond="h.tc_shipment_id IS NULL")
+HISTORY_CANCEL_SQL = _REBUILD_SQL.format(join="JOIN", cond="h.shipment_status < 85 AND s.shipment_status = 120")
+HISTORY_REFRESH_OPEN_SQL = _REBUILD_SQL.format(
+    join="JOIN",
+    cond="h.shipment_status = 60 AND s.shipment_status = 60 "
+         "AND h.last_updated_dttm < TIMESTAMP '2026-12-01 06:00:00' - INTERVAL 4 HOUR",
+)
+HISTORY_CLOSE_SQL = _REBUILD_SQL.format(join="JOIN", cond="h.shipment_status = 60 AND s.shipment_status = 80")
+HISTORY_REFRESH_CLOSED_SQL = _REBUILD_SQL.format(
+    join="JOIN",
+    cond="h.shipment_status = 80 AND s.shipment_status = 80 AND coalesce(s.invoiced_lpn_count, 0) = 0 "
+         "AND h.last_updated_dttm < TIMESTAMP '2026-12-01 06:00:00' - INTERVAL 4 HOUR",
+)
+
+HEADER_REFRESH_SQL = """
+WITH snap AS (""" + sh.SHIPMENT_SNAPSHOT_SQL + """),
+j AS (
+  SELECT h.tc_shipment_id, NULLIF(h.bol, '') AS bol, NULLIF(h.trailer_number, '') AS trailer_number,
+         NULLIF(h.carrier, '') AS carrier, NULLIF(h.ship_via, '') AS ship_via, h.destination,
+         snap.bol AS s_bol, snap.trailer_number AS s_trailer, snap.carrier AS s_carrier, snap.ship_via AS s_via,
+         snap.destination AS s_dest
+  FROM shipment_history h JOIN snap ON snap.tc_shipment_id = h.tc_shipment_id
+), f AS (
+  SELECT *, coalesce(bol <> s_bol AND trailer_number <> s_trailer AND carrier <> s_carrier AND ship_via <> s_via
+                     AND destination <> s_dest, false) AS refreshed FROM j
+)
+SELECT tc_shipment_id,
+       CASE WHEN refreshed THEN s_bol ELSE bol END AS bol,
+       CASE WHEN refreshed THEN s_trailer ELSE trailer_number END AS trailer_number,
+       CASE WHEN refreshed THEN s_carrier ELSE carrier END AS carrier,
+       CASE WHEN refreshed THEN s_via ELSE ship_via END AS ship_via,
+       CASE WHEN refreshed THEN s_dest ELSE destination END AS destination,
+       refreshed
+FROM f
+"""
+
+INVOICED_STATS_REFRESH_SQL = """
+WITH lines AS (SELECT DISTINCT lpn_detail_id, lpn_id, item_id, size_value FROM carton_lines),
+loaded AS (
+  SELECT lpn_id, tc_shipment_id FROM cartons
+  WHERE NULLIF(tc_shipment_id, '') IS NOT NULL AND inbound_outbound_indicator = 'O' AND lpn_facility_status IN (50, 90)
+),
+tot AS (
+  SELECT l.tc_shipment_id, count(DISTINCT l.lpn_id) AS cartons,
+         CAST(sum(b.quantity_dtl * b.unit_weight_dtl * ln.size_value) AS DECIMAL(28, 6)) AS weight,
+         CAST(sum(b.quantity_dtl * ln.size_value) AS DECIMAL(28, 4)) AS quantity
+  FROM loaded l JOIN lines ln ON ln.lpn_id = l.lpn_id JOIN item_bom b ON b.item_id_hdr = ln.item_id
+  GROUP BY 1
+),
+nom AS (
+  SELECT l.tc_shipment_id, CAST(sum(ln.size_value) AS DECIMAL(19, 2)) AS nominal_qty
+  FROM loaded l JOIN lines ln ON ln.lpn_id = l.lpn_id GROUP BY 1
+),
+cls AS (""" + sh.SHIPMENT_CLOSE_TIMES_SQL + """)
+SELECT h.tc_shipment_id, h.shipment_id, h.shipment_status, NULLIF(h.bol, '') AS bol,
+       NULLIF(h.trailer_number, '') AS trailer_number, NULLIF(h.carrier, '') AS carrier, NULLIF(h.ship_via, '') AS ship_via,
+       h.destination, NULLIF(h.invoice_verified, '') AS invoice_verified, h.last_updated_dttm,
+       NULLIF(h.business_partner_id, '') AS business_partner_id, NULLIF(h.route_alias_id, '') AS route_alias_id,
+       CAST(coalesce(tot.cartons, 0) AS BIGINT) AS cartons, tot.weight, tot.quantity, nom.nominal_qty,
+       coalesce(h.close_date_first, cls.close_date_first) AS close_date_first, cls.close_date_last, h.invoice_date
+FROM shipment_history h
+LEFT JOIN tot ON tot.tc_shipment_id = h.tc_shipment_id
+LEFT JOIN nom ON nom.tc_shipment_id = h.tc_shipment_id
+LEFT JOIN cls ON cls.tc_shipment_id = h.tc_shipment_id
+"""

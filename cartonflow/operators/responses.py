@@ -269,3 +269,24 @@ def audit_rows(responses: DataFrame, wms_codes: DataFrame) -> DataFrame:
         F.col("payload").alias("message"),
         F.col("received_at").alias("created_dttm"),
     )
+
+
+# Reference statement of the trailer close-out over the routed commands and load batches.
+def trailer_closeout_sql(command_route_sql: str, load_batches_sql: str) -> str:
+    return """
+WITH cmd AS (SELECT * FROM (""" + command_route_sql + """) r
+             WHERE accepted AND command IN ('LoadShipUnits', 'ManifestTrailer', 'LoadAndInvoice')),
+parts AS (SELECT DISTINCT tc_shipment_id, part_num FROM (""" + load_batches_sql + """) b),
+steps AS (SELECT tc_shipment_id, part_num, row_number() OVER (PARTITION BY tc_shipment_id ORDER BY part_num) AS step,
+                 count(*) OVER (PARTITION BY tc_shipment_id) AS n FROM parts)
+SELECT c.file_path, c.line_no, CAST(s.step AS INTEGER) AS step_no, 'load' AS kind, c.key AS tc_shipment_id,
+       CAST(s.part_num AS INTEGER) AS part_num
+FROM cmd c JOIN steps s ON s.tc_shipment_id = c.key
+WHERE c.command IN ('LoadShipUnits', 'LoadAndInvoice')
+UNION ALL
+SELECT c.file_path, c.line_no,
+       CAST(CASE WHEN c.command = 'LoadAndInvoice' THEN coalesce((SELECT max(n) FROM steps s WHERE s.tc_shipment_id = c.key), 0) + 1
+            ELSE 1 END AS INTEGER),
+       'manifest', c.key, CAST(NULL AS INTEGER)
+FROM cmd c WHERE c.command IN ('ManifestTrailer', 'LoadAndInvoice')
+"""

@@ -402,3 +402,18 @@ alt AS (
 SELECT id AS tc_lpn_id, CASE WHEN v = '#REJ' THEN NULL ELSE v END AS ship_via, v = '#REJ' AS rejected FROM d
 WHERE id IS NOT NULL
 """
+
+
+SERVICE_MIX_BY_SITE_SQL = """
+WITH r AS (""" + RESOLVE_SHIP_VIA_SQL + """),
+o AS (
+  SELECT NULLIF(tc_lpn_id, '') AS id, count(*) AS n,
+         arg_max(CASE WHEN misc_instr_code_5 IN ('GE', 'GW') THEN misc_instr_code_5 ELSE 'AV' END, lpn_id) AS site,
+         arg_max(NULLIF(ship_via, ''), lpn_id) AS via
+  FROM cartons WHERE lpn_type = 1 AND inbound_outbound_indicator = 'O' GROUP BY 1
+)
+SELECT coalesce(o.site, 'AV') AS site, o.via AS original_ship_via, r.ship_via AS resolved_ship_via, r.rejected,
+       count(DISTINCT r.tc_lpn_id) AS cartons
+FROM r LEFT JOIN o ON o.id = r.tc_lpn_id
+GROUP BY 1, 2, 3, 4
+"""

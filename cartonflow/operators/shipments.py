@@ -314,3 +314,25 @@ WITH f AS (
 SELECT NULLIF(h.tc_shipment_id, '') AS tc_shipment_id, f.first_shipped, coalesce(f.first_shipped, h.invoice_date) AS invoice_date
 FROM shipment_history h LEFT JOIN f ON f.tc_shipment_id = h.tc_shipment_id
 """
+
+
+SHIPMENT_SNAPSHOT_SQL = """
+WITH tot AS (""" + SHIPMENT_TOTALS_SQL + """),
+nom AS (""" + SHIPMENT_NOMINAL_QTY_SQL + """),
+cls AS (""" + SHIPMENT_CLOSE_TIMES_SQL + """),
+rte AS (""" + SHIPMENT_ROUTE_PARTNER_SQL + """)
+SELECT NULLIF(s.tc_shipment_id, '') AS tc_shipment_id, s.shipment_id, s.shipment_status,
+       NULLIF(s.bill_of_lading_number, '') AS bol, NULLIF(s.trailer_number, '') AS trailer_number,
+       coalesce(NULLIF(s.dsg_carrier_code, ''), NULLIF(s.assigned_carrier_code, '')) AS carrier,
+       NULLIF(s.assigned_ship_via, '') AS ship_via, s.d_facility_id AS destination, 'N' AS invoice_verified,
+       TIMESTAMP '2026-12-01 06:00:00' AS last_updated_dttm, rte.business_partner_id, rte.route_alias_id,
+       tot.cartons, tot.weight, tot.quantity, nom.nominal_qty,
+       CASE WHEN s.shipment_status = 80 THEN cls.close_date_first END AS close_date_first,
+       CASE WHEN s.shipment_status = 80 THEN cls.close_date_last END AS close_date_last,
+       CAST(NULL AS TIMESTAMP) AS invoice_date
+FROM shipments s
+LEFT JOIN tot ON tot.tc_shipment_id = NULLIF(s.tc_shipment_id, '')
+LEFT JOIN nom ON nom.tc_shipment_id = NULLIF(s.tc_shipment_id, '')
+LEFT JOIN cls ON cls.tc_shipment_id = NULLIF(s.tc_shipment_id, '')
+LEFT JOIN rte ON rte.tc_shipment_id = NULLIF(s.tc_shipment_id, '')
+"""
