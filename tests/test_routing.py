@@ -130,3 +130,28 @@ def test_next_event_time_matches_brute_force(spark, rows):
         later = [o_et for ok, ot, oe, o_et in data if ok == k and oe == 1 and (ot > t or (ot == t and oe >= e))]
         want.append((k, t, e, et, min(later) if later else None))
     assert got == sorted(want, key=repr)
+
+
+def test_lpn_root_resolve_brute_force(spark):
+    from cartonflow.operators.reports import lpn_root_resolve
+
+    # Made-up links: chains, a dangling parent, a self loop and a two-cycle feeding a chain.
+    links = [("A", "B"), ("B", "C"), ("C", None), ("D", "Z"), ("E", "E"), ("F", "G"), ("G", "F"), ("H", "F"),
+             ("I", None), ("J", "A")]
+    rows = [carton(i + 1, tc, status=10) for i, (tc, _) in enumerate(links)]
+    rows = [r[:2] + (p,) + r[3:] for r, (_, p) in zip(rows, links)]
+    df = spark.createDataFrame(rows, SCHEMAS["cartons"])
+    parent = dict(links)
+
+    def walk(x):
+        seen, cur, steps = {x}, x, 0
+        while parent.get(cur) is not None:
+            cur = parent[cur]
+            steps += 1
+            if cur in seen:
+                return None, None, False, True
+            seen.add(cur)
+        return cur, steps, cur not in parent, False
+
+    got = {r.tc_lpn_id: (r.root, r.depth, r.dangling, r.cycle) for r in lpn_root_resolve(df).collect()}
+    assert got == {tc: walk(tc) for tc, _ in links}
