@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cartonflow import config
 from cartonflow.functions.columns import ts
 from cartonflow.operators import shipments as sh
-from cartonflow.operators.asn import QTY_T, AsnFacts
+from cartonflow.operators.asn import AsnFacts
 from cartonflow.session import cut_lineage
 
 H = sh.HISTORY_COLUMNS
