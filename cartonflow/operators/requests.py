@@ -548,6 +548,49 @@ def request_keys(creates: DataFrame, cancels: DataFrame, loads: DataFrame, manif
     )
 
 
+def audit_request_rows(
+    creates: DataFrame,
+    cancels: DataFrame,
+    loads: DataFrame,
+    manifests: DataFrame,
+    wms_codes: DataFrame,
+    session_id: int,
+    created_at,
+) -> DataFrame:
+    """Generated requests whose context has its REQUEST audit switch set to 'Y'.
+
+    One row per request: the rendered XML, the run's session id and the
+    numeric audit key used to group a request with its reply.  A request
+    whose key gives no number gets a negative group id derived from its key.
+    """
+    none_i = F.lit(None).cast("int")
+    u = (
+        creates.filter(F.col("route") == "domestic").select(
+            F.lit("create").alias("kind"), F.col("tc_lpn_id").alias("object_key"), none_i.alias("part_num"), "xml")
+        .unionByName(cancels.select(
+            F.lit("cancel").alias("kind"), F.col("carton_number").alias("object_key"), none_i.alias("part_num"), "xml"))
+        .unionByName(loads.select(F.lit("load").alias("kind"), F.col("tc_shipment_id").alias("object_key"), "part_num", "xml"))
+        .unionByName(manifests.select(
+            F.lit("manifest").alias("kind"), F.col("tc_shipment_id").alias("object_key"), none_i.alias("part_num"), "xml"))
+    ).dropDuplicates(["kind", "object_key", "part_num"])
+    switches = wms_codes.filter(
+        (F.col("code_set") == "AUDIT_SWITCH") & (F.col("code_value") == "REQUEST") & (F.col("misc_flags") == "Y")
+    ).select(F.col("code_key").alias("message_context")).distinct()
+    on = u.withColumn("message_context", F.upper("kind")).join(F.broadcast(switches), "message_context", "left_semi")
+    key = audit_key(F.col("kind"), F.col("object_key"), F.col("part_num"))
+    fallback = -F.abs(F.xxhash64("kind", "object_key", "part_num"))
+    return on.select(
+        "message_context",
+        F.lit("REQUEST").alias("msg_type"),
+        "object_key",
+        "part_num",
+        F.coalesce(key, fallback).alias("msg_group_id"),
+        F.lit(session_id).cast("bigint").alias("session_id"),
+        F.col("xml").alias("message"),
+        F.lit(created_at).cast("timestamp_ntz").alias("created_dttm"),
+    )
+
+
 # Reference statements in DuckDB SQL over the raw tables.
 DECLARED_VALUE_SQL = """
 WITH lines AS (SELECT DISTINCT lpn_detail_id, lpn_id, size_value, unit_price FROM carton_lines),

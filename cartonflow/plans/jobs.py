@@ -27,7 +27,7 @@ from cartonflow.operators import requests as rq
 from cartonflow.operators import responses as rs
 from cartonflow.operators import routing as ro
 from cartonflow.operators import sweeps as sw
-from cartonflow.plans.store import TableStore
+from cartonflow.plans.store import TableStore, key_join
 from cartonflow.session import cut_lineage
 from cartonflow.sources import ipc
 from cartonflow.sources.tables import IDENTITY, SCHEMAS, TABLES, Tables, normalise, read_raw
@@ -549,3 +549,23 @@ def cancel_commands(spark: SparkSession, base: str, as_of: _dt.datetime = config
     cmds = sw.cancel_commands(sw.freight_shipped_cartons(t.cartons, as_of), t.cartons)
     store.append_outbox("cancel_commands", cmds, ["lpn_id"])
     return cmds
+
+
+def message_audit_requests(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Append the run's generated requests to the audit log where their switch is on."""
+    t = Tables(spark, base)
+    store = TableStore.for_input(spark, base)
+    sid = session_id_for(as_of)
+    commands = ipc.accepted(ipc.command_route(t.ipc_files))
+    rows = rq.audit_request_rows(
+        rq.create_request(t.cartons, t.facilities, sid),
+        rq.cancel_request(commands, sid),
+        rq.load_request(ro.load_batches(t.cartons, t.wms_codes), t.shipments, sid),
+        rq.manifest_request(commands, t.shipments, sid),
+        t.wms_codes,
+        sid,
+        as_of,
+    )
+    keys = ["message_context", "object_key", "part_num", "session_id"]
+    log = store.append_outbox("message_audit_requests", rows, keys)
+    return key_join(log, rows, keys, "left_semi")

@@ -22,6 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cartonflow.session import store_root
 
 
+def key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (keys may hold NULL parts)."""
+    r = right.select(*[right[k].alias(f"_k_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -139,7 +149,7 @@ class TableStore:
         new = df
         if self.exists(f"{path}/_SUCCESS") or self._children(path):
             seen = self.spark.read.schema(df.schema).parquet(path).select(*keys)
-            new = df.join(seen, keys, "left_anti")
+            new = key_join(df, seen, keys, "left_anti")
         new.write.mode("append").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -42,3 +42,10 @@ def test_lock_is_exclusive_and_released(store):
                 pass
     with store.lock("t"):
         pass
+
+
+def test_append_with_null_key_parts(spark, store):
+    a = spark.createDataFrame([("x", None), ("x", 1)], "k string, p int")
+    store.append_outbox("nulls", a, ["k", "p"])
+    out = store.append_outbox("nulls", a, ["k", "p"])
+    assert sorted((r.k, r.p if r.p is not None else -1) for r in out.collect()) == [("x", -1), ("x", 1)]
