@@ -250,10 +250,13 @@ ERROR_KIND = {
 
 def label_decision(commands: DataFrame, resolved: DataFrame, labels: DataFrame) -> DataFrame:
     """Action per print command: error label, upgrade, reuse, create or refetch."""
+    # An id that is not a carton at all resolves to ERRR and has label '0'.
     j = (
         commands.select("file_path", "line_no", F.col("key").alias("tc_lpn_id"), "printer")
-        .join(resolved.select("tc_lpn_id", F.col("ship_via").alias("v")), "tc_lpn_id", "left")
-        .join(labels.select("tc_lpn_id", F.col("label").alias("label_url")), "tc_lpn_id", "left")
+        .join(resolved.select("tc_lpn_id", F.col("ship_via").alias("_v"), F.lit(True).alias("_known")), "tc_lpn_id", "left")
+        .join(labels.select("tc_lpn_id", F.col("label").alias("_url"), F.lit(True).alias("_has_label")), "tc_lpn_id", "left")
+        .withColumn("v", F.when(F.col("_known").isNull(), F.lit("ERRR")).otherwise(F.col("_v")))
+        .withColumn("label_url", F.when(F.col("_has_label").isNull(), F.lit("0")).otherwise(F.col("_url")))
     )
     v = F.col("v")
     url = F.col("label_url")
