@@ -20,13 +20,23 @@ PO_ASN = "POLevelASN"
 MISSING_REFERENCE = 25
 
 
+# The document element must be tXML (after an optional XML declaration).
+TXML_ROOT = r"^\s*(<\?xml[^>]*\?>\s*)?<tXML[\s/>]"
+
+
 def parsed_messages(asn_messages: DataFrame) -> DataFrame:
-    """Messages with their parsed ASN list and a well-formedness flag."""
+    """Messages with their parsed ASN list and a well-formedness flag.
+
+    ``asns`` lists the ``tXML/Message/ASN`` elements in document order; it is
+    empty when the document element is not ``tXML`` and NULL when the
+    payload is NULL, empty or not well-formed.
+    """
     p = X.parse(F.col("payload"), X.ASN_DOCUMENT)
+    txml = F.coalesce(F.col("payload").rlike(TXML_ROOT), F.lit(False))
     return spread(asn_messages).select(
         "message_id", "msg_type", "reference_id", "result_code", "is_msg_stored", "created_dttm",
         X.is_malformed(p).alias("malformed"),
-        F.when(~X.is_malformed(p), X.asn_list(p)).alias("asns"),
+        F.when(~X.is_malformed(p), F.when(txml, X.asn_list(p)).otherwise(X.empty(X.arr(X.ASN)))).alias("asns"),
     )
 
 

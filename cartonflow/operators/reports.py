@@ -53,7 +53,7 @@ def carrier_error_summary(creates: DataFrame, cancels: DataFrame, loads: DataFra
         errors(creates, "create", F.coalesce(F.col("is_error"), F.lit(False)), F.col("error_number"),
                F.coalesce("carton_number", "key"))
         .unionByName(errors(cancels, "cancel", F.coalesce(F.col("result") == "1", F.lit(False)),
-                            F.lit(None).cast("int"), F.col("key")))
+                            F.col("error_number"), F.col("key")))
         .unionByName(errors(loads, "load", F.col("error_number").isNotNull(), F.col("error_number"), F.col("tc_shipment_id")))
         .unionByName(errors(manifests, "manifest", F.coalesce(F.col("is_error"), F.lit(False)), F.col("error_number"),
                             F.col("key")))

@@ -60,7 +60,11 @@ def cancel_responses(responses: DataFrame) -> DataFrame:
     any_error = doc["ERROR"].isNotNull() | F.exists(rows, lambda r: r["ERROR"].isNotNull())
     bad = X.is_malformed(p)
     result = F.when(bad, None).when(any_error, F.lit("1")).otherwise(F.try_element_at(rows, F.lit(1))["CartonNumber"])
-    out = _of_kind(responses, "cancel").select("seq", "key", "received_at", bad.alias("malformed"), result.alias("result"))
+    row_error = F.try_element_at(F.filter(rows, lambda r: r["ERROR"].isNotNull()), F.lit(1))["ERROR"]["Number"]
+    number = F.when(~bad, F.coalesce(doc["ERROR"]["Number"], row_error).try_cast("int"))
+    out = _of_kind(responses, "cancel").select(
+        "seq", "key", "received_at", bad.alias("malformed"), result.alias("result"), number.alias("error_number")
+    )
     return out.withColumn("success", F.coalesce(F.col("result") == F.col("key"), F.lit(False)))
 
 

@@ -338,7 +338,7 @@ def create_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cancel_responses(spark: SparkSession, base: str) -> DataFrame:
-    return rs.cancel_responses(Tables(spark, base).carrier_responses).drop("received_at")
+    return rs.cancel_responses(Tables(spark, base).carrier_responses).drop("received_at", "error_number")
 
 
 def load_responses(spark: SparkSession, base: str) -> DataFrame:

@@ -48,9 +48,10 @@ def test_backfills(spark):
         ("POLevelASN", None, 25, 1, po_doc("CS5", [1])),
         ("POLevelASN", None, 25, 0, po_doc("CS6", [1])),
         ("POLevelASN", None, 25, 1, None),
+        ("LPNLevelASN", None, 25, 1, "<other><Message><ASN><ShipmentID>CS7</ShipmentID></ASN></Message></other>"),
     ])
     p = asn.parsed_messages(df)
-    assert {r.message_id: r.new_reference for r in asn.carton_asn_backfill(p).collect()} == {0: "CS1", 1: "ERROR", 2: "ERROR"}
+    assert {r.message_id: r.new_reference for r in asn.carton_asn_backfill(p).collect()} == {0: "CS1", 1: "ERROR", 2: "ERROR", 8: "ERROR"}
     assert {r.message_id: r.new_reference for r in asn.po_asn_backfill(p).collect()} == {5: "CS5", 7: None}
 
 
