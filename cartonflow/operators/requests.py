@@ -84,7 +84,8 @@ def return_address(facilities: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- customs
 
 def distinct_carton_lines(carton_lines: DataFrame) -> DataFrame:
-    return carton_lines.repartition("lpn_id").dropDuplicates(["lpn_id", "lpn_detail_id"])
+    """Carton lines without repeated extract rows (copies are exact), clustered by carton."""
+    return carton_lines.repartition("lpn_id").distinct()
 
 
 def declared_value(cartons: DataFrame, carton_lines: DataFrame) -> DataFrame:

@@ -23,10 +23,11 @@ def distinct_lines(carton_lines: DataFrame) -> DataFrame:
     """Carton lines with repeated extract rows collapsed.
 
     Rows that share ``lpn_detail_id`` are exact copies, so they also share
-    ``lpn_id``.  Partitioning by ``lpn_id`` first lets the de-duplication,
-    the per-carton aggregation and the join to cartons reuse one shuffle.
+    ``lpn_id`` and a plain ``distinct`` (a hash aggregate) removes them.
+    Partitioning by ``lpn_id`` first lets the de-duplication, the per-carton
+    aggregation and the join to cartons reuse one shuffle.
     """
-    return carton_lines.repartition("lpn_id").dropDuplicates(["lpn_id", "lpn_detail_id"])
+    return carton_lines.repartition("lpn_id").distinct()
 
 
 def bom_per_pack(item_bom: DataFrame) -> DataFrame:

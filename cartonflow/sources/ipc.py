@@ -21,7 +21,7 @@ def command_log_scan(ipc_files: DataFrame) -> DataFrame:
     and lines with nothing but blanks or control characters after it drop.
     """
     # Rows that share (file_path, line_no) are copies of one line.
-    logs = ipc_files.filter(F.col("file_path").startswith("logs/")).dropDuplicates(["file_path", "line_no"])
+    logs = ipc_files.filter(F.col("file_path").startswith("logs/")).select("file_path", "line_no", "line").distinct()
     pos = F.instr(F.col("line"), ":")
     stamp = F.trim(F.substring(F.col("line"), F.lit(1), pos - 1))
     raw = F.regexp_replace(F.substring(F.col("line"), pos + 1, F.lit(1 << 30)), r"^ +", "")
@@ -74,7 +74,8 @@ def spool_route(ipc_files: DataFrame) -> DataFrame:
     """One row per spool file: its header as a Printer command, or pass-through."""
     first = (
         ipc_files.filter(F.col("file_path").startswith("spool/") & (F.col("line_no") == 1))
-        .dropDuplicates(["file_path", "line_no"])
+        .select("file_path", "line_no", "line")
+        .distinct()
     )
     toks = F.filter(F.split(F.coalesce(F.col("line"), F.lit("")), r"[|\s]+"), lambda t: t != "")
     printer = F.split(F.col("file_path"), "/").getItem(1)
