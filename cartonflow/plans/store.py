@@ -43,7 +43,8 @@ class TableStore:
     @classmethod
     def for_input(cls, spark: SparkSession, base: str, scope: str = "batch") -> "TableStore":
         """Store of the runs over one input folder (a sub-folder per input and scope)."""
-        key = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+        where = base if "://" in base else os.path.abspath(base)
+        key = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:16]
         return cls(spark, f"{store_root(spark)}/{key}/{scope}")
 
     def is_dir(self, path: str) -> bool:
