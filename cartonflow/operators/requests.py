@@ -83,14 +83,17 @@ def return_address(facilities: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- customs
 
-def distinct_carton_lines(carton_lines: DataFrame) -> DataFrame:
+def distinct_carton_lines(carton_lines: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Carton lines without repeated extract rows (copies are exact), clustered by carton."""
-    return carton_lines.repartition("lpn_id").distinct()
+    cols = list(dict.fromkeys(("lpn_detail_id", "lpn_id", *(columns or carton_lines.columns))))
+    return carton_lines.select(*cols).repartition("lpn_id").distinct()
 
 
 def declared_value(cartons: DataFrame, carton_lines: DataFrame) -> DataFrame:
     """Per carton: sum of (price, NULL as 0) times units over distinct lines."""
-    lines = distinct_carton_lines(carton_lines).join(cartons.select("lpn_id"), "lpn_id", "left_semi")
+    lines = distinct_carton_lines(carton_lines, ("size_value", "unit_price")).join(
+        cartons.select("lpn_id"), "lpn_id", "left_semi"
+    )
     v = lines.groupBy("lpn_id").agg(
         F.sum(F.coalesce(F.col("unit_price"), F.lit(0)) * F.col("size_value")).cast("decimal(29,4)").alias("value")
     )
@@ -110,7 +113,9 @@ ITEM_ORDER = (
 def customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFrame) -> DataFrame:
     """One customs item per carton line and pack component of international cartons."""
     c = intl_cartons(cartons).select("lpn_id")
-    lines = distinct_carton_lines(carton_lines).join(c, "lpn_id", "left_semi")
+    lines = distinct_carton_lines(
+        carton_lines, ("item_id", "size_value", "cntry_of_orgn", "unit_price")
+    ).join(c, "lpn_id", "left_semi")
     j = lines.join(item_bom, F.col("item_id") == F.col("item_id_hdr"))
     # The bill of materials may repeat a component with other tariff data, so
     # every column takes part in the order to keep the numbering stable.

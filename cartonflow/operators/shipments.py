@@ -19,15 +19,21 @@ QUANTITY_T = "decimal(28,4)"
 NOMINAL_T = "decimal(19,2)"
 
 
-def distinct_lines(carton_lines: DataFrame) -> DataFrame:
-    """Carton lines with repeated extract rows collapsed.
+LINE_COLUMNS = ("lpn_detail_id", "lpn_id", "item_id", "size_value")
+
+
+def distinct_lines(carton_lines: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
+    """The given columns of carton lines, with repeated extract rows collapsed.
 
     Rows that share ``lpn_detail_id`` are exact copies, so they also share
-    ``lpn_id`` and a plain ``distinct`` (a hash aggregate) removes them.
-    Partitioning by ``lpn_id`` first lets the de-duplication, the per-carton
-    aggregation and the join to cartons reuse one shuffle.
+    ``lpn_id`` and a plain ``distinct`` (a hash aggregate) over any columns
+    that include ``lpn_detail_id`` removes them.  Columns are chosen first so
+    the scan reads only those.  Partitioning by ``lpn_id`` lets the
+    de-duplication, the per-carton aggregation and the join to cartons reuse
+    one shuffle.
     """
-    return carton_lines.repartition("lpn_id").distinct()
+    cols = list(dict.fromkeys(("lpn_detail_id", "lpn_id", *columns)))
+    return carton_lines.select(*cols).repartition("lpn_id").distinct()
 
 
 def bom_per_pack(item_bom: DataFrame) -> DataFrame:

@@ -446,12 +446,12 @@ def carrier_error_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def store_daily_volume(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return rp.store_daily_volume(t.cartons, sh.distinct_lines(t.carton_lines))
+    return rp.store_daily_volume(t.cartons, sh.distinct_lines(t.carton_lines, ("size_value", "unit_price")))
 
 
 def top_packs_by_units(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return rp.top_packs_by_units(t.cartons, sh.distinct_lines(t.carton_lines))
+    return rp.top_packs_by_units(t.cartons, sh.distinct_lines(t.carton_lines, ("item_id", "size_value")))
 
 
 def trailer_dwell_quantiles(spark: SparkSession, base: str) -> DataFrame:
