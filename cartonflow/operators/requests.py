@@ -6,11 +6,12 @@ rendered XML, one row per carton, pallet list, shipment batch or trailer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonflow import config
 from cartonflow.functions.columns import digits_only, first_non_blank, not_blank, outbound_carton
+from cartonflow.functions.ranking import skew_safe_rank
 from cartonflow.functions.xmlgen import el, envelope, node, text
 
 INTL = config.INTERNATIONAL_SHIP_VIAS
@@ -118,15 +119,20 @@ def customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFra
     ).join(c, "lpn_id", "left_semi")
     j = lines.join(item_bom, F.col("item_id") == F.col("item_id_hdr"))
     # The bill of materials may repeat a component with other tariff data, so
-    # every column takes part in the order to keep the numbering stable.
-    w = Window.partitionBy("lpn_id").orderBy(*[F.col(c).asc_nulls_first() for c in ITEM_ORDER])
+    # every column takes part in the order to keep the numbering stable.  A
+    # struct orders field by field with NULLs first.  The numbering spreads
+    # one carton over several tasks, so a very large carton is not one task.
+    j = skew_safe_rank(
+        j.withColumn("_item_order", F.struct(*[F.col(c) for c in ITEM_ORDER])), "lpn_id", "_item_order", "item_no",
+        distinct=True,
+    )
     size = F.col("size_value")
     qty = F.ceil(size * F.col("primary_conv")).cast("bigint")
     sec = F.when(F.col("secondary_conv").isNotNull(), F.ceil(size * F.col("secondary_conv")).cast("bigint")).otherwise(qty)
     weight = F.round(size * F.col("quantity_dtl") * F.col("unit_weight_dtl") * F.lit(0.0625).cast("decimal(5,4)"), 4)
     return j.select(
         "lpn_id",
-        F.row_number().over(w).cast("int").alias("item_no"),
+        "item_no",
         "lpn_detail_id",
         "item_id_dtl",
         "commodity_code",

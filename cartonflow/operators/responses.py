@@ -7,10 +7,11 @@ well-formed as ``malformed`` instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonflow.functions.columns import blank_to_null
+from cartonflow.functions.ranking import skew_safe_rank
 from cartonflow.sources import xmldocs as X
 from cartonflow.sources.tables import spread
 
@@ -228,7 +229,9 @@ def trailer_closeout(commands: DataFrame, batches: DataFrame) -> DataFrame:
         "file_path", "line_no", "command", F.col("key").alias("tc_shipment_id")
     )
     parts = batches.select("tc_shipment_id", "part_num").distinct()
-    parts = parts.withColumn("step", F.row_number().over(Window.partitionBy("tc_shipment_id").orderBy("part_num")))
+    # Parts are distinct per trailer, so their rank is their step; the rank
+    # spreads a trailer with very many parts over several tasks.
+    parts = skew_safe_rank(parts, "tc_shipment_id", "part_num", "step")
     nparts = parts.groupBy("tc_shipment_id").agg(F.count(F.lit(1)).alias("n_parts"))
     loads = cmds.filter(F.col("command").isin("LoadShipUnits", "LoadAndInvoice")).join(parts, "tc_shipment_id").select(
         "file_path", "line_no", F.col("step").cast("int").alias("step_no"), F.lit("load").alias("kind"),

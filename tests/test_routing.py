@@ -117,6 +117,15 @@ def test_skew_safe_rank_equals_window_rank(spark, rows):
     assert got == want
 
 
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["S1", "S2", "S3"]), st.text("ab9", min_size=1, max_size=2)), min_size=1, max_size=60))
+def test_skew_safe_rank_distinct_equals_row_number(spark, rows):
+    df = spark.createDataFrame(rows, "g string, k string")
+    got = sorted(tuple(r) for r in skew_safe_rank(df, "g", "k", "r", partitions=4, distinct=True).collect())
+    want = sorted(tuple(r) for r in df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("k"))).collect())
+    assert got == want
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["K1", "K2"]), st.integers(0, 20), st.booleans()), min_size=1, max_size=50))
 def test_next_event_time_matches_brute_force(spark, rows):
