@@ -3,7 +3,9 @@
 Documents are parsed with ``from_xml`` in permissive mode: element names are
 matched by local name (namespaces and the SOAP envelope are ignored), text is
 entity-decoded and kept untrimmed, and a payload that is not well-formed lands
-in ``_corrupt_record`` instead of failing the job.
+in ``_corrupt_record`` instead of failing the job.  Payloads with anything but
+comments, processing instructions or whitespace after the root element parse
+to NULL, so they count as malformed too.
 """
 
 from __future__ import annotations
@@ -35,8 +37,40 @@ def with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, S, True)])
 
 
+# Regular expressions for what may stand around the root element: the XML
+# declaration, processing instructions, comments and a DOCTYPE before it, and
+# whitespace, comments and processing instructions after it.
+PROLOG = r"(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*"
+MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*"
+ROOT_NAME = r"(?s)^" + PROLOG + r"<([A-Za-z_][\w.\-]*(?::[\w.\-]+)?)"
+
+
+def ends_cleanly(payload: Column) -> Column:
+    """True when the root element is closed once, at its last tag, and only
+    comments, processing instructions and whitespace follow it.
+
+    ``from_xml`` stops reading at the end of the first element, so a second
+    element or stray text after it would otherwise pass as well-formed.  The
+    tags named like the root are walked in order keeping the nesting depth,
+    which must come back to zero exactly once: at the last of them.
+    """
+    name = F.regexp_extract(payload, ROOT_NAME, 1)
+    quoted = F.concat(F.lit(r"\Q"), name, F.lit(r"\E"))
+    tag = F.concat(F.lit("</?"), quoted, F.lit(r"(?:\s[^>]*)?/?>"))
+    tags = F.regexp_extract_all(payload, tag, 0)
+
+    def step(acc, t):
+        d = acc["d"] + F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1)
+        return F.struct(d.alias("d"), (acc["zeros"] + F.when(d == 0, 1).otherwise(0)).alias("zeros"))
+
+    walk = F.aggregate(tags, F.struct(F.lit(0).alias("d"), F.lit(0).alias("zeros")), step)
+    tail = F.regexp(payload, F.concat(F.lit(r"(?s)"), tag, F.lit(MISC + "$")))
+    return (name != "") & tail & (walk["d"] == 0) & (walk["zeros"] == 1)
+
+
 def parse(payload: Column, schema: T.StructType) -> Column:
-    return F.from_xml(payload, with_corrupt(schema), XML_READ_OPTIONS)
+    """The parsed document, or NULL when text follows the root element."""
+    return F.when(ends_cleanly(payload), F.from_xml(payload, with_corrupt(schema), XML_READ_OPTIONS))
 
 
 def is_malformed(parsed: Column) -> Column:

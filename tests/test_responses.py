@@ -72,6 +72,20 @@ def test_create_reply_shapes(spark):
     assert out[(6, 1)].success is False
 
 
+def test_text_after_the_root_makes_a_reply_malformed(spark):
+    good = create_ok("G1")
+    df = responses(spark, [
+        (1, "create", "G1", None, good),
+        (2, "create", "G2", None, good + "  \n<!-- trailing comment --><?trace id?>"),
+        (3, "create", "G3", None, good + "junk"),
+        (4, "create", "G4", None, good + create_ok("G4")),
+        (5, "create", "G5", None, good + "</soap:Envelope>"),
+        (6, "create", "G6", None, "stray " + good),
+    ])
+    bad = {r.seq: r.malformed for r in rs.create_responses(df).collect()}
+    assert bad == {1: False, 2: False, 3: True, 4: True, 5: True, 6: True}
+
+
 def test_cancel_load_manifest_replies(spark):
     cancel_err = ENV.format(op="CancelShipUnits", body=(
         "<SHIP_UNIT_RESULT_DOC><ERROR><Number>2210</Number></ERROR></SHIP_UNIT_RESULT_DOC>"))
