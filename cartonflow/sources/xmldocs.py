@@ -39,22 +39,26 @@ def with_corrupt(schema: T.StructType) -> T.StructType:
 
 # Regular expressions for what may stand around the root element: the XML
 # declaration, processing instructions, comments and a DOCTYPE before it, and
-# whitespace, comments and processing instructions after it.
-PROLOG = r"(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*"
-MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*"
+# whitespace, comments and processing instructions after it.  A comment or
+# processing instruction ends at its first terminator.
+PI = r"<\?(?:(?!\?>).)*\?>"
+COMMENT = r"<!--(?:(?!-->).)*-->"
+PROLOG = r"(?:\s|" + PI + "|" + COMMENT + r"|<!DOCTYPE[^>]*>)*"
+MISC = r"(?:\s|" + COMMENT + "|" + PI + ")*"
 ROOT_NAME = r"(?s)^" + PROLOG + r"<([A-Za-z_][\w.\-]*(?::[\w.\-]+)?)"
+# The usual document: the root's start tag, text holding no other tag of the
+# root's name, the root's close tag, and then only comments, processing
+# instructions and whitespace.
+PLAIN_DOCUMENT = (
+    ROOT_NAME + r"(?:\s[^>]*)?(?<!/)>(?:(?!</?\1[\s/>]).)*</\1\s*>" + MISC + "$"
+)
 
 
-def ends_cleanly(payload: Column) -> Column:
-    """True when the root element is closed once, at its last tag, and only
-    comments, processing instructions and whitespace follow it.
-
-    ``from_xml`` stops reading at the end of the first element, so a second
-    element or stray text after it would otherwise pass as well-formed.  The
-    tags named like the root are walked in order keeping the nesting depth,
-    which must come back to zero exactly once: at the last of them.
+def _root_walk(payload: Column, name: Column) -> Column:
+    """The tags named like the root, walked in order keeping the nesting
+    depth, which must come back to zero exactly once: at the last of them,
+    after which only comments, processing instructions and whitespace follow.
     """
-    name = F.regexp_extract(payload, ROOT_NAME, 1)
     quoted = F.concat(F.lit(r"\Q"), name, F.lit(r"\E"))
     tag = F.concat(F.lit("</?"), quoted, F.lit(r"(?:\s[^>]*)?/?>"))
     tags = F.regexp_extract_all(payload, tag, 0)
@@ -65,7 +69,23 @@ def ends_cleanly(payload: Column) -> Column:
 
     walk = F.aggregate(tags, F.struct(F.lit(0).alias("d"), F.lit(0).alias("zeros")), step)
     tail = F.regexp(payload, F.concat(F.lit(r"(?s)"), tag, F.lit(MISC + "$")))
-    return (name != "") & tail & (walk["d"] == 0) & (walk["zeros"] == 1)
+    return tail & (walk["d"] == 0) & (walk["zeros"] == 1)
+
+
+def ends_cleanly(payload: Column) -> Column:
+    """True when the root element is closed once, by the document's last tag
+    of its name, and only comments, processing instructions and whitespace
+    follow it.
+
+    ``from_xml`` stops reading at the end of the first element, so a second
+    element or stray text after it would otherwise pass as well-formed.  The
+    usual document is recognised with one fixed pattern; only the others
+    take the slower walk over the root-named tags.
+    """
+    name = F.regexp_extract(payload, ROOT_NAME, 1)
+    return F.when(F.regexp(payload, F.lit(PLAIN_DOCUMENT)), F.lit(True)).otherwise(
+        (name != "") & _root_walk(payload, name)
+    )
 
 
 def parse(payload: Column, schema: T.StructType) -> Column:
