@@ -178,3 +178,30 @@ def test_load_progress_parts(spark, c, expect):
         assert r.total_units == 0 and r.missing_parts == 0
         # A NULL count carries no error code, so nothing is outstanding.
         assert r.complete is (c is None)
+
+
+def test_payload_check_agrees_with_an_xml_parser(spark):
+    """Every mix of prolog, root and trailing text is malformed exactly when
+    Python's XML parser rejects it.  The fragments are made up for the test."""
+    import itertools
+    import xml.etree.ElementTree as ET
+
+    from cartonflow.sources import xmldocs as X
+
+    prologs = ["", "<?xml version='1.0'?>", "<?xml version='1.0'?><!-- c -->\n", "<!-- c --><?pi a?>"]
+    roots = ["<r><b>1</b></r>", "<p:r xmlns:p='urn:t'><r>2</r><b>1</b></p:r>", "<r a='1'/>", "<r><r/><b>1</b></r >"]
+    tails = ["", " \n", "<!-- c -->", "<?pi x?>", "junk", "<r/>", "</r>", "<r><b>2</b></r>", "<?xml version='1.0'?><r/>",
+             "<!-- c -->x", "<s/>"]
+    payloads = [p + r + t for p, r, t in itertools.product(prologs, roots, tails)]
+
+    def well_formed(s):
+        try:
+            ET.fromstring(s)
+            return True
+        except ET.ParseError:
+            return False
+
+    df = spark.createDataFrame([(s,) for s in payloads], "payload string")
+    got = {r.payload: not r.bad for r in df.select(
+        "payload", X.is_malformed(X.parse(F.col("payload"), X.st(("b", X.S)))).alias("bad")).collect()}
+    assert got == {s: well_formed(s) for s in payloads}
