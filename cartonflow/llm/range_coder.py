@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import numpy as np
 
-_SHARE_BITS = 16
+_SHARE_BITS = 12
 _FULL = 1 << _SHARE_BITS
-_LEAST, _MOST = 32, _FULL - 536  # bounds of a guess's share; some space always stays for order 0
+_LEAST, _MOST = 32, 64_000  # bounds of a guess's chance, in 65,536ths; some space always stays for order 0
 _SLOTS = 1024  # remembered contexts of a block and order
 _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
@@ -45,8 +45,8 @@ class _Model:
         self._entry = [t[at] for t, at in zip(self._table, self._at)]
         self._share_at = [self._share0[:n] + (e & 7) for e in self._entry]
         self._adapted = [s[at] for s, at in zip(self._share, self._share_at)]
-        second, first = self._adapted
-        return second, (((_FULL - second) * first) >> _SHARE_BITS) + 1
+        second = self._adapted[0] >> (16 - _SHARE_BITS)
+        return second, (((_FULL - second) * self._adapted[1]) >> 16) + 1
 
     def guesses(self) -> tuple[np.ndarray, np.ndarray]:
         return (self._entry[0] >> 3) - 1, (self._entry[1] >> 3) - 1
@@ -63,8 +63,8 @@ class _Model:
 
 
 def quantise(counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """Frequencies of at least 1 that sum to a power of two, and its exponent."""
-    bits = max(14, int(len(counts)).bit_length() + 3)
+    """Frequencies of at least 1 that sum to a power of two, and its exponent; for up to 500,000 symbols."""
+    bits = min(20, max(14, int(len(counts)).bit_length() + 3))
     spare = (1 << bits) - len(counts)
     freq = 1 + counts.astype(np.int64) * spare // max(1, int(counts.sum()))
     freq[np.argmax(freq)] += (1 << bits) - int(freq.sum())
@@ -149,7 +149,7 @@ def encode(symbols: np.ndarray, freq: np.ndarray, bits: int, block: int) -> tupl
     rows = np.zeros(blocks * block, np.int64)
     rows[: len(symbols)] = symbols
     rows = np.ascontiguousarray(rows.reshape(blocks, block).T)
-    start0, full0 = np.cumsum(freq) - freq, 1 << bits
+    start0 = np.cumsum(freq) - freq
     model, coder = _Model(blocks), _Encoder(blocks, block // 2)
     for t in range(block if blocks > 1 else tail):
         n = blocks if t < tail else blocks - 1
@@ -158,15 +158,14 @@ def encode(symbols: np.ndarray, freq: np.ndarray, bits: int, block: int) -> tupl
         guess2, guess1 = model.guesses()
         is2 = guess2 == symbol
         is1 = (guess1 == symbol) & ~is2
-        hit = is1 | is2
         both = second + first
+        rest = _FULL - both
         coder.put(
             n,
-            np.where(is2, 0, np.where(is1, second, both)),
-            np.where(is2, second, np.where(is1, first, _FULL - both)),
-            _SHARE_BITS,
+            np.where(is2, 0, np.where(is1, second << bits, (both << bits) + rest * start0[symbol])),
+            np.where(is2, second << bits, np.where(is1, first << bits, rest * freq[symbol])),
+            bits + _SHARE_BITS,
         )
-        coder.put(n, np.where(hit, 0, start0[symbol]), np.where(hit, full0, freq[symbol]), bits)
         model.learn(n, symbol)
     return coder.finish()
 
@@ -176,7 +175,7 @@ def decode(words: np.ndarray, used: np.ndarray, total: int, freq: np.ndarray, bi
     if not total:
         return np.zeros(0, np.int64)
     blocks, tail = _active(total, block)
-    start0, full0 = np.cumsum(freq) - freq, 1 << bits
+    start0 = np.cumsum(freq) - freq
     symbol_at = np.repeat(np.arange(len(freq), dtype=np.int32), freq)
     rows = np.zeros((block, blocks), np.int64)
     model, coder = _Model(blocks), _Decoder(words, used)
@@ -185,17 +184,17 @@ def decode(words: np.ndarray, used: np.ndarray, total: int, freq: np.ndarray, bi
         second, first = model.predict(n)
         guess2, guess1 = model.guesses()
         both = second + first
-        at = coder.peek(n, _SHARE_BITS)
-        is2 = at < second
-        hit = at < both
+        rest = _FULL - both
+        at = coder.peek(n, bits + _SHARE_BITS)
+        is2 = at < second << bits
+        hit = at < both << bits
+        drawn = symbol_at[np.where(hit, 0, (at - (both << bits)) // rest)]
+        symbol = np.where(is2, guess2, np.where(hit, guess1, drawn))
         coder.take(
             n,
-            np.where(is2, 0, np.where(hit, second, both)),
-            np.where(is2, second, np.where(hit, first, _FULL - both)),
+            np.where(is2, 0, np.where(hit, second << bits, (both << bits) + rest * start0[symbol])),
+            np.where(is2, second << bits, np.where(hit, first << bits, rest * freq[symbol])),
         )
-        drawn = symbol_at[coder.peek(n, bits)]
-        symbol = np.where(is2, guess2, np.where(hit, guess1, drawn))
-        coder.take(n, np.where(hit, 0, start0[symbol]), np.where(hit, full0, freq[symbol]))
         model.learn(n, symbol)
         rows[t, :n] = symbol
     return rows.T.reshape(-1)[:total]
