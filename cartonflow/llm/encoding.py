@@ -1,8 +1,8 @@
 """Token ids of whole texts, encoding each distinct word once.
 
 Byte-pair encoders never merge across the border between a word and a space
-that follows it, so a text can be cut before each space, every distinct piece
-encoded once, and the ids gathered back.  Texts where white space surrounds a
+that follows it, or between a letter and a punctuation mark, so a text can be
+cut there, every distinct piece encoded once, and the ids gathered back.  Texts where white space surrounds a
 space are encoded in one go, because there a cut could split a white-space
 token.
 """
@@ -29,9 +29,10 @@ def load_spec(path: str) -> str:
 
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``values[start : start + length]`` of every pair."""
-    shift = starts - (np.cumsum(lengths) - lengths)
-    index = np.repeat(shift, lengths)
-    index += np.arange(len(index))
+    total = int(lengths.sum())
+    kind = np.int32 if max(total, len(values)) < 1 << 31 else np.int64
+    index = np.repeat((starts - (np.cumsum(lengths) - lengths)).astype(kind), lengths)
+    index += np.arange(total, dtype=kind)
     return values[index]
 
 
@@ -55,30 +56,51 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._remembered = remembered
-        self._known: dict[str, np.ndarray] = {}
+        self._number: dict[str, int] = {}  # of each remembered word; the arrays below hold its ids
+        self._starts, self._lengths, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _ids_of(self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        """Ids and lengths; encoded a few thousand at a time, as the library's results take much memory."""
+        parts = [
+            _ids_of(self._tokenizer.encode_batch_fast(texts[at : at + 5000], add_special_tokens=False))
+            for at in range(0, len(texts), 5000)
+        ]
+        if not parts:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def _encode_words(self, words: list[str], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of each word after a space, as (ids, starts, lengths)."""
-        known = [self._known.get(w) for w in words]
-        old = np.fromiter((k is not None for k in known), bool, len(known))
-        fresh = np.flatnonzero(~old)
+        number = np.fromiter((self._number.get(w, -1) for w in words), np.int64, len(words))
+        fresh, old = np.flatnonzero(number < 0), np.flatnonzero(number >= 0)
         new_ids, new_lengths = self._encode([" " + words[i] for i in fresh])
-        kept = [k for k in known if k is not None]
-        lengths = np.empty(len(words), np.int64)
-        lengths[fresh] = new_lengths
-        lengths[old] = np.fromiter(map(len, kept), np.int64, len(kept))
-        starts = np.empty(len(words), np.int64)
         new_starts = np.cumsum(new_lengths) - new_lengths
-        starts[fresh] = new_starts
-        starts[old] = len(new_ids) + np.cumsum(lengths[old]) - lengths[old]
-        for j in np.flatnonzero(seen[fresh] > 1):
-            if len(self._known) >= self._remembered:
-                break
-            self._known[words[fresh[j]]] = new_ids[new_starts[j] : new_starts[j] + new_lengths[j]].copy()
-        return np.concatenate([new_ids, *kept]), starts, lengths
+        starts, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[fresh], lengths[fresh] = new_starts, new_lengths
+        starts[old], lengths[old] = len(new_ids) + self._starts[number[old]], self._lengths[number[old]]
+        ids = np.concatenate([new_ids, self._ids])
+        learnt = np.flatnonzero(seen[fresh] > 1)[: self._remembered - len(self._number)]
+        self._number.update(zip((words[i] for i in fresh[learnt]), range(len(self._number), self._remembered)))
+        size = new_lengths[learnt]
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(size) - size])
+        self._lengths = np.concatenate([self._lengths, size])
+        self._ids = np.concatenate([self._ids, ragged_take(new_ids, new_starts[learnt], size)])
+        return ids, starts, lengths
+
+    def _encode_pieces(self, pieces: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``_encode_words``, but a full stop or comma after a letter is encoded apart from its word."""
+        marked = pc.match_substring_regex(pieces, r"\p{L}[.,]$")
+        words = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
+        word = words.indices.to_numpy()
+        ids, starts, lengths = self._encode_words(words.dictionary.to_pylist(), np.bincount(word, weights=seen))
+        mark_ids, mark_lengths = self._encode([".", ","])
+        comma = pc.ends_with(pieces, ",").to_numpy(zero_copy_only=False).astype(np.int64)
+        mark_starts = len(ids) + comma * mark_lengths[0]
+        mark_sizes = np.where(marked.to_numpy(zero_copy_only=False), mark_lengths[comma], 0)
+        both = np.stack([lengths[word], mark_sizes], 1)
+        ids = ragged_take(np.concatenate([ids, mark_ids]), np.stack([starts[word], mark_starts], 1).reshape(-1), both.reshape(-1))
+        total = both.sum(1)
+        return ids, np.cumsum(total) - total, total
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each text.
@@ -95,9 +117,7 @@ class TextEncoder:
         first = np.cumsum(sizes) - sizes
         is_first = np.zeros(len(piece), bool)
         is_first[first] = True
-        ids, starts, lengths = self._encode_words(
-            coded.dictionary.to_pylist(), np.bincount(piece, minlength=len(coded.dictionary))
-        )
+        ids, starts, lengths = self._encode_pieces(coded.dictionary, np.bincount(piece, minlength=len(coded.dictionary)))
         opening_ids, opening_lengths = self._encode(coded.dictionary.take(pa.array(piece[first])).to_pylist())
         at, size = starts[piece], lengths[piece]
         at[first] = len(ids) + np.cumsum(opening_lengths) - opening_lengths
@@ -135,7 +155,7 @@ def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndar
     return out, closed
 
 
-def gather_batches(batches: Iterable[pa.RecordBatch], column: str, target_bytes: int = 12_000_000) -> Iterator[pa.Table]:
+def gather_batches(batches: Iterable[pa.RecordBatch], column: str, target_bytes: int = 8_000_000) -> Iterator[pa.Table]:
     """Join or cut Arrow batches so that each holds about ``target_bytes`` of one text column."""
     waiting, size = [], 0
     for batch in batches:
