@@ -30,7 +30,7 @@ def store_code_backfill(facilities: DataFrame, wms_codes: DataFrame, alias: str
     if alias is not None:
         cand = cand.filter(F.col("facility_alias_id") == alias)
     have = store_codes(wms_codes).select(F.col("code_key").alias("facility_alias_id"))
-    new = cand.join(F.broadcast(have), "facility_alias_id", "left_anti")
+    new = cand.join(have, "facility_alias_id", "left_anti")
     a = F.col("facility_alias_id")
     return new.select(
         a.alias("code_id"),
@@ -51,7 +51,7 @@ def counter_candidates(codes: DataFrame, counters: DataFrame, alias: str | None
     return (
         c.select("code").distinct()
         .withColumn("pfx_field", F.concat(F.lit("8"), F.col("code")))
-        .join(F.broadcast(have), "pfx_field", "left_anti")
+        .join(have, "pfx_field", "left_anti")
     )
 
 

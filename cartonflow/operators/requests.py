@@ -113,6 +113,11 @@ ITEM_ORDER = (
 
 def customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFrame) -> DataFrame:
     """One customs item per carton line and pack component of international cartons."""
+    return priced_customs_items(cartons, carton_lines, item_bom).drop("unit_price")
+
+
+def priced_customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFrame) -> DataFrame:
+    """Customs items with the ``unit_price`` of their order line."""
     c = intl_cartons(cartons).select("lpn_id")
     lines = distinct_carton_lines(
         carton_lines, ("item_id", "size_value", "cntry_of_orgn", "unit_price")
@@ -144,6 +149,7 @@ def customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFra
         F.coalesce("secondary_uom", "primary_uom").alias("secondary_uom"),
         weight.cast("decimal(20,4)").alias("weight"),
         (F.col("unit_price") * size).cast("decimal(19,4)").alias("amount"),
+        "unit_price",
     )
 
 
@@ -166,7 +172,7 @@ def _address_el(prefix: str, cls: str, columns: set[str]) -> Column:
 
 
 def _ship_unit_fields(ship_via: Column, extra_after_via: list[Column] | None = None,
-                      extra_after_weight: list[Column] | None = None, before_via: list[Column] | None = None) -> list[Column]:
+                      last: list[Column] | None = None, before_via: list[Column] | None = None) -> list[Column]:
     return [
         el(F.col("carton_number"), "CartonNumber"),
         el(F.col("distribution_center"), "DistributionCenter"),
@@ -176,10 +182,10 @@ def _ship_unit_fields(ship_via: Column, extra_after_via: list[Column] | None = N
         el(config.BILLING_ACCOUNT_ID, "BillingAccountID"),
         el(config.SHIP_UNIT_STATUS, "Status"),
         *(before_via or []),
+        el(text(F.col("weight")), "Weight"),
         el(ship_via, "ShipVia"),
         *(extra_after_via or []),
-        el(text(F.col("weight")), "Weight"),
-        *(extra_after_weight or []),
+        *(last or []),
     ]
 
 
@@ -216,7 +222,7 @@ RETURN_COLUMNS = {"ra_" + c for c in ("address_code", "company_name", "individua
 def _domestic_unit(ship_via: Column, label: Column | None = None) -> Column:
     extra = [node("DataXML", el(label, "Label4By2"))] if label is not None else []
     return F.struct(
-        *_ship_unit_fields(ship_via, extra_after_weight=extra),
+        *_ship_unit_fields(ship_via, last=extra),
         _address_el("da_", "DELIVER_TO", DELIVERY_COLUMNS).alias("ADDRESS"),
     )
 
@@ -296,7 +302,7 @@ def intl_request_frame(
     ra = return_address(facilities).withColumnRenamed("country_code", "country")
     ra = ra.select(F.col("facility_alias_id").alias("d_facility_alias_id"), *[F.col(c).alias("ra_" + c) for c in ra.columns[1:]])
     dv = declared_value(intl_cartons(cartons), carton_lines).select("lpn_id", F.col("value").alias("declared_value"))
-    items = customs_items(cartons, carton_lines, item_bom)
+    items = priced_customs_items(cartons, carton_lines, item_bom)
     item = F.struct(
         F.col("item_no"),
         F.struct(
@@ -308,7 +314,7 @@ def intl_request_frame(
             el(text(F.col("quantity")), "CI_Quantity"),
             el(F.col("primary_uom"), "CI_QuantityUM"),
             el(text(F.col("weight")), "CI_Weight"),
-            el(text(F.col("amount")), "CI_UnitPrice"),
+            el(text(F.col("unit_price")), "CI_UnitPrice"),
             el(text(F.col("amount")), "TotalAmount"),
             el(F.col("item_name"), "SED_ScheduleBDescription"),
             el(text(F.col("quantity")), "SED_ScheduleBQty"),
@@ -347,7 +353,7 @@ def _intl_unit(ship_via: Column, label: Column | None = None) -> Column:
         ship_via,
         before_via=[el(F.col("tc_parent_lpn_id"), "OutboundPalletID")],
         extra_after_via=[el(F.col("shippoint_id"), "ShipPointID")],
-        extra_after_weight=extra,
+        last=extra,
     )
     addresses = F.array(
         _address_el("da_", "DELIVER_TO", DELIVERY_COLUMNS),
@@ -536,7 +542,7 @@ def manifest_request(
 
 def audit_key(kind: Column, key: Column, part: Column) -> Column:
     """Numeric audit key: carton id for create/cancel, shipment digits (+ part) otherwise."""
-    load = F.concat(F.substring(key, 3, 9), part.cast("string"))
+    load = F.substring(F.concat(key, part.cast("string")), 3, 9)
     return (
         F.when(kind.isin("create", "cancel"), F.when(digits_only(key), key.try_cast("bigint")))
         .when(kind == "load", F.when(digits_only(load), load.try_cast("bigint")))

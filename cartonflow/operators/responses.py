@@ -58,7 +58,8 @@ def cancel_responses(responses: DataFrame) -> DataFrame:
     p = X.parse(F.col("payload"), X.CANCEL_RESPONSE)
     doc = X.soap_doc(p, "CancelShipUnits", "SHIP_UNIT_RESULT_DOC")
     rows = F.coalesce(doc["SHIP_UNIT_RESULT_ROW"], X.empty(X.CANCEL_ROWS))
-    any_error = doc["ERROR"].isNotNull() | F.exists(rows, lambda r: r["ERROR"].isNotNull())
+    deeper = F.coalesce(F.col("payload").rlike(r"(?s)<(?:[\w.-]+:)?SHIP_UNIT_RESULT_DOC[\s>].*<(?:[\w.-]+:)?ERROR[\s/>]"), F.lit(False))
+    any_error = doc["ERROR"].isNotNull() | F.exists(rows, lambda r: r["ERROR"].isNotNull()) | deeper
     bad = X.is_malformed(p)
     result = F.when(bad, None).when(any_error, F.lit("1")).otherwise(F.try_element_at(rows, F.lit(1))["CartonNumber"])
     row_error = F.try_element_at(F.filter(rows, lambda r: r["ERROR"].isNotNull()), F.lit(1))["ERROR"]["Number"]
@@ -255,7 +256,7 @@ def audit_rows(responses: DataFrame, wms_codes: DataFrame) -> DataFrame:
     ).select(F.col("code_key").alias("message_context")).distinct()
     on = r.join(F.broadcast(switches), "message_context", "left_semi")
     key = F.col("key")
-    load = F.concat(F.substring(key, 3, 9), F.col("part_num").cast("string"))
+    load = F.substring(F.concat(key, F.col("part_num").cast("string")), 3, 9)
     man = F.substring(key, 3, 8)
 
     def num(c):

@@ -36,7 +36,7 @@ def ship_via_carrier(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
     used = cartons.filter(not_blank("ship_via")).select("ship_via").distinct()
     known = ship_via_codes(wms_codes).filter(not_blank("ship_via")).select("ship_via")
     vias = used.union(known).distinct()
-    m = F.broadcast(ship_via_matches(wms_codes))
+    m = ship_via_matches(wms_codes)
     j = vias.join(m, "ship_via", "left")
     n = F.coalesce(F.col("match_count"), F.lit(0)).cast("int")
     return j.select(
@@ -84,9 +84,9 @@ def resolve_ship_via(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
     several rows, or a ship via with no or several carrier rows, reject.
     """
     per = carton_per_id(cartons)
-    sv = F.broadcast(ship_via_matches(wms_codes).withColumnRenamed("ship_via", "sv_key"))
-    alt = F.broadcast(_alt_ship_via(wms_codes))
-    store = F.broadcast(_store_ship_via(wms_codes))
+    sv = ship_via_matches(wms_codes).withColumnRenamed("ship_via", "sv_key")
+    alt = _alt_ship_via(wms_codes)
+    store = _store_ship_via(wms_codes)
     o = F.col("o")
     via = o["ship_via"]
     site = site_of(o["misc_instr_code_5"])

@@ -167,11 +167,10 @@ def with_route_partner(shipments: DataFrame, wms_codes: DataFrame) -> DataFrame:
     """Shipments with ``route_alias_id`` and ``business_partner_id`` added.
 
     The partner is the lane when it is a valid partner, else the route's;
-    both are NULL when the route is unknown.  The code subsets are small and
-    fixed, so they are broadcast.
+    both are NULL when the route is unknown.
     """
-    routes = F.broadcast(route_codes(wms_codes))
-    partners = F.broadcast(partner_codes(wms_codes))
+    routes = route_codes(wms_codes)
+    partners = partner_codes(wms_codes)
     j = shipments.join(routes, F.col("static_route_id").cast("string") == F.col("route_key"), "left").join(
         partners, F.col("lane_name") == F.col("partner_key"), "left"
     )

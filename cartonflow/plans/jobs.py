@@ -73,22 +73,26 @@ def label_print_run(spark: SparkSession, base: str, as_of: _dt.datetime = config
             ok.filter(F.col("command") != "Printer").select("file_path", "line_no", "logged_at", "command", "key", "printer"),
             ["file_path", "line_no"],
         )
-        resolved = ro.resolve_ship_via(t.cartons, t.wms_codes).persist(StorageLevel.MEMORY_AND_DISK)
+        printers = ok.filter(F.col("command") == "Printer")
+        cartons = commanded_cartons(t.cartons, printers)
+        resolved = ro.resolve_ship_via(cartons, t.wms_codes).persist(StorageLevel.MEMORY_AND_DISK)
         kept.append(resolved)
-        decisions = ro.label_decision(
-            ok.filter(F.col("command") == "Printer"), resolved, ro.latest_label(t.cartons, t.carrier_docs)
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        decisions = ro.label_decision(printers, resolved, ro.latest_label(cartons, t.carrier_docs)).persist(StorageLevel.MEMORY_AND_DISK)
         kept.append(decisions)
         decided = store.append_outbox("label_decisions", decisions, ["file_path", "line_no"])
         labels = lb.carton_labels(lb.label_fields(t.cartons, t.facilities, t.wms_codes, how="left"))
-        creates = decisions.filter(F.col("decision") == "create").select(
-            "tc_lpn_id", F.col("resolved_ship_via").alias("via")
-        ).distinct()
+        # A request belongs to the latest command that asked for it: a carton cancelled and printed again gets a new one.
+        command = F.struct("file_path", "line_no")
+        wanted = decisions.filter(F.col("decision") == "create").groupBy("tc_lpn_id", F.col("resolved_ship_via").alias("via"))
+        wanted = wanted.agg(F.max(command).alias("command"))
+        creates = wanted.select("tc_lpn_id", "via")
         requests = rq.create_request_via(
             t.cartons.join(creates.select("tc_lpn_id"), "tc_lpn_id", "left_semi"), t.carton_lines, t.item_bom,
             t.facilities, resolved, labels, session_id_for(as_of), via=creates,
         )
-        store.append_outbox("create_requests", requests, ["tc_lpn_id"])
+        causes = wanted.groupBy("tc_lpn_id").agg(F.max("command").alias("command"))
+        requests = requests.join(causes, "tc_lpn_id").select(requests["*"], "command.file_path", "command.line_no")
+        store.append_outbox("create_requests", requests, ["tc_lpn_id", "file_path", "line_no"])
         errors = decisions.filter(F.col("decision") == "error")
         jobs = pr.print_job_output(decisions, pr.label_texts(t.carrier_responses), lb.error_labels(errors, labels))
         store.append_outbox("print_jobs", jobs, ["file_path", "line_no"])
@@ -100,6 +104,11 @@ def label_print_run(spark: SparkSession, base: str, as_of: _dt.datetime = config
             df.unpersist()
 
 
+def commanded_cartons(cartons: DataFrame, commands: DataFrame) -> DataFrame:
+    """The cartons that print commands name, so that labels and services are looked up for no others."""
+    return cartons.join(commands.select(F.col("key").alias("tc_lpn_id")).distinct(), "tc_lpn_id", "left_semi")
+
+
 def print_job_output(spark: SparkSession, base: str) -> DataFrame:
     """Print jobs of all print commands, written partitioned by printer."""
     t = Tables(spark, base)
@@ -109,7 +118,7 @@ def print_job_output(spark: SparkSession, base: str) -> DataFrame:
     labels = lb.carton_labels(lb.label_fields(t.cartons, t.facilities, t.wms_codes, how="left"))
     jobs = pr.print_job_output(decisions, pr.label_texts(t.carrier_responses), lb.error_labels(decisions, labels))
     path = store.publish("print_jobs", jobs, partition_by=["printer"])
-    return spark.read.parquet(path).select(*jobs.columns)
+    return spark.read.schema(jobs.schema).parquet(path).select(*jobs.columns)
 
 
 # ---------------------------------------------------------------- responses
@@ -302,8 +311,9 @@ def trailer_invoice_run(
         F.lit("LoadAndInvoice").alias("command"), F.col("tc_shipment_id").alias("key"),
     )
     manifests = rq.manifest_request(as_commands, t.shipments, sid)
-    store.append_outbox("load_requests", loads, ["tc_shipment_id", "part_num"])
-    store.append_outbox("manifest_requests", manifests, ["tc_shipment_id"])
+    run = F.lit(sid).cast("bigint")
+    store.append_outbox("load_requests", loads.withColumn("session_id", run), ["tc_shipment_id", "part_num", "session_id"])
+    store.append_outbox("manifest_requests", manifests.withColumn("session_id", run), ["tc_shipment_id", "session_id"])
     steps = rs.trailer_closeout(as_commands, batches)
     return steps.join(loads.select("tc_shipment_id", "part_num", "carton_count"), ["tc_shipment_id", "part_num"], "left").select(
         "tc_shipment_id", "step_no", "kind", "part_num",
@@ -369,7 +379,8 @@ def freight_cancel_sweep(
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
     cmds = sw.cancel_commands(sw.freight_shipped_cartons(t.cartons, as_of, days), t.cartons)
-    store.append_outbox("cancel_commands", cmds, ["lpn_id"])
+    tracked = cmds.join(t.cartons.select("lpn_id", "tracking_nbr"), "lpn_id")
+    store.append_outbox("cancel_commands", tracked.distinct(), ["lpn_id", "tracking_nbr"])
     return cmds
 
 
@@ -547,7 +558,8 @@ def cancel_commands(spark: SparkSession, base: str, as_of: _dt.datetime = config
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
     cmds = sw.cancel_commands(sw.freight_shipped_cartons(t.cartons, as_of), t.cartons)
-    store.append_outbox("cancel_commands", cmds, ["lpn_id"])
+    tracked = cmds.join(t.cartons.select("lpn_id", "tracking_nbr"), "lpn_id")
+    store.append_outbox("cancel_commands", tracked.distinct(), ["lpn_id", "tracking_nbr"])
     return cmds
 
 

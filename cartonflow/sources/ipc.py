@@ -24,12 +24,14 @@ def command_log_scan(ipc_files: DataFrame) -> DataFrame:
     logs = ipc_files.filter(F.col("file_path").startswith("logs/")).select("file_path", "line_no", "line").distinct()
     pos = F.instr(F.col("line"), ":")
     stamp = F.trim(F.substring(F.col("line"), F.lit(1), pos - 1))
-    raw = F.regexp_replace(F.substring(F.col("line"), pos + 1, F.lit(1 << 30)), r"^ +", "")
+    raw = F.regexp_replace(F.substring(F.col("line"), pos + 1, F.length("line")), r"^ +", "")
     dated = stamp.rlike(r"^[0-9]{8}_[0-9]{4}$")
+    # Built from its parts, so the session's time zone has no say.
+    local = F.regexp_replace(stamp, r"^(....)(..)(..)_(..)(..)$", "$1-$2-$3 $4:$5:00")
     out = logs.filter(pos > 0).select(
         "file_path",
         "line_no",
-        F.when(dated, F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmm")).cast("timestamp_ntz")).alias("logged_at"),
+        F.when(dated, local.try_cast("timestamp_ntz")).alias("logged_at"),
         raw.alias("raw"),
     )
     return out.filter(~F.col("raw").rlike(r"^[\s\p{Cntrl}]*$"))

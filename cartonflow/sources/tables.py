@@ -178,17 +178,9 @@ def warehouse_scan(cartons: DataFrame, keys: Iterable[str] | None = None) -> Dat
     return cartons.filter(F.col("tc_lpn_id").isin(keys))
 
 
-def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Spread CPU-heavy per-row work (XML parsing) over the cluster's cores.
-
-    Large inputs already arrive in many splits and are returned unchanged;
-    an input with fewer partitions than ``factor`` times the default
-    parallelism is redistributed round-robin first.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism * factor
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work (XML parsing) evenly over tasks, whatever the input's splits are."""
+    return df.hint("rebalance")
 
 
 def codes(wms_codes: DataFrame, code_set: str) -> DataFrame:

@@ -40,17 +40,18 @@ def with_corrupt(schema: T.StructType) -> T.StructType:
 # Regular expressions for what may stand around the root element: the XML
 # declaration, processing instructions, comments and a DOCTYPE before it, and
 # whitespace, comments and processing instructions after it.  A comment or
-# processing instruction ends at its first terminator.
-PI = r"<\?(?:(?!\?>).)*\?>"
-COMMENT = r"<!--(?:(?!-->).)*-->"
-PROLOG = r"(?:\s|" + PI + "|" + COMMENT + r"|<!DOCTYPE[^>]*>)*"
-MISC = r"(?:\s|" + COMMENT + "|" + PI + ")*"
+# processing instruction ends at its first terminator.  Loops are possessive:
+# they never give back what they matched, so long runs need no stack.
+PI = r"<\?(?:(?!\?>).)*+\?>"
+COMMENT = r"<!--(?:(?!-->).)*+-->"
+PROLOG = r"(?:\s++|" + PI + "|" + COMMENT + r"|<!DOCTYPE[^>]*>)*+"
+MISC = r"(?:\s++|" + COMMENT + "|" + PI + ")*+"
 ROOT_NAME = r"(?s)^" + PROLOG + r"<([A-Za-z_][\w.\-]*(?::[\w.\-]+)?)"
 # The usual document: the root's start tag, text holding no other tag of the
 # root's name, the root's close tag, and then only comments, processing
 # instructions and whitespace.
 PLAIN_DOCUMENT = (
-    ROOT_NAME + r"(?:\s[^>]*)?(?<!/)>(?:(?!</?\1[\s/>]).)*</\1\s*>" + MISC + "$"
+    ROOT_NAME + r"(?:\s[^>]*)?(?<!/)>(?:(?!</?\1[\s/>]).)*+</\1\s*>" + MISC + "$"
 )
 
 
