@@ -169,6 +169,8 @@ def gather_batches(batches: Iterable[pa.RecordBatch], column: str, target_bytes:
                 waiting, size = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting).combine_chunks()
+        waiting = []
+    pa.default_memory_pool().release_unused()  # a worker that waits for its next task needs little
 
 
 def crc32_of(ids: np.ndarray) -> int:

@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding.encoder_for(spec.value)
-        for table in encoding.gather_batches(batches, "text"):
+        for table in encoding.gather_batches(batches, "text", 6_000_000):
             ids, lengths = encoding.with_end(*encoder.encode(table["text"].combine_chunks()), end_id)
             count = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(lengths)), count)

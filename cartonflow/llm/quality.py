@@ -108,5 +108,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected documents and with bad lines removed from ``text``; other columns stay."""
-    judged = docs.select(F.struct("*").alias("row"), verdict(F.col("text")).alias("verdict")).where("verdict.kept")
+    # Exploding the kept verdicts judges each text once; a filter on the verdict would judge it again.
+    kept = F.filter(F.array(verdict(F.col("text"))), lambda v: v["kept"])
+    judged = docs.select(F.struct("*").alias("row"), F.explode(kept).alias("verdict"))
     return judged.select(*[F.col("verdict.cleaned" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
