@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartonflow.llm.workers import tidy
 from cartonflow.session import cut_lineage
 
 _BITS = np.uint64(64)
@@ -92,7 +93,7 @@ def frequent_lines(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
                 hashes, docs_here = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(docs_here)], ["hash", "n"])
 
-    keys = docs.select("text").mapInArrow(listed, "hash long, n long")
+    keys = docs.select("text").mapInArrow(tidy(listed), "hash long, n long")
     return keys.groupBy("hash").agg(F.sum("n").alias("count")).where(F.col("count") >= min_docs)
 
 
@@ -131,7 +132,7 @@ def drop_frequent_lines(
     for first in range(0, shards, shards_at_once):
         group = indexes.where(F.col("shard").between(first, first + shards_at_once - 1))
         held = spark.sparkContext.broadcast({r["shard"]: bytes(r["index"]) for r in group.toLocalIterator()})
-        left = left.mapInArrow(_dropper(held, shards, min_docs, min_chars), left.schema)
+        left = left.mapInArrow(tidy(_dropper(held, shards, min_docs, min_chars)), left.schema)
     return left
 
 

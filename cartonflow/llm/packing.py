@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonflow.llm import encoding
+from cartonflow.llm.workers import tidy
 from cartonflow.session import cut_lineage
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -55,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding.encoder_for(spec.value)
-        for table in encoding.gather_batches(batches, "text", 6_000_000):
+        for table in encoding.gather_batches(batches, "text", 4_000_000):
             ids, lengths = encoding.with_end(*encoder.encode(table["text"].combine_chunks()), end_id)
             count = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(lengths)), count)
@@ -75,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(tidy(cut), PIECE_SCHEMA)
 
 
 def _pack_round(pieces: DataFrame, number: int, capacity: int, nearly_full: int) -> DataFrame:
@@ -107,7 +108,7 @@ def _pack_round(pieces: DataFrame, number: int, capacity: int, nearly_full: int)
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "full"]
         yield from pa.table(columns, names).to_batches(max_chunksize=50_000)
 
-    return pieces.withColumn("part", F.spark_partition_id()).mapInArrow(pack, PACKED_SCHEMA)
+    return pieces.withColumn("part", F.spark_partition_id()).mapInArrow(tidy(pack), PACKED_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.998) -> DataFrame:

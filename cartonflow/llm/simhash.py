@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonflow.llm import candidates, components
+from cartonflow.llm.workers import tidy
 from cartonflow.session import cut_lineage
 
 _PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 12, np.uint64)
@@ -55,7 +56,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
     columns = docs.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(hashed, "doc_id long, fingerprint long")
+    return columns.mapInArrow(tidy(hashed), "doc_id long, fingerprint long")
 
 
 def close_pairs(prints: np.ndarray, i: np.ndarray, j: np.ndarray, far: np.ndarray, most: int) -> np.ndarray:
@@ -94,7 +95,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             yield pa.record_batch([pa.array(own[hung].view(np.int64)), pa.array(own[root[hung]].view(np.int64))], ["a", "b"])
 
     blocks = candidates.comparison_blocks(keyed, ["bits", "shared"], "fingerprint")
-    return blocks.select("block", "chunk", "joins_two", "fingerprint").mapInArrow(compare, "a long, b long")
+    return blocks.select("block", "chunk", "joins_two", "fingerprint").mapInArrow(tidy(compare), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
