@@ -95,6 +95,8 @@ class HistoryFacts:
             keys = history.select("tc_shipment_id", F.col("invoice_date").alias("h")).join(
                 self.first_shipped.select("tc_shipment_id", F.col("first_shipped").alias("f")), "tc_shipment_id", "full"
             )
+            # A shipment with neither date still has totals: zero.
+            keys = keys.join(self.shipments.select("tc_shipment_id").distinct(), "tc_shipment_id", "full")
             dates = ["h", "f"]
             for name, expr in (extra_dates or {}).items():
                 keys = keys.withColumn(name, expr)
@@ -530,7 +532,16 @@ def invoiced_stats_refresh(history, hf):
 
 
 def header_refresh(history, hf, any_change: bool = False):
-    w = hf.state(history).filter(F.col("has_hist") & F.col("s_exists"))
+    """Header fields of each history row, recopied from its shipment where they differ."""
+    header = hf.shipments.select(
+        "tc_shipment_id",
+        F.struct(
+            F.col("bill_of_lading_number").alias("bol"), "trailer_number", sh.shipment_carrier().alias("carrier"),
+            F.col("assigned_ship_via").alias("ship_via"), F.col("d_facility_id").alias("destination"),
+        ).alias("snap"),
+        F.lit(True).alias("s_exists"),
+    )
+    w = history.select("tc_shipment_id", F.struct(*H).alias("r")).join(header, "tc_shipment_id")
     changed = header_changed(F.col("r"), any_change)
     w = w.withColumn("refreshed", changed).withColumn("r", header_refresh_row(F.col("r"), any_change))
     return w.select("tc_shipment_id", *[_r(c).alias(c) for c in HEADER_PAIRS], "refreshed")

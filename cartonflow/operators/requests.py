@@ -113,12 +113,12 @@ ITEM_ORDER = (
 
 def customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFrame) -> DataFrame:
     """One customs item per carton line and pack component of international cartons."""
-    return priced_customs_items(cartons, carton_lines, item_bom).drop("unit_price")
+    return priced_customs_items(intl_cartons(cartons), carton_lines, item_bom).drop("unit_price")
 
 
 def priced_customs_items(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFrame) -> DataFrame:
-    """Customs items with the ``unit_price`` of their order line."""
-    c = intl_cartons(cartons).select("lpn_id")
+    """Customs items of all given cartons, with the ``unit_price`` of their order line."""
+    c = cartons.select("lpn_id")
     lines = distinct_carton_lines(
         carton_lines, ("item_id", "size_value", "cntry_of_orgn", "unit_price")
     ).join(c, "lpn_id", "left_semi")
@@ -296,12 +296,12 @@ def intl_request_frame(
     distribution_center: str,
     company_prefix: str,
 ) -> DataFrame:
-    """Everything an international request carries, one row per carton."""
-    b = _request_base(intl_cartons(cartons), facilities, distribution_center, company_prefix)
+    """Everything an international request carries, one row per given outbound carton."""
+    b = _request_base(cartons, facilities, distribution_center, company_prefix)
     ship_point = facilities.select(F.col("facility_alias_id").alias("d_facility_alias_id"), F.col("shippoint_id"))
     ra = return_address(facilities).withColumnRenamed("country_code", "country")
     ra = ra.select(F.col("facility_alias_id").alias("d_facility_alias_id"), *[F.col(c).alias("ra_" + c) for c in ra.columns[1:]])
-    dv = declared_value(intl_cartons(cartons), carton_lines).select("lpn_id", F.col("value").alias("declared_value"))
+    dv = declared_value(cartons, carton_lines).select("lpn_id", F.col("value").alias("declared_value"))
     items = priced_customs_items(cartons, carton_lines, item_bom)
     item = F.struct(
         F.col("item_no"),
@@ -377,7 +377,7 @@ def create_request_intl(
     company_prefix: str = config.DEFAULT_COMPANY_PREFIX,
 ) -> DataFrame:
     """International create request per outbound carton on an international ship via."""
-    f = intl_request_frame(cartons, carton_lines, item_bom, facilities, distribution_center, company_prefix)
+    f = intl_request_frame(intl_cartons(cartons), carton_lines, item_bom, facilities, distribution_center, company_prefix)
     xml = _create_envelope(F.lit(session_id), F.array(_intl_unit(F.col("summary_ship_via"))))
     return f.select(
         "tc_lpn_id",
@@ -420,7 +420,9 @@ def create_request_via(
     b = b.withColumn("req_via", F.when(F.coalesce(F.col("rejected"), F.lit(False)) & chosen.isNull(), None).otherwise(chosen))
     lab = labels.select("lpn_id", F.col("layout_2").alias("label_2"))
     b = b.join(lab, "lpn_id", "left")
-    intl = intl_request_frame(cartons, carton_lines, item_bom, facilities, distribution_center, company_prefix).select(
+    # The ship via that is sent decides what goes abroad, not the carton's own.
+    abroad = cartons.join(b.filter(F.col("req_via").isin(*INTL)).select("lpn_id"), "lpn_id", "left_semi")
+    intl = intl_request_frame(abroad, carton_lines, item_bom, facilities, distribution_center, company_prefix).select(
         "lpn_id", "shippoint_id", *[c for c in intl_cols()], "declared_value", "items"
     )
     b = b.join(intl, "lpn_id", "left").withColumn(
@@ -430,7 +432,7 @@ def create_request_via(
     label = F.col("label_2")
     domestic = _create_envelope(F.lit(session_id), F.array(_domestic_unit(F.col("req_via"), label)))
     international = _create_envelope(F.lit(session_id), F.array(_intl_unit(F.col("req_via"), label)))
-    xml = F.when(F.col("req_via").isNull(), None).when(route == "intl", international).when(route == "domestic", domestic)
+    xml = F.when(F.col("req_via").isNull(), None).when(route == "intl", international).otherwise(domestic)
     return b.select(
         "tc_lpn_id",
         route.alias("route"),

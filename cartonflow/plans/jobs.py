@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonflow import config
+from cartonflow.functions.columns import ts
 from cartonflow.operators import asn as an
 from cartonflow.operators import documents as dc
 from cartonflow.operators import history as hi
@@ -140,8 +141,9 @@ def _response_state(store: TableStore, t: Tables) -> tuple[DataFrame, DataFrame]
 
 
 def _log(store: TableStore, name: str, schema) -> DataFrame | None:
-    path = store.outbox_path(name)
-    return store.spark.read.schema(schema).parquet(path) if store.exists(path) else None
+    """Responses applied so far: every committed version holds those that it added."""
+    paths = [f"{store.version_path('response_state', v)}/{name}" for v in store.committed_versions("response_state")]
+    return store.spark.read.schema(schema).parquet(*paths) if paths else None
 
 
 def apply_response_batch(
@@ -208,12 +210,12 @@ def apply_response_batch(
             path = store.version_path("response_state", version)
             new_docs.write.mode("errorifexists").parquet(f"{path}/{DOC_STATE}")
             new_cartons.write.mode("errorifexists").parquet(f"{path}/{CARTON_STATE}")
+            new_c.write.mode("errorifexists").parquet(f"{path}/applied_creates")
+            new_x.write.mode("errorifexists").parquet(f"{path}/applied_cancels")
+            new_m.select("seq").write.mode("errorifexists").parquet(f"{path}/applied_manifests")
             store.write_text(f"{path}/_source", label)
-            # The version becomes current only with its commit marker, written last.
+            # The tables and the log of what they hold become current together, with the marker written last.
             store.write_text(f"{path}/_SUCCESS", "")
-            store.append_outbox("applied_creates", new_c, ["seq", "row_no"])
-            store.append_outbox("applied_cancels", new_x, ["seq"])
-            store.append_outbox("applied_manifests", new_m.select("seq"), ["seq"])
             return spark.read.schema(SCHEMAS["carrier_docs"]).parquet(f"{path}/{DOC_STATE}")
         finally:
             new_c.unpersist()
@@ -426,7 +428,7 @@ def warehouse_extract_load(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- single operators that write
 
-def label_upsert(spark: SparkSession, base: str) -> DataFrame:
+def label_upsert(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Upsert the latest successful create per carton and publish the documents version."""
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
@@ -434,16 +436,19 @@ def label_upsert(spark: SparkSession, base: str) -> DataFrame:
     changes = ups.filter(F.col("action") == "update").select(
         "doc_id", F.col("ship_via").alias("_via"), F.col("doc_url").alias("_url"), F.lit(True).alias("_upd")
     )
-    replace = {"ship_via": "_via", "doc_url": "_url"}
+    now = ts(as_of)
+    replace = {
+        "ship_via": F.col("_via"), "doc_url": F.col("_url"), "last_updated_dttm": now, "last_updated_source": F.lit(dc.SOURCE),
+    }
     updated = t.carrier_docs.join(changes, "doc_id", "left").select(
         *[
-            F.when(F.col("_upd").isNotNull(), F.col(replace[c])).otherwise(F.col(c)).alias(c) if c in replace else F.col(c)
+            F.when(F.col("_upd").isNotNull(), replace[c]).otherwise(F.col(c)).alias(c) if c in replace else F.col(c)
             for c in t.carrier_docs.columns
         ]
     )
     inserted = ups.filter(F.col("action") == "insert").select(
         "doc_id", "object_id", "ship_via", F.lit("1").alias("doc_type"), "doc_url", "print_count", "stat_code",
-        F.lit(None).cast("timestamp_ntz").alias("created_dttm"), F.lit(None).cast("timestamp_ntz").alias("last_updated_dttm"),
+        now.alias("created_dttm"), now.alias("last_updated_dttm"),
         F.lit(dc.SOURCE).alias("last_updated_source"),
     )
     store.publish("documents_label_upsert", updated.unionByName(inserted))

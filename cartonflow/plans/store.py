@@ -5,7 +5,8 @@ numbered version beside the old one and becomes current once Spark has
 committed it (its ``_SUCCESS`` marker exists).  Readers always pick the
 highest committed version, so a run that stops before committing leaves the
 previous version in place, and no run overwrites a version being read.
-A lock file, created only if absent, keeps one writer per table at a time.
+A lease file, created only if absent, keeps one writer per table at a time; the
+lease of a run that died runs out.
 
 Outboxes and quarantines are append-only; appends skip rows whose key is
 already present, so rerunning a job does not duplicate them.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import contextlib
 import hashlib
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,8 +102,11 @@ class TableStore:
                     out.append(n)
         return sorted(out)
 
+    def committed_versions(self, name: str) -> list[int]:
+        return self._version_numbers(name, committed=True)
+
     def current_version(self, name: str) -> int | None:
-        v = self._version_numbers(name, committed=True)
+        v = self.committed_versions(name)
         return v[-1] if v else None
 
     def version_path(self, name: str, version: int) -> str:
@@ -129,9 +134,20 @@ class TableStore:
         return path
 
     @contextlib.contextmanager
-    def lock(self, name: str):
-        """Hold the single-writer lock of ``name`` for the duration of the block."""
-        path = f"{self.root}/locks/{name}.lock"
+    def lock(self, name: str, lease_hours: float = 12):
+        """Hold the single-writer lock of ``name`` for the duration of the block.
+
+        Leases are numbered files.  The next number is free once the newest
+        lease is gone or older than ``lease_hours``, which no run may exceed.
+        Of several runs that try for one number, the first to create it wins.
+        """
+        folder = f"{self.root}/locks/{name}"
+        newest = max((int(c) for c in self._children(folder) if c.isdigit()), default=0)
+        if newest:
+            fs, p = self._fs(f"{folder}/{newest}")
+            if fs.exists(p) and time.time() - fs.getFileStatus(p).getModificationTime() / 1000 < lease_hours * 3600:
+                raise RuntimeError(f"another run holds the writer lock of {name} ({folder}/{newest})")
+        path = f"{folder}/{newest + 1}"
         fs, p = self._fs(path)
         try:
             out = fs.create(p, False)

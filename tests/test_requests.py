@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartonflow.config import INTERNATIONAL_SHIP_VIAS
+from cartonflow.functions.columns import outbound_carton
+from cartonflow.operators import labels, requests, routing
 from cartonflow.plans import catalog
+from cartonflow.sources.tables import Tables
 from cartonflow.sources.xmldocs import XML_READ_OPTIONS
 
 S = T.StringType()
@@ -107,3 +111,20 @@ def test_intl_request_items_in_order(spark, sf001):
     assert back.filter(F.col("nos") != F.sequence(F.lit(1), F.greatest(F.col("n"), F.lit(1))).cast("array<int>")).filter(F.col("n") > 0).count() == 0
     assert back.filter(~F.col("declared_value").eqNullSafe(F.col("dv"))).count() == 0
     assert back.filter((F.col("notes")[0]["ReferenceNote"] != F.col("note_1")) | (F.col("notes")[1]["ReferenceNote"] != F.col("note_2"))).count() == 0
+
+
+def test_domestic_carton_sent_abroad_carries_customs_data(spark, sf001):
+    t = Tables(spark, sf001)
+    with_items = t.carton_lines.join(t.item_bom, F.col("item_id") == F.col("item_id_hdr"), "left_semi").select("lpn_id")
+    domestic = t.cartons.filter(outbound_carton() & ~F.coalesce(F.col("ship_via").isin(*INTERNATIONAL_SHIP_VIAS), F.lit(False)))
+    some = [r.lpn_id for r in domestic.join(with_items, "lpn_id", "left_semi").orderBy("lpn_id").limit(3).collect()]
+    cartons = t.cartons.filter(F.col("lpn_id").isin(some))
+    got = requests.create_request_via(
+        cartons, t.carton_lines, t.item_bom, t.facilities, routing.resolve_ship_via(cartons, t.wms_codes),
+        labels.carton_labels(labels.label_fields(cartons, t.facilities, t.wms_codes, how="left")), 1,
+        via=cartons.select("tc_lpn_id", F.lit("UTST").alias("via")),
+    ).collect()
+    assert len(got) == 3
+    for r in got:
+        assert (r.route, r.ship_via) == ("intl", "UTST")
+        assert "<CI_LineNumber>1</CI_LineNumber>" in r.xml and "<Class>RETURN</Class>" in r.xml

@@ -44,6 +44,15 @@ def test_lock_is_exclusive_and_released(store):
         pass
 
 
+def test_lock_of_a_dead_run_runs_out(store):
+    store.write_text(f"{store.root}/locks/t/1", "")
+    with pytest.raises(RuntimeError):
+        with store.lock("t"):
+            pass
+    with store.lock("t", lease_hours=0):
+        pass
+
+
 def test_append_with_null_key_parts(spark, store):
     a = spark.createDataFrame([("x", None), ("x", 1)], "k string, p int")
     store.append_outbox("nulls", a, ["k", "p"])
