@@ -26,6 +26,7 @@ _LIKE = 0.48  # resemblance below this counts as none
 _LONGEST = 24  # longer words are compared in overlapping pieces
 #: Digits and signs that stand for letters; other signs inside a word are dropped.
 _LOOKALIKES = str.maketrans("01345@$", "oieasas", string.punctuation.replace("@", "").replace("$", "") + "26789\n")
+_CANDIDATES = 2000  # words that landmarks are chosen from
 _SPELLED = r"\b(?:\w[ .*_-]+){3,}\w\b"
 
 
@@ -60,15 +61,17 @@ def resemblance(words: list[str], landmarks: list[str]) -> np.ndarray:
     compared with it.
     """
     out = np.zeros((len(words), len(landmarks)))
-    if not words:
+    if not words or not landmarks:
         return out
     letters = _letters(words)
-    bits = np.where((letters >= 97) & (letters <= 122), np.int64(1) << (letters.astype(np.int64) - 97) % 64, 0)
-    held = np.bitwise_or.reduce(bits, axis=1)
+    alphabet = np.array(sorted(map(ord, set("".join(landmarks)))))
+    bit_of = np.zeros(max(int(letters.max()), int(alphabet[-1])) + 1, np.int64)
+    bit_of[alphabet] = np.int64(1) << np.arange(len(alphabet)) % 63
+    held = np.bitwise_or.reduce(bit_of[letters], axis=1)
     lengths = (letters > 0).sum(1)
     for k, landmark in enumerate(landmarks):
         own = _letters([landmark])
-        mask = np.bitwise_or.reduce(np.int64(1) << (own[0].astype(np.int64) - 97))
+        mask = np.bitwise_or.reduce(bit_of[own[0]])
         near = np.flatnonzero(
             (np.bitwise_count(held & mask) * 4 >= int(mask).bit_count() * 3) & (lengths <= 2 * len(landmark) + 1) & (lengths >= _ORDER)
         )
@@ -85,9 +88,10 @@ def resemblance(words: list[str], landmarks: list[str]) -> np.ndarray:
     return out
 
 
-def suspicious_sentences(texts: pa.Array, landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def suspicious_sentences(texts: pa.Array, landmarks: list[str], floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text number and landmark resemblances of every sentence with a word like a landmark.
 
+    Only resemblances above the landmark's entry in ``floors`` count.
     Sentences end at ``.``, ``!``, ``?`` or a line feed.  Letters spelled out
     one by one are read as a word.
     """
@@ -105,6 +109,7 @@ def suspicious_sentences(texts: pa.Array, landmarks: list[str]) -> tuple[np.ndar
     of = np.fromiter((i for i, _ in pieces), np.int64, len(pieces))
     like = np.zeros((len(known), len(landmarks)))
     found = resemblance([p for _, p in pieces], landmarks)
+    found[found <= floors] = 0
     hot = np.flatnonzero(found.any(1))
     np.maximum.at(like, of[hot], found[hot])
     ends = np.fromiter((w.endswith((".", "!", "?", "\n")) for w in known), bool, len(known))[word]
@@ -118,9 +123,10 @@ def suspicious_sentences(texts: pa.Array, landmarks: list[str]) -> tuple[np.ndar
 
 @dataclass
 class ToxicityModel:
-    """Landmarks, the weight of each, and the line that turns margins into scores."""
+    """Landmarks, the resemblance each asks for, the weight of each, and the line that turns margins into scores."""
 
     landmarks: list[str]
+    floors: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float
@@ -161,11 +167,48 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 1500, landmarks: int = 24) -> ToxicityModel:
+def usual_resemblance(highest: np.ndarray) -> np.ndarray:
+    """The resemblance to each landmark that all but two in a thousand clean texts stay within.
+
+    ``highest`` has a row for each clean text.  The landmark itself always counts.
+    """
+    return np.minimum(np.quantile(highest, 0.998, axis=0, method="higher"), 0.99)
+
+
+def fit(landmarks: list[str], floors: np.ndarray, features: np.ndarray, y: np.ndarray) -> ToxicityModel:
+    """The model of texts with the given resemblances to ``landmarks``; ``y`` is 1 for toxic texts and -1 for others."""
+    cost = np.where(y > 0, len(y) / (2 * (y > 0).sum()), len(y) / (2 * (y < 0).sum()))
+    n = len(landmarks)
+    values, vectors = np.linalg.eigh(resemblance(landmarks, landmarks) + 1e-3 * np.eye(n)) if n else (np.zeros(0), np.zeros((0, 0)))
+    nystrom = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+    x = np.hstack([features @ nystrom, np.ones((len(y), 1))])
+    w = _separate(x, y, cost)
+    return ToxicityModel(landmarks, floors, nystrom @ w[:-1], float(w[-1]), *_line(x @ w, y, cost))
+
+
+def spread_landmarks(marked: list[tuple[str, list[int]]], most: int) -> list[str]:
+    """Choose up to ``most`` words so that all toxic texts hold some of them.
+
+    ``marked`` lists words, the clearest first, with the texts that hold them.
+    A text counts half as much with each chosen word it holds, so common words
+    of one language or topic leave room for those of others.
+    """
+    worth: dict[int, float] = {i: 1.0 for _, texts in marked for i in texts}
+    left, chosen = dict(marked), []
+    while left and len(chosen) < most:
+        word = max(left, key=lambda w: sum(worth[i] for i in left[w]))
+        for i in left.pop(word):
+            worth[i] /= 2
+        chosen.append(word)
+    return chosen
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = 1500, landmarks: int = 64) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) mark.
 
-    At most ``most`` texts of each class are used.  Landmarks are the words
-    whose share among toxic texts exceeds that among others most clearly.
+    At most ``most`` texts of each class are used.  Landmarks are
+    words whose share among toxic texts clearly exceeds that among others,
+    however small it is, chosen so that all groups of toxic texts have some.
     Without texts of both classes or without such words, every text gets the
     same score.
     """
@@ -174,40 +217,40 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 1500, landmarks: int =
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         sample.unpersist()
-        return ToxicityModel([], np.zeros(0), 0.0, 1.0, 4.0 if bad else -4.0)
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z])[a-z]{4,20}(?![\p{L}])"), F.lit(0))))
+        return ToxicityModel([], np.zeros(0), np.zeros(0), 0.0, 1.0, 4.0 if bad else -4.0)
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{4,20}(?!\p{L})"), F.lit(0))))
     share = lambda c, n: F.sum((F.col("toxic") == c).cast("int")) / n
-    counts = sample.select("toxic", words.alias("word")).groupBy("word")
-    counts = counts.agg(share(1, bad).alias("p"), share(0, good).alias("q"), F.count("*").alias("n")).where("n >= 3")
+    counts = sample.select("toxic", F.monotonically_increasing_id().alias("id"), words.alias("word")).groupBy("word")
+    holders = F.collect_list(F.when(F.col("toxic") == 1, F.col("id"))).alias("holders")
+    counts = counts.agg(share(1, bad).alias("p"), share(0, good).alias("q"), F.count("*").alias("n"), holders).where("n >= 3")
     pooled = F.col("n") / (bad + good)
     clear = (F.col("p") - F.col("q")) / F.sqrt(pooled * (1.0001 - pooled) * (1 / bad + 1 / good))
-    top = counts.withColumn("clear", clear).where("clear > 4 and p - q > 0.1").orderBy(F.desc("clear"), "word").limit(landmarks).collect()
-    chosen = [r["word"] for r in top]
-    rows = sample.mapInArrow(_worst_sentences(chosen), "toxic int, features array<double>").collect()
+    top = counts.withColumn("clear", clear).where("clear > 4").orderBy(F.desc("clear"), "word").limit(_CANDIDATES).collect()
+    chosen = spread_landmarks([(r["word"], r["holders"]) for r in top], landmarks)
+    described = lambda floors, worst: sample.mapInArrow(_text_features(chosen, floors, worst), "toxic int, features array<double>")
+    table = lambda rows: np.array([r["features"] for r in rows]).reshape(len(rows), -1)
+    floors = usual_resemblance(table(described(np.zeros(len(chosen)), False).where("toxic = 0").collect()))
+    rows = described(floors, True).collect()
     sample.unpersist()
-    features = np.array([r["features"] for r in rows]).reshape(len(rows), -1)
-    y = np.where(np.array([r["toxic"] for r in rows]) == 1, 1.0, -1.0)
-    cost = np.where(y > 0, len(y) / (2 * bad), len(y) / (2 * good))
-    values, vectors = np.linalg.eigh(resemblance(chosen, chosen) + 1e-3 * np.eye(len(chosen))) if chosen else (np.zeros(0), np.zeros((0, 0)))
-    nystrom = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    x = np.hstack([features @ nystrom, np.ones((len(y), 1))])
-    w = _separate(x, y, cost)
-    return ToxicityModel(chosen, nystrom @ w[:-1], float(w[-1]), *_line(x @ w, y, cost))
+    return fit(chosen, floors, table(rows), np.where(np.array([r["toxic"] for r in rows]) == 1, 1.0, -1.0))
 
 
-def _worst_sentences(landmarks: list[str]):
-    """For each text, the resemblances of its sentence that resembles the landmarks most."""
+def _text_features(landmarks: list[str], floors: np.ndarray, worst: bool):
+    """For each text, the resemblances of its ``worst`` sentence, or else the highest of all its sentences."""
 
-    def worst(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros((batch.num_rows, len(landmarks)))
             if landmarks:
-                text, features = suspicious_sentences(batch.column("text"), landmarks)
-                for i in np.argsort(features.sum(1), kind="stable"):
-                    out[text[i]] = features[i]
+                text, features = suspicious_sentences(batch.column("text"), landmarks, floors)
+                if worst:
+                    for i in np.argsort(features.sum(1), kind="stable"):
+                        out[text[i]] = features[i]
+                else:
+                    np.maximum.at(out, text, features)
             yield pa.record_batch([batch.column("toxic").cast(pa.int32()), pa.array(list(out), pa.list_(pa.float64()))], ["toxic", "features"])
 
-    return worst
+    return described
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -223,7 +266,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for table in gather_batches(batches, "text"):
             score = np.full(table.num_rows, model.score(np.zeros((1, len(model.landmarks))))[0])
             if model.landmarks:
-                text, features = suspicious_sentences(table["text"].combine_chunks(), model.landmarks)
+                text, features = suspicious_sentences(table["text"].combine_chunks(), model.landmarks, model.floors)
                 np.maximum.at(score, text, model.score(features))
             yield pa.record_batch([table["doc_id"].combine_chunks(), pa.array(score)], ["doc_id", "score"])
 

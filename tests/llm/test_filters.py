@@ -124,6 +124,29 @@ def test_toxicity_on_held_out_texts(spark, docs_of):
     assert toxicity.score_texts(docs_of([]), model).count() == 0
 
 
+def test_toxicity_finds_rare_insults_of_every_language(spark, docs_of):
+    rng = np.random.default_rng(3)
+    # Made-up stand-ins for toxic words; each is in one of sixteen toxic texts.
+    insults = {
+        "en": ["blorkhead", "snivvler", "grubwort", "dunkflap"],
+        "de": ["mückßer", "schlömpf", "trübzahn", "knöterling"],
+        "fr": ["crâpoué", "évaurien", "gnôleux", "bêtassou"],
+        "es": ["zopeñaco", "lerdúpido", "cañutero", "mamárrez"],
+    }
+    words = ["river", "stone", "garten", "fenster", "maison", "fenêtre", "mercado", "mañana", "orange", "silver"]
+    plain = lambda n: " ".join(rng.choice(words, n))
+    toxic = [(lang, f"{plain(9)}. {plain(3)} {w} {plain(3)}.") for lang, own in insults.items() for w in own for _ in range(25)]
+    texts = [t for _, t in toxic] + [f"{plain(16)}." for _ in toxic]
+    held_out = lambda i: i % 5 == 0
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts)) if not held_out(i)], "doc_id long, toxic int")
+    model = toxicity.train(docs_of(texts), labels)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_texts(docs_of(texts), model).collect()}
+    for lang in insults:
+        own = [scores[i] >= 0.5 for i, (x, _) in enumerate(toxic) if x == lang and held_out(i)]
+        assert np.mean(own) >= 0.9, lang
+    assert np.mean([scores[i] >= 0.5 for i in range(len(toxic), len(texts)) if held_out(i)]) <= 0.05
+
+
 def test_kernel_like_its_definition():
     def plain(s, t):
         from itertools import combinations
