@@ -11,7 +11,6 @@ scores as its worst sentence.
 from __future__ import annotations
 
 import re
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,9 +22,11 @@ from pyspark.sql import functions as F
 
 _ORDER, _DECAY = 3, 0.85  # letters in a common sequence, and the price of each letter it spans
 _LIKE = 0.48  # resemblance below this counts as none
-_LONGEST = 24  # longer words are compared in overlapping pieces
-#: Digits and signs that stand for letters; other signs inside a word are dropped.
-_LOOKALIKES = str.maketrans("01345@$", "oieasas", string.punctuation.replace("@", "").replace("$", "") + "26789\n")
+_LONGEST = 48  # longer words are cut into pieces that overlap by half
+_TOGETHER = 20_000  # words compared at once
+#: Digits and signs that stand for letters; other signs both join and part the letters around them.
+_LOOKALIKES = str.maketrans("01345@$", "oieasas")
+_SIGNS = r"[^\p{L}\p{M}]+"
 _CANDIDATES = 2000  # words that landmarks are chosen from
 _SPELLED = r"\b(?:\w[ .*_-]+){3,}\w\b"
 
@@ -39,18 +40,19 @@ def _letters(words: list[str]) -> np.ndarray:
 def common_sequences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The gap-weighted subsequence kernel of the words in ``a`` with those in ``b`` (one row, or as many as ``a``)."""
     n = b.shape[1]
-    within = np.zeros((_ORDER, n + 1, len(a)))
+    a, b = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)
+    within = np.zeros((_ORDER, n + 1, a.shape[1]), np.float32)
     within[0] = 1
-    total = np.zeros(len(a))
-    for i in range(a.shape[1]):
-        same = [((a[:, i] == b[:, j]) & (a[:, i] > 0)) * _DECAY**2 for j in range(n)]
-        for j in range(n):
-            total += same[j] * within[_ORDER - 1, j]
+    total = np.zeros(a.shape[1], np.float32)
+    for letter in a:
+        same = ((letter == b) & (letter > 0)) * np.float32(_DECAY**2)
+        total += np.einsum("jw,jw->w", same, within[_ORDER - 1, :n])
         for order in range(_ORDER - 1, 0, -1):
-            run = np.zeros(len(a))
-            for j in range(n):
-                run = _DECAY * run + same[j] * within[order - 1, j]
-                within[order, j + 1] = _DECAY * within[order, j + 1] + run
+            run = same * within[order - 1, :n]
+            for j in range(1, n):
+                run[j] += _DECAY * run[j - 1]
+            within[order] *= _DECAY
+            within[order, 1:] += run
     return total
 
 
@@ -58,33 +60,46 @@ def resemblance(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Normalised kernel of every word with every landmark, between 0 and 1; small values are 0.
 
     Only words that hold at least three quarters of a landmark's letters are
-    compared with it.
+    compared with it.  Other letters in a word lower its resemblance, so long
+    words are also compared in windows a little longer than the landmark, which
+    finds it among words joined to it.
     """
-    out = np.zeros((len(words), len(landmarks)))
+    out = np.zeros((len(words), len(landmarks)), np.float32)
     if not words or not landmarks:
         return out
     letters = _letters(words)
     alphabet = np.array(sorted(map(ord, set("".join(landmarks)))))
     bit_of = np.zeros(max(int(letters.max()), int(alphabet[-1])) + 1, np.int64)
     bit_of[alphabet] = np.int64(1) << np.arange(len(alphabet)) % 63
-    held = np.bitwise_or.reduce(bit_of[letters], axis=1)
+    bits = bit_of[letters]
+    held = np.bitwise_or.reduce(bits, axis=1)
     lengths = (letters > 0).sum(1)
     for k, landmark in enumerate(landmarks):
         own = _letters([landmark])
-        mask = np.bitwise_or.reduce(bit_of[own[0]])
-        near = np.flatnonzero(
-            (np.bitwise_count(held & mask) * 4 >= int(mask).bit_count() * 3) & (lengths <= 2 * len(landmark) + 1) & (lengths >= _ORDER)
-        )
-        if not len(near):
-            continue
-        shared = common_sequences(letters[near, : 2 * len(landmark) + 1], own)
         norm = common_sequences(own, own)[0]
-        # The norm of a word is at least that of any landmark's part in it, so most words can stop here.
-        near, shared = near[shared >= _LIKE**2 * norm], shared[shared >= _LIKE**2 * norm]
-        if len(near):
-            part = letters[near, : 2 * len(landmark) + 1]
-            value = shared / np.sqrt(norm * np.maximum(common_sequences(part, part), 1e-12))
-            out[near, k] = np.where(value >= _LIKE, value, 0)
+        mask = np.bitwise_or.reduce(bit_of[own[0]])
+        enough = lambda held: np.bitwise_count(held & mask) * 4 >= int(mask).bit_count() * 3
+
+        def compare(of: np.ndarray, parts: np.ndarray) -> None:
+            shared = common_sequences(parts, own)
+            # The norm of a word is at least that of any landmark's part in it, so most words can stop here.
+            near = shared >= _LIKE**2 * norm
+            if near.any():
+                value = shared[near] / np.sqrt(norm * np.maximum(common_sequences(parts[near], parts[near]), 1e-12))
+                np.maximum.at(out[:, k], of[near], np.where(value >= _LIKE, value, 0))
+
+        near = np.flatnonzero(enough(held) & (lengths >= _ORDER))
+        whole = near[lengths[near] <= 2 * len(landmark) + 1]
+        if len(whole):
+            compare(whole, letters[whole, : 2 * len(landmark) + 1])
+        width = len(landmark) + 2
+        long = near[lengths[near] > width]
+        if len(long):
+            # Every second window: each holds any run of letters one longer than the landmark.
+            part_bits = np.lib.stride_tricks.sliding_window_view(bits[long], width, axis=1)[:, ::2]
+            word, place = np.nonzero(enough(np.bitwise_or.reduce(part_bits, axis=2)))
+            if len(word):
+                compare(long[word], letters[long[word, None], 2 * place[:, None] + np.arange(width)])
     return out
 
 
@@ -93,26 +108,34 @@ def suspicious_sentences(texts: pa.Array, landmarks: list[str], floors: np.ndarr
 
     Only resemblances above the landmark's entry in ``floors`` count.
     Sentences end at ``.``, ``!``, ``?`` or a line feed.  Letters spelled out
-    one by one are read as a word.
+    one by one are read as a word.  Where signs stand between letters, the
+    letters count both as one word and as several.
     """
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     spelled = pc.match_substring_regex(texts, _SPELLED).to_numpy(zero_copy_only=False)
     if spelled.any():
-        joined = [re.sub(_SPELLED, lambda m: re.sub(r"[ .*_-]+", "", m[0]), t) for t in texts.filter(pa.array(spelled)).to_pylist()]
+        # The first letter may be a word of its own, as in "a f o o l".
+        read = lambda m: "{0} {1}".format(w := re.sub(r"[ .*_-]+", "", m[0]), w[1:])
+        joined = [re.sub(_SPELLED, read, t) for t in texts.filter(pa.array(spelled)).to_pylist()]
         texts = pc.replace_with_mask(texts, pa.array(spelled), pa.array(joined, pa.large_string()))
-    words = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
+    words = pc.utf8_split_whitespace(pc.replace_substring(texts, "\n", " . "))
     text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
     coded = words.flatten().dictionary_encode()
     known, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    plain = [w.translate(_LOOKALIKES) for w in known]
-    pieces = [(i, w[at : at + _LONGEST]) for i, w in enumerate(plain) for at in range(0, max(1, len(w) - _LONGEST // 2), _LONGEST // 2)]
-    of = np.fromiter((i for i, _ in pieces), np.int64, len(pieces))
-    like = np.zeros((len(known), len(landmarks)))
-    found = resemblance([p for _, p in pieces], landmarks)
-    found[found <= floors] = 0
-    hot = np.flatnonzero(found.any(1))
-    np.maximum.at(like, of[hot], found[hot])
-    ends = np.fromiter((w.endswith((".", "!", "?", "\n")) for w in known), bool, len(known))[word]
+    spaced = pc.replace_substring_regex(pa.array([w.translate(_LOOKALIKES) for w in known], pa.string()), _SIGNS, " ")
+    half, pieces = _LONGEST // 2, []
+    for i, parts in enumerate(map(str.split, spaced.to_pylist())):
+        for w in parts if len(parts) < 2 else ["".join(parts), *parts]:
+            pieces += [(i, w[at : at + _LONGEST]) for at in range(0, max(1, len(w) - half), half)]
+    pieces.sort(key=lambda p: len(p[1]))
+    like = np.zeros((len(known), len(landmarks)), np.float32)
+    for at in range(0, len(pieces), _TOGETHER):
+        some = pieces[at : at + _TOGETHER]
+        found = resemblance([p for _, p in some], landmarks)
+        found[found <= floors] = 0
+        hot = np.flatnonzero(found.any(1))
+        np.maximum.at(like, np.fromiter((i for i, _ in some), np.int64, len(some))[hot], found[hot])
+    ends = np.fromiter((w.endswith((".", "!", "?")) for w in known), bool, len(known))[word]
     sentence = np.cumsum(ends) - ends
     at = np.flatnonzero(like.any(1)[word])
     keys, place = np.unique(np.stack([text_of[at], sentence[at]]), axis=1, return_inverse=True)

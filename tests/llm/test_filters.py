@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from cartonflow.llm import mixing, quality, secrets, toxicity, url_filter
 
@@ -147,6 +148,15 @@ def test_toxicity_finds_rare_insults_of_every_language(spark, docs_of):
     assert np.mean([scores[i] >= 0.5 for i in range(len(toxic), len(texts)) if held_out(i)]) <= 0.05
 
 
+def test_toxic_words_are_found_among_joined_words():
+    # Made-up sentences; each holds a stand-in for a toxic word.
+    texts = ["idiot/cloud/river", "so—idiot—it is", "a\tidiot\tb", "cloud,idiot,river", "oldidiotcloudriver", "an i d i o t", "id-iot", "river" * 18 + "idiot" + "cloud" * 18]
+    clean = ["cloud/river/stone", "a\tcloud\triver", "", None]
+    found, features = toxicity.suspicious_sentences(pa.array(texts + clean), ["idiot"], np.zeros(1))
+    assert set(found) == set(range(len(texts)))
+    assert features.min() > 0.5
+
+
 def test_kernel_like_its_definition():
     def plain(s, t):
         from itertools import combinations
