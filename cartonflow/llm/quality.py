@@ -51,12 +51,14 @@ def is_bad_line(line: Column) -> Column:
     """A line of symbols, a navigation bar or boilerplate.
 
     ``line`` fails if it has at least one symbol for every three words and
-    more than two in all, or if it holds a boilerplate phrase.  Symbols
-    include the separators of navigation bars.
+    more than two in all, or if boilerplate phrases make up a sixth of its
+    words.  Symbols include the separators of navigation bars.
     """
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return ((symbols > 2) & (symbols * 3 > spaces)) | line.rlike(BOILERPLATE)
+    count = lambda text: F.size(words_of(text))
+    phrases = count(line) - count(F.regexp_replace(line, BOILERPLATE + r"\S*", " "))
+    return ((symbols > 2) & (symbols * 3 > spaces)) | (line.rlike(BOILERPLATE) & (phrases * 6 >= count(line)))
 
 
 def verdict(text: Column, min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.5) -> Column:

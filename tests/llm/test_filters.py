@@ -39,6 +39,13 @@ def test_bad_lines_go_and_poor_documents_are_rejected(docs_of):
     assert quality.judge_documents(docs_of([])).count() == 0
 
 
+def test_prose_that_mentions_a_boilerplate_phrase_stays(docs_of):
+    article = "The film was released under the title Dawn. " + " ".join(f"Scene {i} shows {i * 7} ships near harbour {i * 3}." for i in range(12))
+    notices = ["This work is licensed under the GNU General Public License, version 3.", "See our Privacy Policy.", "Released under the MIT License."]
+    frame = docs_of([article, "\n".join([article, *notices])])
+    assert [r["text"] for r in quality.clean_documents(frame).collect()] == [article, article]
+
+
 def test_secrets_and_linked_parts(docs_of):
     # All credentials here are made up for the test.
     access = "AKIA" + "Q7" * 8
