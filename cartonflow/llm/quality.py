@@ -6,12 +6,21 @@ Everything is built from Spark's own functions and works within a row.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]+"
+PUNCTUATION = r"[\p{P}\p{S}]+"
+#: Signs with blanks around them, as between the entries of a menu.
+BETWEEN_ENTRIES = r"[ \t]+[-–—·•/|»›>~:]+[ \t]+"
+#: One to three words without the end of a sentence or clause.
+ENTRY = r"^\s*(?=.{2,40}$)[^\s.!?:;,…。！？；：，]*\p{L}[^\s.!?:;,…。！？；：，]*( +[^\s.!?:;,…。！？；：，]+){0,2}\s*$"
+#: So many entries in a row are a menu.
+MENU = 4
 #: Phrases of lines that sites repeat below or above their text.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy"
@@ -48,17 +57,38 @@ def repeated_words(words: Column) -> Column:
 
 
 def is_bad_line(line: Column) -> Column:
-    """A line of symbols, a navigation bar or boilerplate.
+    """A line of symbols or other punctuation, a navigation bar or boilerplate.
 
     ``line`` fails if it has at least one symbol for every three words and
     more than two in all, or if boilerplate phrases make up a sixth of its
-    words.  Symbols include the separators of navigation bars.
+    words.  Symbols include the separators of navigation bars.  It also fails
+    if more than two signs of any kind make up over half of it, or if it
+    consists of three or more short entries with signs between them.
     """
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     count = lambda text: F.size(words_of(text))
     phrases = count(line) - count(F.regexp_replace(line, BOILERPLATE + r"\S*", " "))
-    return ((symbols > 2) & (symbols * 3 > spaces)) | (line.rlike(BOILERPLATE) & (phrases * 6 >= count(line)))
+    signs = F.length(line) - F.length(F.regexp_replace(line, PUNCTUATION, ""))
+    mostly_signs = (signs > 2) & (signs * 2 > F.length(F.regexp_replace(line, BLANKS, "")))
+    entries = F.split(line, BETWEEN_ENTRIES)
+    bar = line.rlike(BETWEEN_ENTRIES) & (F.size(entries) >= 3) & F.forall(entries, lambda e: e.rlike(ENTRY))
+    return ((symbols > 2) & (symbols * 3 > spaces)) | mostly_signs | bar | (line.rlike(BOILERPLATE) & (phrases * 6 >= count(line)))
+
+
+def good_lines(lines: Column) -> Column:
+    """``lines`` without bad lines and without menus, which are runs of ``MENU`` or more lines of one entry each."""
+
+    def kept(entry: Column) -> Column:
+        at = lambda i: F.coalesce(F.get(entry, i), F.lit(False))
+
+        def in_menu(i: Column) -> Column:
+            runs = [reduce(and_, [at(i + first + k) for k in range(MENU)]) for first in range(1 - MENU, 1)]
+            return at(i) & reduce(or_, runs)
+
+        return F.filter(lines, lambda x, i: ~(in_menu(i) | is_bad_line(x)))
+
+    return let(F.transform(lines, lambda x: x.rlike(ENTRY)), kept)
 
 
 def verdict(text: Column, min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.5) -> Column:
@@ -71,7 +101,7 @@ def verdict(text: Column, min_words: int = 50, max_repeated: float = 0.5, max_lo
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.split(text, "\n")
-    cleaned = F.array_join(F.filter(lines, lambda x: ~is_bad_line(x)), "\n")
+    cleaned = F.array_join(good_lines(lines), "\n")
 
     def figures(w: Column) -> Column:
         return F.struct(

@@ -46,6 +46,14 @@ def test_prose_that_mentions_a_boilerplate_phrase_stays(docs_of):
     assert [r["text"] for r in quality.clean_documents(frame).collect()] == [article, article]
 
 
+def test_menus_and_lines_of_punctuation_go(docs_of):
+    prose = "\n".join(f"Line {i} tells of {i * 7} ships - and {i * 3} harbours." for i in range(12)) + "\nA Heading\nThe end."
+    noise = ["Home - News - Shop", "-----", ".....", "= = = =", "Home\nNews\nOnline Shop\nAbout Us\nContact"]
+    menu = "\n".join(f"Entry {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    frame = docs_of([prose, "\n".join([*noise, prose]), menu])
+    assert {r["doc_id"]: r["text"] for r in quality.clean_documents(frame).collect()} == {0: prose, 1: prose}
+
+
 def test_secrets_and_linked_parts(docs_of):
     # All credentials here are made up for the test.
     access = "AKIA" + "Q7" * 8
