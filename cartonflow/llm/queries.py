@@ -12,7 +12,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartonflow.llm import line_dedup, mixing, packing, quality, secrets, simhash, token_files, toxicity, url_filter, vectors
+from cartonflow.llm import (
+    decontamination,
+    filter_audit,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_codes,
+    vectors,
+)
 from cartonflow.session import store_root
 
 
@@ -100,3 +114,28 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.train(docs, spark.read.parquet(f"{base}/labels.parquet").where(~held_out))
     scored = toxicity.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_code_table(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable vector as four bytes, with the error this makes, alone and over its label."""
+    coded, books = vector_codes.compress_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_label_error(coded).select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest)
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that lie in passages of ten words from benchmark items, and the items."""
+    docs, items = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "benchmark"))
+    return decontamination.find_benchmark_passages(docs, items, width=10).select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def filter_audit_table(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove in every language, for every order they can be applied in."""
+    return filter_audit.audit_filters(*(spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels")))
