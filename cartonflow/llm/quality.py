@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 BLANKS = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]+"
 PUNCTUATION = r"[\p{P}\p{S}]+"
-#: Signs with blanks around them, as between the entries of a menu.
-BETWEEN_ENTRIES = r"[ \t]+[-–—·•/|»›>~:]+[ \t]+"
-#: One to three words without the end of a sentence or clause.
-ENTRY = r"^\s*(?=.{2,40}$)[^\s.!?:;,…。！？；：，]*\p{L}[^\s.!?:;,…。！？；：，]*( +[^\s.!?:;,…。！？；：，]+){0,2}\s*$"
+#: Signs of program text; a line with any of them isn't decoration.
+CODE = r"[(){}\[\];]"
+#: Signs with blanks around them, as between the entries of a menu.  A run of blanks is only tried from its start.
+BETWEEN_ENTRIES = r"(?<![ \t])[ \t]++[-–—·•/|»›>~:]++[ \t]+"
+#: One to three words from a capital on, without the end of a sentence or clause.
+ENTRY = r"^\s*+(?=.{2,40}$)\p{Lu}[^\s.!?:;,…。！？；：，]*( +[^\s.!?:;,…。！？；：，]+){0,2}\s*$"
 #: So many entries in a row are a menu.
 MENU = 4
 #: Phrases of lines that sites repeat below or above their text.
 BOILERPLATE = (
-    r"(?i)\b(all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy"
-    r"|cookie (policy|settings)|enable javascript|subscribe to our newsletter|powered by wordpress)\b"
+    r"(?iU)\b(all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy"
+    r"|cookie (policy|settings)|enable javascript|subscribe to our newsletter|powered by wordpress"
+    r"|alle rechte vorbehalten|datenschutzerklärung|allgemeine geschäftsbedingungen|newsletter abonnieren"
+    r"|tous droits réservés|politique de confidentialité|mentions légales|conditions d.utilisation"
+    r"|todos los derechos reservados|política de privacidad|aviso legal|términos de uso)\b"
 )
 
 
@@ -62,15 +67,15 @@ def is_bad_line(line: Column) -> Column:
     ``line`` fails if it has at least one symbol for every three words and
     more than two in all, or if boilerplate phrases make up a sixth of its
     words.  Symbols include the separators of navigation bars.  It also fails
-    if more than two signs of any kind make up over half of it, or if it
-    consists of three or more short entries with signs between them.
+    if more than two signs of any kind make up over half of it, unless it looks like
+    program text, or if it consists of three or more short entries with signs between them.
     """
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     count = lambda text: F.size(words_of(text))
     phrases = count(line) - count(F.regexp_replace(line, BOILERPLATE + r"\S*", " "))
     signs = F.length(line) - F.length(F.regexp_replace(line, PUNCTUATION, ""))
-    mostly_signs = (signs > 2) & (signs * 2 > F.length(F.regexp_replace(line, BLANKS, "")))
+    mostly_signs = ~line.rlike(CODE) & (signs > 2) & (signs * 2 > F.length(F.regexp_replace(line, BLANKS, "")))
     entries = F.split(line, BETWEEN_ENTRIES)
     bar = line.rlike(BETWEEN_ENTRIES) & (F.size(entries) >= 3) & F.forall(entries, lambda e: e.rlike(ENTRY))
     return ((symbols > 2) & (symbols * 3 > spaces)) | mostly_signs | bar | (line.rlike(BOILERPLATE) & (phrases * 6 >= count(line)))

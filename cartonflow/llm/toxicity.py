@@ -28,7 +28,8 @@ _TOGETHER = 20_000  # words compared at once
 _LOOKALIKES = str.maketrans("01345@$", "oieasas")
 _SIGNS = r"[^\p{L}\p{M}]+"
 _CANDIDATES = 2000  # words that landmarks are chosen from
-_SPELLED = r"\b(?:\w[ .*_-]+){3,}\w\b"
+#: Letters spelled out; ``_`` only parts them, so that a run of it can be read in one way.
+_SPELLED = r"\b(?:[^\W_][ .*_-]+){3,}[^\W_]\b"
 
 
 def _letters(words: list[str]) -> np.ndarray:

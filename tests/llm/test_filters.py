@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -54,6 +55,23 @@ def test_menus_and_lines_of_punctuation_go(docs_of):
     assert {r["doc_id"]: r["text"] for r in quality.clean_documents(frame).collect()} == {0: prose, 1: prose}
 
 
+def test_verse_code_and_short_lists_stay_and_foreign_boilerplate_goes(docs_of):
+    prose = "\n".join(f"Line {i} tells of {i * 7} ships and {i * 3} harbours." for i in range(12))
+    good = ["床前明月光\n疑是地上霜\n舉頭望明月\n低頭思故鄉", "古池や\n蛙飛び込む\n水の音\n静かな夜", "if (a[0]) {\n  run();\n}\n});\n};", "milk\neggs\nbread\nbutter\nsalt"]
+    notices = ["Alle Rechte vorbehalten.", "© Tous droits réservés", "Todos los derechos reservados", "Política de privacidad", "Datenschutzerklärung"]
+    texts = [*(f"{prose}\n{g}" for g in good), "\n".join([prose, *notices])]
+    assert [r["text"] for r in quality.clean_documents(docs_of(texts)).orderBy("doc_id").collect()] == [*texts[:-1], prose]
+
+
+def test_long_runs_of_blanks_and_underscores_end_soon(docs_of):
+    blanks = "word " * 60 + " " * 1_000_000 + "end"
+    began = time.monotonic()
+    assert quality.judge_documents(docs_of([blanks])).first()["n_words"] == 61
+    line = "_" * 10_000 + "Date: a f o o l " + "_" * 10_000
+    toxicity.suspicious_sentences(pa.array([line, "a_b_c_d" + "_" * 10_000 + "x"]), ["fool"], np.zeros(1, np.float32))
+    assert time.monotonic() - began < 30
+
+
 def test_secrets_and_linked_parts(docs_of):
     # All credentials here are made up for the test.
     access = "AKIA" + "Q7" * 8
