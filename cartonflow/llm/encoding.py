@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,17 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 def _ids_of(encodings: list) -> tuple[np.ndarray, np.ndarray]:
     lists = [e.ids for e in encodings]
     lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    ids = np.fromiter((i for x in lists for i in x), np.uint32, int(lengths.sum()))
-    return ids, lengths
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum())), lengths
+
+
+def _word_starts(tokenizer) -> np.ndarray | None:
+    """For each id, whether it begins with the space before a word; None for tokenizers that drop spaces."""
+    if type(tokenizer.pre_tokenizer).__name__ != "ByteLevel" or tokenizer.normalizer is not None:
+        return None
+    starts = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, number in tokenizer.get_vocab().items():
+        starts[number] = token.startswith("\u0120")  # how byte-level vocabularies write a space
+    return starts
 
 
 class TextEncoder:
@@ -55,25 +65,34 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._word_starts = _word_starts(self._tokenizer)
         self._remembered = remembered
         self._number: dict[str, int] = {}  # of each remembered word; the arrays below hold its ids
         self._starts, self._lengths, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and lengths; encoded a few thousand at a time, as the library's results take much memory."""
+    def _encode(self, texts: list[str], at_once: int = 5000) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths; encoded a part at a time, as the library's results take much memory."""
         parts = [
-            _ids_of(self._tokenizer.encode_batch_fast(texts[at : at + 5000], add_special_tokens=False))
-            for at in range(0, len(texts), 5000)
+            _ids_of(self._tokenizer.encode_batch_fast(texts[at : at + at_once], add_special_tokens=False))
+            for at in range(0, len(texts), at_once)
         ]
         if not parts:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         return tuple(map(np.concatenate, zip(*parts)))
 
+    def _encode_spaced(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths of words, each after a space; where spaces show in the ids, many words are one text."""
+        if self._word_starts is None:
+            return self._encode([" " + w for w in words])
+        ids, _ = self._encode([" " + " ".join(words[at : at + 500]) for at in range(0, len(words), 500)], at_once=40)
+        first = np.flatnonzero(self._word_starts[ids])
+        return ids, np.diff(first, append=len(ids))
+
     def _encode_words(self, words: list[str], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of each word after a space, as (ids, starts, lengths)."""
         number = np.fromiter((self._number.get(w, -1) for w in words), np.int64, len(words))
         fresh, old = np.flatnonzero(number < 0), np.flatnonzero(number >= 0)
-        new_ids, new_lengths = self._encode([" " + words[i] for i in fresh])
+        new_ids, new_lengths = self._encode_spaced([words[i] for i in fresh])
         new_starts = np.cumsum(new_lengths) - new_lengths
         starts, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
         starts[fresh], lengths[fresh] = new_starts, new_lengths
@@ -89,7 +108,8 @@ class TextEncoder:
 
     def _encode_pieces(self, pieces: pa.Array, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like ``_encode_words``, but a full stop or comma after a letter is encoded apart from its word."""
-        marked = pc.match_substring_regex(pieces, r"\p{L}[.,]$")
+        marked = pc.or_(pc.ends_with(pieces, "."), pc.ends_with(pieces, ","))
+        marked = pc.replace_with_mask(marked, marked, pc.match_substring_regex(pieces.filter(marked), r"\p{L}[.,]$"))
         words = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
         word = words.indices.to_numpy()
         ids, starts, lengths = self._encode_words(words.dictionary.to_pylist(), np.bincount(word, weights=seen))

@@ -26,40 +26,38 @@ _ONE_WORD = np.uint64(1 << 32)
 
 
 class _Model:
-    """Order-1 and order-2 guesses of every block and the shares they get."""
+    """Order-2 and order-1 guesses of every block and the shares they get, in two rows of each array."""
 
     def __init__(self, blocks: int):
-        self._table = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]  # (symbol + 1) * 8 + times it held
-        self._share = [np.full(blocks * 8, 2048, np.int64) for _ in range(2)]
-        self._slot0 = np.arange(blocks) * _SLOTS
-        self._share0 = np.arange(blocks) * 8
-        self._before = [np.zeros(blocks, np.int64) for _ in range(2)]
+        self._table = np.zeros(2 * blocks * _SLOTS, np.int32)  # (symbol + 1) * 8 + times it held
+        self._share = np.full(2 * blocks * 8, 2048, np.int32)
+        self._slot0 = np.arange(2 * blocks).reshape(2, blocks) * _SLOTS
+        self._share0 = np.arange(2 * blocks).reshape(2, blocks) * 8
+        self._last, self._older = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
 
     def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Shares of the order-2 and order-1 guesses of the first ``n`` blocks."""
-        last, older = self._before[0][:n], self._before[1][:n]
-        self._at = [
-            self._slot0[:n] + (((last * 40503 + older * 60493) >> 3) & (_SLOTS - 1)),
-            self._slot0[:n] + (last & (_SLOTS - 1)),
-        ]
-        self._entry = [t[at] for t, at in zip(self._table, self._at)]
-        self._share_at = [self._share0[:n] + (e & 7) for e in self._entry]
-        self._adapted = [s[at] for s, at in zip(self._share, self._share_at)]
-        second = self._adapted[0] >> (16 - _SHARE_BITS)
-        return second, (((_FULL - second) * self._adapted[1]) >> 16) + 1
-
-    def guesses(self) -> tuple[np.ndarray, np.ndarray]:
-        return (self._entry[0] >> 3) - 1, (self._entry[1] >> 3) - 1
+        last = self._last[:n]
+        self._at = self._slot0[:, :n].copy()
+        self._at[0] += ((last * 40503 + self._older[:n] * 60493) >> 3) & (_SLOTS - 1)
+        self._at[1] += last & (_SLOTS - 1)
+        self._entry = self._table.take(self._at)
+        self._share_at = self._share0[:, :n] + (self._entry & 7)
+        self._was = self._share.take(self._share_at)
+        second = (self._was[0] >> (16 - _SHARE_BITS)).astype(np.int64)
+        return second, (((_FULL - second) * self._was[1]) >> 16) + 1
+
+    def guesses(self) -> np.ndarray:
+        self._guess = (self._entry >> 3) - 1
+        return self._guess
 
     def learn(self, n: int, symbol: np.ndarray) -> None:
-        for table, share, at, entry, share_at, was in zip(
-            self._table, self._share, self._at, self._entry, self._share_at, self._adapted
-        ):
-            right = (entry >> 3) == symbol + 1
-            share[share_at] = was + ((np.where(right, _MOST, _LEAST) - was) >> 4)
-            table[at] = np.where(right, entry + ((entry & 7) < 7), (symbol + 1) << 3)
-        self._before[1][:n] = self._before[0][:n]
-        self._before[0][:n] = symbol
+        right = self._guess == symbol
+        self._share[self._share_at] = self._was + ((right * np.int32(_MOST - _LEAST) + np.int32(_LEAST) - self._was) >> 4)
+        held = np.minimum(self._entry + 1, self._entry | 7)
+        self._table[self._at] = np.where(right, held, ((symbol + 1) << 3).astype(np.int32))
+        self._older[:n] = self._last[:n]
+        self._last[:n] = symbol
 
 
 def quantise(counts: np.ndarray) -> tuple[np.ndarray, int]:

@@ -26,8 +26,10 @@ FILE_SCHEMA = "part int, piece int, n_ids long, segment binary"
 
 def pack_segment(doc_ids: list, lengths: np.ndarray, ids: np.ndarray, block: int) -> bytes:
     """One segment: the header, compressed tables (documents, ids, blocks), then the coded blocks."""
-    known, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq, bits = range_coder.quantise(counts) if len(known) else (np.zeros(0, np.int64), 0)
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    symbols = (np.cumsum(counts > 0) - 1)[ids]
+    freq, bits = range_coder.quantise(counts[known]) if len(known) else (np.zeros(0, np.int64), 0)
     words, used = range_coder.encode(symbols, freq, bits, block)
     checks = [encoding.crc32_of(ids[at : at + block]) for at in range(0, len(ids), block)]
     missing = np.fromiter((d is None for d in doc_ids), np.uint8, len(doc_ids))
