@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,7 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of each word after a space, as (ids, starts, lengths)."""
-        number = np.fromiter((self._number.get(w, -1) for w in words), np.int64, len(words))
+        number = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
         fresh, old = np.flatnonzero(number < 0), np.flatnonzero(number >= 0)
         new_ids, new_lengths = self._encode_spaced([words[i] for i in fresh])
         new_starts = np.cumsum(new_lengths) - new_lengths
@@ -112,7 +112,8 @@ class TextEncoder:
         marked = pc.replace_with_mask(marked, marked, pc.match_substring_regex(pieces.filter(marked), r"\p{L}[.,]$"))
         words = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
         word = words.indices.to_numpy()
-        ids, starts, lengths = self._encode_words(words.dictionary.to_pylist(), np.bincount(word, weights=seen))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        ids, starts, lengths = self._encode_words(distinct, np.bincount(word, weights=seen))
         mark_ids, mark_lengths = self._encode([".", ","])
         comma = pc.ends_with(pieces, ",").to_numpy(zero_copy_only=False).astype(np.int64)
         mark_starts = len(ids) + comma * mark_lengths[0]
