@@ -28,14 +28,12 @@ from cartonflow.operators import requests as rq
 from cartonflow.operators import responses as rs
 from cartonflow.operators import routing as ro
 from cartonflow.operators import sweeps as sw
+from cartonflow.plans.documents_table import DocumentsTable
 from cartonflow.plans.store import TableStore, key_join
 from cartonflow.session import cut_lineage
 from cartonflow.sources import ipc
 from cartonflow.sources.tables import IDENTITY, SCHEMAS, TABLES, Tables, normalise, read_raw
 
-T_SEQ = "seq bigint"
-
-
 def session_id_for(as_of: _dt.datetime) -> int:
     return int(as_of.strftime("%Y%m%d%H%M"))
 
@@ -124,110 +122,35 @@ def print_job_output(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- responses
 
-DOC_STATE = "carrier_docs"
-CARTON_STATE = "cartons"
-
-
-def _response_state(store: TableStore, t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Current documents and cartons: the latest published state, else the inputs."""
-    v = store.current_version("response_state")
-    if v is None:
-        return t.carrier_docs, t.cartons
-    path = store.version_path("response_state", v)
-    spark = t.spark
-    docs = spark.read.schema(SCHEMAS["carrier_docs"]).parquet(f"{path}/{DOC_STATE}")
-    cartons = spark.read.schema(SCHEMAS["cartons"]).parquet(f"{path}/{CARTON_STATE}")
-    return docs, cartons
-
-
-def _log(store: TableStore, name: str, schema) -> DataFrame | None:
-    """Responses applied so far: every committed version holds those that it added."""
-    paths = [f"{store.version_path('response_state', v)}/{name}" for v in store.committed_versions("response_state")]
-    return store.spark.read.schema(schema).parquet(*paths) if paths else None
-
-
 def apply_response_batch(
-    spark: SparkSession,
-    store: TableStore,
-    t: Tables,
-    responses: DataFrame,
-    as_of: _dt.datetime,
-    label: str,
+    store: TableStore, t: Tables, responses: DataFrame, as_of: _dt.datetime, version: int | None = None
 ) -> DataFrame:
-    """Apply responses not seen before and publish the new documents and cartons.
+    """Apply responses not seen before to documents and tracking numbers; return the current documents.
 
-    Every carton touched by the new responses is rebuilt from the original
-    documents and cartons and *all* of its events so far, in seq order, so
-    responses that arrive late are still applied in seq order.  Cartons not
-    touched keep their current rows.  Events already applied are skipped, so
-    a rerun over the same responses changes nothing.
+    Malformed responses go to the quarantine.  ``version`` numbers the change,
+    as a stream's batch id does.
     """
-    with store.lock("response_state"):
-        docs, cartons = _response_state(store, t)
-        creates_all = rs.create_responses(responses)
-        cancels_all = rs.cancel_responses(responses)
-        seen_c = _log(store, "applied_creates", creates_all.schema)
-        seen_x = _log(store, "applied_cancels", cancels_all.schema)
-        seen_m = _log(store, "applied_manifests", T_SEQ)
-        new_c = creates_all if seen_c is None else creates_all.join(seen_c.select("seq"), "seq", "left_anti")
-        new_x = cancels_all if seen_x is None else cancels_all.join(seen_x.select("seq"), "seq", "left_anti")
-        manifests = rs.manifest_responses(responses)
-        new_m = manifests if seen_m is None else manifests.join(seen_m.select("seq"), "seq", "left_anti")
-        new_c, new_x, new_m = new_c.cache(), new_x.cache(), new_m.cache()
-        try:
-            if new_c.isEmpty() and new_x.isEmpty() and new_m.isEmpty():
-                return docs
-            store.quarantine(
-                "responses",
-                new_c.filter("malformed").select("seq", "key", F.lit("malformed create").alias("reason"))
-                .unionByName(new_x.filter("malformed").select("seq", "key", F.lit("malformed cancel").alias("reason")))
-                .unionByName(new_m.filter("malformed").select("seq", "key", F.lit("malformed manifest").alias("reason"))),
-                ["seq"],
-            )
-            touched = (
-                new_c.filter(F.col("carton_number").isNotNull()).select(F.col("carton_number").alias("object_id"))
-                .union(new_x.select(F.col("key").alias("object_id")))
-                .distinct()
-            )
-            all_c = new_c if seen_c is None else new_c.unionByName(seen_c)
-            all_x = new_x if seen_x is None else new_x.unionByName(seen_x)
-            ev_c = all_c.join(touched.withColumnRenamed("object_id", "carton_number"), "carton_number", "left_semi")
-            ev_x = all_x.join(touched.withColumnRenamed("object_id", "key"), "key", "left_semi")
-            base_labels = t.carrier_docs.filter(F.col("doc_type") == "1").join(touched, "object_id", "left_semi")
-            base_cartons = t.cartons.join(touched.withColumnRenamed("object_id", "tc_lpn_id"), "tc_lpn_id", "left_semi")
-            reports = rs.manifest_reports(responses).join(new_m.select("seq"), "seq", "left_semi")
-            rebuilt_docs, rebuilt_cartons = dc.apply_responses(
-                base_labels, base_cartons, ev_c, ev_x, reports, t.shipments, as_of, id_source=docs
-            )
-            untouched_docs = docs.join(touched, "object_id", "left_anti").unionByName(
-                docs.filter(F.col("doc_type") != "1").join(touched, "object_id", "left_semi")
-            )
-            new_docs = untouched_docs.unionByName(rebuilt_docs)
-            new_cartons = cartons.join(touched.withColumnRenamed("object_id", "tc_lpn_id"), "tc_lpn_id", "left_anti").unionByName(
-                rebuilt_cartons.select(*cartons.columns)
-            )
-            version = store.next_version("response_state")
-            path = store.version_path("response_state", version)
-            new_docs.write.mode("errorifexists").parquet(f"{path}/{DOC_STATE}")
-            new_cartons.write.mode("errorifexists").parquet(f"{path}/{CARTON_STATE}")
-            new_c.write.mode("errorifexists").parquet(f"{path}/applied_creates")
-            new_x.write.mode("errorifexists").parquet(f"{path}/applied_cancels")
-            new_m.select("seq").write.mode("errorifexists").parquet(f"{path}/applied_manifests")
-            store.write_text(f"{path}/_source", label)
-            # The tables and the log of what they hold become current together, with the marker written last.
-            store.write_text(f"{path}/_SUCCESS", "")
-            return spark.read.schema(SCHEMAS["carrier_docs"]).parquet(f"{path}/{DOC_STATE}")
-        finally:
-            new_c.unpersist()
-            new_x.unpersist()
-            new_m.unpersist()
+    creates, cancels = rs.create_responses(responses).cache(), rs.cancel_responses(responses).cache()
+    manifests = rs.manifest_responses(responses)
+    try:
+        malformed = [
+            rows.filter("malformed").select("seq", "key", F.lit(f"malformed {kind}").alias("reason"))
+            for kind, rows in (("create", creates), ("cancel", cancels), ("manifest", manifests))
+        ]
+        store.quarantine("responses", functools.reduce(DataFrame.unionByName, malformed), ["seq"])
+        table = DocumentsTable(store, t)
+        table.apply(dc.response_events(creates, cancels, rs.manifest_reports(responses), t.shipments, as_of), version)
+        return table.documents()
+    finally:
+        creates.unpersist()
+        cancels.unpersist()
 
 
 def carrier_response_apply(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Apply every captured response in seq order to documents and tracking numbers."""
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
-    docs = apply_response_batch(spark, store, t, t.carrier_responses, as_of, "batch")
+    docs = apply_response_batch(store, t, t.carrier_responses, as_of)
     return docs.select("doc_id", "object_id", "ship_via", "doc_type", "doc_url", "print_count", "stat_code")
 
 
@@ -323,7 +246,7 @@ def trailer_invoice_run(
     )
 
 
-def trailer_settlement(spark: SparkSession, base: str) -> DataFrame:
+def trailer_settlement(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Judge load progress and store the reports of the latest manifest reply."""
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
@@ -341,8 +264,7 @@ def trailer_settlement(spark: SparkSession, base: str) -> DataFrame:
         F.max_by(F.struct("seq", "result", "malformed", "is_error"), "seq").alias("m")
     )
     reports = rs.manifest_reports(resp).join(latest.select(F.col("m.seq").alias("seq")), "seq", "left_semi")
-    new_docs = dc.manifest_append(reports, t.shipments, t.carrier_docs)
-    store.append_outbox("manifest_documents", new_docs, ["source_seq", "position"])
+    DocumentsTable(store, t).apply(dc.manifest_events(reports, t.shipments, as_of))
     added = reports.groupBy("seq").agg(F.count(F.lit(1)).alias("reports_added"))
     keys = loads.select("tc_shipment_id").union(latest.select("tc_shipment_id")).distinct()
     j = (
@@ -429,77 +351,35 @@ def warehouse_extract_load(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- single operators that write
 
 def label_upsert(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    """Upsert the latest successful create per carton and publish the documents version."""
+    """Upsert the latest successful create per carton in the documents table."""
     t = Tables(spark, base)
-    store = TableStore.for_input(spark, base)
-    ups = cut_lineage(dc.label_upsert(rs.create_responses(t.carrier_responses), t.carrier_docs), "label_upsert")
-    changes = ups.filter(F.col("action") == "update").select(
-        "doc_id", F.col("ship_via").alias("_via"), F.col("doc_url").alias("_url"), F.lit(True).alias("_upd")
-    )
-    now = ts(as_of)
-    replace = {
-        "ship_via": F.col("_via"), "doc_url": F.col("_url"), "last_updated_dttm": now, "last_updated_source": F.lit(dc.SOURCE),
-    }
-    updated = t.carrier_docs.join(changes, "doc_id", "left").select(
-        *[
-            F.when(F.col("_upd").isNotNull(), replace[c]).otherwise(F.col(c)).alias(c) if c in replace else F.col(c)
-            for c in t.carrier_docs.columns
-        ]
-    )
-    inserted = ups.filter(F.col("action") == "insert").select(
-        "doc_id", "object_id", "ship_via", F.lit("1").alias("doc_type"), "doc_url", "print_count", "stat_code",
-        now.alias("created_dttm"), now.alias("last_updated_dttm"),
-        F.lit(dc.SOURCE).alias("last_updated_source"),
-    )
-    store.publish("documents_label_upsert", updated.unionByName(inserted))
-    return ups
+    creates = cut_lineage(rs.create_responses(t.carrier_responses), "creates")
+    DocumentsTable(TableStore.for_input(spark, base), t).apply(dc.label_events(creates, as_of))
+    return dc.label_upsert(creates, t.carrier_docs)
 
 
-def tracking_update(spark: SparkSession, base: str) -> DataFrame:
-    """New tracking numbers from successful creates; publish the cartons version."""
+def tracking_update(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Store new tracking numbers from successful creates."""
     t = Tables(spark, base)
-    store = TableStore.for_input(spark, base)
-    upd = cut_lineage(dc.tracking_update(rs.create_responses(t.carrier_responses), t.cartons), "tracking_update")
-    cartons = t.cartons.join(upd.select("lpn_id", "new_tracking"), "lpn_id", "left").select(
-        *[F.coalesce("new_tracking", "tracking_nbr").alias(c) if c == "tracking_nbr" else F.col(c) for c in t.cartons.columns]
-    )
-    store.publish("cartons_tracking_update", cartons)
-    return upd
+    creates = cut_lineage(rs.create_responses(t.carrier_responses), "creates")
+    DocumentsTable(TableStore.for_input(spark, base), t).apply(dc.tracking_events(creates, as_of))
+    return dc.tracking_update(creates, t.cartons)
 
 
-def label_cancel(spark: SparkSession, base: str) -> DataFrame:
-    """Delete cancelled cartons' labels and clear their tracking, as one published version."""
+def label_cancel(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Delete cancelled cartons' labels and clear their tracking numbers, as one change."""
     t = Tables(spark, base)
-    store = TableStore.for_input(spark, base)
-    cancels = rs.cancel_responses(t.carrier_responses)
-    out = cut_lineage(dc.label_cancel(cancels, t.carrier_docs, t.cartons), "label_cancel")
-    gone = out.select(F.col("tc_lpn_id").alias("object_id"))
-    docs = t.carrier_docs.join(gone, "object_id", "left_anti").unionByName(
-        t.carrier_docs.filter(F.col("doc_type") != "1").join(gone, "object_id", "left_semi")
-    )
-    ob = (F.col("lpn_type") == 1) & (F.col("inbound_outbound_indicator") == "O")
-    cartons = t.cartons.join(out.select("tc_lpn_id", F.lit(True).alias("_c")), "tc_lpn_id", "left").select(
-        *[F.when(F.col("_c").isNotNull() & ob, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-          if c == "tracking_nbr" else F.col(c) for c in t.cartons.columns]
-    )
-    with store.lock("label_cancel"):
-        version = store.next_version("label_cancel")
-        path = store.version_path("label_cancel", version)
-        docs.write.mode("errorifexists").parquet(f"{path}/{DOC_STATE}")
-        cartons.write.mode("errorifexists").parquet(f"{path}/{CARTON_STATE}")
-        store.write_text(f"{path}/_SUCCESS", "")
-    return out
+    cancels = cut_lineage(rs.cancel_responses(t.carrier_responses), "cancels")
+    DocumentsTable(TableStore.for_input(spark, base), t).apply(dc.cancel_events(cancels, as_of))
+    return dc.label_cancel(cancels, t.carrier_docs, t.cartons)
 
 
-def manifest_append(spark: SparkSession, base: str) -> DataFrame:
+def manifest_append(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Append one manifest document per report row to the documents table."""
     t = Tables(spark, base)
-    store = TableStore.for_input(spark, base)
-    rows = cut_lineage(
-        dc.manifest_append(rs.manifest_reports(t.carrier_responses), t.shipments, t.carrier_docs), "manifest_append"
-    )
-    store.append_outbox("manifest_documents", rows, ["source_seq", "position"])
-    return rows
+    reports = cut_lineage(rs.manifest_reports(t.carrier_responses), "reports")
+    DocumentsTable(TableStore.for_input(spark, base), t).apply(dc.manifest_events(reports, t.shipments, as_of))
+    return dc.manifest_append(reports, t.shipments, t.carrier_docs)
 
 
 def _publish_messages(store: TableStore, t: Tables, name: str, new_refs: DataFrame) -> None:

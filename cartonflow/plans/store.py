@@ -63,7 +63,7 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def _children(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
             return []
@@ -95,7 +95,7 @@ class TableStore:
 
     def _version_numbers(self, name: str, committed: bool) -> list[int]:
         out = []
-        for child in self._children(self.table_dir(name)):
+        for child in self.children(self.table_dir(name)):
             if child.startswith("v=") and child[2:].isdigit():
                 n = int(child[2:])
                 if not committed or self.exists(f"{self.table_dir(name)}/{child}/_SUCCESS"):
@@ -142,7 +142,7 @@ class TableStore:
         Of several runs that try for one number, the first to create it wins.
         """
         folder = f"{self.root}/locks/{name}"
-        newest = max((int(c) for c in self._children(folder) if c.isdigit()), default=0)
+        newest = max((int(c) for c in self.children(folder) if c.isdigit()), default=0)
         if newest:
             fs, p = self._fs(f"{folder}/{newest}")
             if fs.exists(p) and time.time() - fs.getFileStatus(p).getModificationTime() / 1000 < lease_hours * 3600:
@@ -164,7 +164,7 @@ class TableStore:
     def _append(self, kind: str, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
         path = f"{self.root}/{kind}/{name}"
         new = df
-        if self.exists(f"{path}/_SUCCESS") or self._children(path):
+        if self.exists(f"{path}/_SUCCESS") or self.children(path):
             seen = self.spark.read.schema(df.schema).parquet(path).select(*keys)
             new = key_join(df, seen, keys, "left_anti")
         new.write.mode("append").parquet(path)
