@@ -9,19 +9,26 @@ Rather than eight joins, every per-shipment fact is joined once onto the
 history rows, the row is carried as one struct column ``r``, and each step
 is a projection that replaces ``r`` where the step applies.  The only
 shuffles are those that build the facts.
+
+Which shipments a step can change shows in the history rows and the shipment
+headers alone.  They are found first, and cartons, lines, log and ASNs are
+limited to them, so shipments verified long ago cost nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonflow import config
 from cartonflow.functions.columns import ts
+from cartonflow.functions.semijoin import limit_to
 from cartonflow.operators import shipments as sh
-from cartonflow.operators.asn import AsnFacts
+from cartonflow.operators.asn import QTY_T, AsnFacts
 from cartonflow.session import cut_lineage
 
 H = sh.HISTORY_COLUMNS
@@ -44,17 +51,36 @@ class HistoryFacts:
         item_bom: DataFrame,
         activity_log: DataFrame,
         wms_codes: DataFrame,
-        asn_messages: DataFrame | None = None,
+        asn_messages: DataFrame | AsnFacts | None = None,
         as_of: _dt.datetime = config.DEFAULT_AS_OF,
         whse: str = config.DEFAULT_WHSE,
     ):
-        self.as_of = as_of
+        """``asn_messages`` may be given as facts already derived from them."""
+        self.as_of, self.whse = as_of, whse
         self.shipments = shipments
+        self.inputs = (cartons, carton_lines, item_bom, activity_log)
         self.facts = sh.shipment_fact_table(cartons, carton_lines, item_bom)
         self.close_agg = sh.close_time_aggregates(shipments, activity_log, whse)
         self.wms_codes = wms_codes
         self.first_shipped = sh.first_shipped(cartons)
-        self.asn = AsnFacts(asn_messages) if asn_messages is not None else None
+        self.asn = AsnFacts(asn_messages) if isinstance(asn_messages, DataFrame) else asn_messages
+
+    def limited_to(self, keys: DataFrame) -> HistoryFacts:
+        """The facts of the given shipments only, from inputs cut down to them."""
+        cartons, lines, bom, log = self.inputs
+        cartons = limit_to(cartons, keys, "tc_shipment_id")
+        loaded = cut_lineage(sh.loaded_cartons(cartons).select("lpn_id"), "loaded")
+        return HistoryFacts(
+            limit_to(self.shipments, keys, "tc_shipment_id"),
+            cartons,
+            limit_to(lines, loaded, "lpn_id"),
+            bom,
+            limit_to(log, keys.withColumnRenamed("tc_shipment_id", "ref_field_1"), "ref_field_1"),
+            self.wms_codes,
+            self.asn,
+            self.as_of,
+            self.whse,
+        )
 
     def shipment_side(self) -> DataFrame:
         """One row per shipment: header, route and partner, status and invoiced count."""
@@ -248,21 +274,48 @@ def cond_final_refresh(as_of, shipment=None) -> Column:
     )
 
 
+def cond_any(as_of, shipment=None) -> Column:
+    """Stored rows that some step of a cycle changes; all others pass through it as they are."""
+    steps = (cond_insert_new, cond_cancel, cond_close, cond_invoice, cond_reverify)
+    dated = (cond_refresh_open, cond_refresh_closed, cond_final_refresh)
+    hit = [F.coalesce(c, F.lit(False)) for c in (*(f(shipment) for f in steps), *(f(as_of, shipment) for f in dated))]
+    return functools.reduce(or_, hit)
+
+
+def affected_shipments(history: DataFrame, shipments: DataFrame, cond: Column) -> DataFrame:
+    """``tc_shipment_id`` of the shipments that meet a step's condition."""
+    rows = history.select("tc_shipment_id", F.struct(*H).alias("r"), F.lit(True).alias("has_hist"))
+    heads = shipments.select(
+        "tc_shipment_id", F.col("shipment_status").alias("s_status"), F.col("invoiced_lpn_count").alias("s_invoiced"), F.lit(True).alias("s_exists")
+    )
+    both = rows.join(heads, "tc_shipment_id", "full").fillna(False, ["has_hist", "s_exists"])
+    return cut_lineage(both.filter(cond).select("tc_shipment_id").distinct(), "affected")
+
+
+def _affected_state(history: DataFrame, hf: HistoryFacts, cond: Column, extra_dates: dict[str, Column] | None = None) -> DataFrame:
+    """The rows that meet ``cond``, with all facts attached."""
+    keys = affected_shipments(history, hf.shipments, cond)
+    return hf.limited_to(keys).state(limit_to(history, keys, "tc_shipment_id"), extra_dates).filter(cond)
+
+
 # ---------------------------------------------------------------- ASN checks
 
-def _check_outcome(start: Column, ck_ok: Column, po_ok: Column, strict: bool) -> tuple[Column, Column, Column]:
+def _check_outcome(start: Column, ck_ok: Column, po_qty: Column, nominal: Column, strict: bool) -> tuple[Column, Column, Column, Column]:
     """Status after the ASN checks that a row at ``start`` receives.
 
     Rows at 81 or 82 get the carton check, then the PO check (in strict mode
     only when the carton check passed).  Rows at 83 or 84 get the PO check.
-    Returns the new status, whether the carton check ran and whether the PO
-    check ran.
+    Messages are read only for rows at 83 or 84 by then; a row that failed the
+    carton check has a PO quantity of 0.  Returns the new status, whether the
+    carton check ran, whether the PO check ran and the PO quantity it used.
     """
     ck_ran = start.isin(81, 82)
     after_ck = F.when(ck_ran, F.when(ck_ok, F.lit(83)).otherwise(F.lit(82))).otherwise(start)
     po_ran = start.isin(81, 82, 83, 84) if not strict else after_ck.isin(83, 84)
+    used = F.when(after_ck.isin(83, 84), po_qty).otherwise(F.lit(0).cast(QTY_T))
+    po_ok = F.coalesce(used == nominal, F.lit(False))
     final = F.when(po_ran, F.when(po_ok, F.lit(85)).otherwise(F.lit(84))).otherwise(after_ck)
-    return final, ck_ran, po_ran
+    return final, ck_ran, po_ran, used
 
 
 _FLAG = {81: "K", 82: "K", 83: "L", 84: "O", 85: "Y"}
@@ -285,8 +338,8 @@ def _checks(prefix: str, cartons: Column, nominal: Column) -> tuple[Column, Colu
 
 def _checked(w: DataFrame, start: Column, strict: bool, prefix: str) -> DataFrame:
     """Apply the ASN checks to every row of ``w`` (its ``r`` starting at ``start``)."""
-    ck_ok, po_ok = _checks(prefix, _r("cartons"), _r("nominal_qty"))
-    final, ck_ran, po_ran = _check_outcome(start, ck_ok, po_ok, strict)
+    ck_ok, _ = _checks(prefix, _r("cartons"), _r("nominal_qty"))
+    final, ck_ran, _, _ = _check_outcome(start, ck_ok, F.col(f"{prefix}_po_qty"), _r("nominal_qty"), strict)
     r = F.col("r")
     return w.select(
         "*",
@@ -333,7 +386,8 @@ def history_cycle_state(
     row content is then chosen once: the fresh snapshot for rebuilt rows,
     else the stored row, with the final refresh laid on top.  A shipment is
     checked against its ASNs with one cut-off date per cycle: the newly set
-    invoice date when it is invoiced now, else the one it already has.
+    invoice date when it is invoiced now, else the one it already has.  Rows
+    that no step changes carry nothing but themselves.
     """
     as_of = hf.as_of
     now = ts(as_of)
@@ -341,7 +395,9 @@ def history_cycle_state(
     key = _key_filter(shipment)
     s = F.col("s_status")
     snap_status = F.col("snap")["shipment_status"]
-    w = hf.state(history)
+    keys = affected_shipments(history, hf.shipments, cond_any(as_of, shipment))
+    unchanged = history.join(keys, "tc_shipment_id", "left_anti").select("tc_shipment_id", F.struct(*H).alias("r"))
+    w = hf.limited_to(keys).state(limit_to(history, keys, "tc_shipment_id"))
 
     ev_insert = ~F.col("has_hist") & F.col("s_exists") & key
     w = w.select("*", ev_insert.alias("ev_insert"))
@@ -376,30 +432,28 @@ def history_cycle_state(
     ev_inv = F.col("ev_invoice")
     asn_cartons, asn_qty, po_qty = _pick(ev_inv, "asn_cartons"), _pick(ev_inv, "asn_qty"), _pick(ev_inv, "po_qty")
     ck_ok = F.coalesce((asn_cartons == b["cartons"]) & (asn_qty == b["nominal_qty"]), F.lit(False))
-    po_ok = F.coalesce(po_qty == b["nominal_qty"], F.lit(False))
-    st6_inv, ck6, po6 = _check_outcome(F.lit(81), ck_ok, po_ok, strict)
+    st6_inv, ck6, po6, used6 = _check_outcome(F.lit(81), ck_ok, po_qty, b["nominal_qty"], strict)
     st6 = F.when(ev_inv, st6_inv).otherwise(b["shipment_status"])
     w = w.select(
         "*",
         st6.alias("st6"),
-        ck_ok.alias("_ck_ok"), po_ok.alias("_po_ok"),
+        ck_ok.alias("_ck_ok"), used6.alias("_used6"),
         asn_cartons.alias("_asn_cartons"), asn_qty.alias("_asn_qty"), po_qty.alias("_po_qty"),
         F.when(ev_inv, F.col("first_shipped")).otherwise(b["invoice_date"]).alias("inv7"),
     )
     ev_rv = live & (s == 80) & F.col("st6").between(81, 84)
     w = w.select("*", ev_rv.alias("ev_reverify"))
     ev_rv = F.col("ev_reverify")
-    st7_rv, ck7, po7 = _check_outcome(F.col("st6"), F.col("_ck_ok"), F.col("_po_ok"), strict)
+    st7_rv, ck7, po7, used7 = _check_outcome(F.col("st6"), F.col("_ck_ok"), F.col("_po_qty"), b["nominal_qty"], strict)
     st6_inv_ck = ev_inv & ck6
     ck_ran = st6_inv_ck | (ev_rv & ck7)
-    po_ran = (ev_inv & po6) | (ev_rv & po7)
     w = w.select(
         "*",
         F.when(ev_rv, st7_rv).otherwise(F.col("st6")).alias("st7"),
         F.when(ck_ran, F.col("_ck_ok")).alias("carton_check_passed"),
         F.when(ck_ran, F.col("_asn_cartons")).alias("ck_asn_cartons"),
         F.when(ck_ran, F.col("_asn_qty")).alias("ck_asn_qty"),
-        F.when(po_ran, F.col("_po_qty")).alias("ck_po_qty"),
+        F.when(ev_rv & po7, used7).when(ev_inv & po6, F.col("_used6")).alias("ck_po_qty"),
     )
     ev_final = live & _final_window(as_of, F.col("st7"), b["last_updated_dttm"], F.col("inv7"))
     w = w.select("*", ev_final.alias("ev_final"))
@@ -423,7 +477,7 @@ def history_cycle_state(
         b["close_date_first"]
     )
     w = w.withColumn("r", F.struct(*[fields[c].alias(c) for c in H]))
-    return w.filter(F.col("has_hist") | F.col("ev_insert"))
+    return w.filter(F.col("has_hist") | F.col("ev_insert")).unionByName(unchanged, allowMissingColumns=True)
 
 
 def history_cycle(history: DataFrame, hf: HistoryFacts, strict: bool = False, shipment: str | None = None) -> DataFrame:
@@ -468,8 +522,7 @@ def asn_discrepancy_report(state: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- single steps
 
 def _single_rebuild(history: DataFrame, hf: HistoryFacts, cond: Column) -> DataFrame:
-    w = hf.state(history).filter(cond)
-    return output(w.withColumn("r", F.col("snap")))
+    return output(_affected_state(history, hf, cond).withColumn("r", F.col("snap")))
 
 
 def history_insert_new(history, hf, shipment=None):
@@ -494,7 +547,7 @@ def history_refresh_closed(history, hf, shipment=None):
 
 def history_invoice(history, hf, strict=False, shipment=None):
     """Rebuild closed shipments with invoiced output, then mark them invoiced."""
-    w = hf.state(history).filter(cond_invoice(shipment))
+    w = _affected_state(history, hf, cond_invoice(shipment))
     w = w.withColumn("r", _marked(F.col("snap"), F.col("first_shipped")))
     return output(_checked(w, F.lit(81), strict, "f"), ("carton_check_passed",))
 
@@ -503,11 +556,11 @@ def mark_invoiced(history, hf, invoice_date: _dt.datetime | None = None, strict=
     """Standalone: history rows at 80 whose shipment has invoiced output."""
     cond = F.col("has_hist") & (_r("shipment_status") == 80) & _invoiced(True) & _key_filter(shipment)
     if invoice_date is not None:
-        w = hf.state(history, {"g": ts(invoice_date)}).filter(cond)
+        w = _affected_state(history, hf, cond, {"g": ts(invoice_date)})
         date, prefix = ts(invoice_date), "g"
         w = w.withColumn("r", _marked(F.col("r"), date))
     else:
-        w = hf.state(history).filter(cond)
+        w = _affected_state(history, hf, cond)
         use_first = F.col("first_shipped").isNotNull()
         for part in ("asn_cartons", "asn_qty", "po_qty"):
             w = w.withColumn(f"d_{part}", F.when(use_first, F.col(f"f_{part}")).otherwise(F.col(f"h_{part}")))
@@ -517,12 +570,12 @@ def mark_invoiced(history, hf, invoice_date: _dt.datetime | None = None, strict=
 
 
 def history_reverify(history, hf, strict=False, shipment=None):
-    w = hf.state(history).filter(cond_reverify(shipment))
+    w = _affected_state(history, hf, cond_reverify(shipment))
     return output(_checked(w, _r("shipment_status"), strict, "h"), ("carton_check_passed",))
 
 
 def history_final_refresh(history, hf, shipment=None):
-    w = hf.state(history).filter(cond_final_refresh(hf.as_of, shipment))
+    w = _affected_state(history, hf, cond_final_refresh(hf.as_of, shipment))
     return output(w.withColumn("r", stats_refresh(header_refresh_row(F.col("r"), False))))
 
 

@@ -46,6 +46,7 @@ def bom_per_pack(item_bom: DataFrame) -> DataFrame:
     return item_bom.groupBy(F.col("item_id_hdr").alias("item_id")).agg(
         F.sum(F.col("quantity_dtl") * F.col("unit_weight_dtl")).cast("decimal(20,6)").alias("unit_weight"),
         F.sum("quantity_dtl").cast("decimal(16,2)").alias("unit_quantity"),
+        F.lit(True).alias("in_bom"),
     )
 
 
@@ -70,7 +71,7 @@ def carton_facts(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFram
     per_item = lines.groupBy("lpn_id", "item_id").agg(F.sum("size_value").cast("decimal(12,2)").alias("size"))
     bom = bom_per_pack(item_bom)
     joined = per_item.join(bom, "item_id", "left")
-    has_bom = F.col("unit_quantity").isNotNull()
+    has_bom = F.col("in_bom").isNotNull()
     per_carton = joined.groupBy("lpn_id").agg(
         F.sum("size").alias("nominal"),
         F.sum(F.when(has_bom, F.col("size") * F.col("unit_weight"))).alias("weight"),

@@ -86,3 +86,31 @@ def test_every_history_row_survives_the_cycle(spark, sf001):
     new = {r[0] for r in t.shipments.join(t.shipment_history, "tc_shipment_id", "left_anti").select("tc_shipment_id").collect()}
     assert ids == before | new
     assert out.groupBy("tc_shipment_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_verified_shipments_add_no_rows_to_the_joins(spark, sf001):
+    t = Tables(spark, sf001)
+    as_of = dt.datetime(2026, 12, 1, 6, 0)
+    hit = hi.affected_shipments(t.shipment_history, t.shipments, hi.cond_any(as_of))
+    every = t.shipments.count()
+    assert 0 < hit.count() < every
+    lines = lambda history: _facts(t, as_of).limited_to(hi.affected_shipments(history, t.shipments, hi.cond_any(as_of))).inputs[1].count()
+    done = t.shipment_history.withColumn("shipment_status", F.when(F.col("shipment_status") > 80, F.lit(85)).otherwise(F.col("shipment_status")))
+    assert lines(done) < lines(t.shipment_history) < t.carton_lines.count()
+
+
+def test_failed_carton_check_leaves_no_purchase_order_quantity(spark, sf001):
+    t = Tables(spark, sf001)
+    hf = _facts(t, dt.datetime(2026, 12, 1, 6, 0))
+    for rows in (hi.history_invoice(t.shipment_history, hf), hi.history_reverify(t.shipment_history, hf)):
+        failed = rows.filter("carton_check_passed = false")
+        assert failed.count() > 0
+        assert failed.filter("shipment_status = 85 and nominal_qty <> 0").count() == 0
+
+
+def test_cycle_reads_no_purchase_orders_for_rows_stored_at_81_and_82(spark, sf001):
+    t = Tables(spark, sf001)
+    stored = t.shipment_history.filter("shipment_status in (81, 82)").select("tc_shipment_id")
+    state = hi.history_cycle_state(t.shipment_history, _facts(t, dt.datetime(2026, 12, 1, 6, 0))).join(stored, "tc_shipment_id", "left_semi")
+    failed = state.filter("carton_check_passed = false and ev_reverify").select("r.shipment_status", "r.nominal_qty", "ck_po_qty").collect()
+    assert failed and all(r.ck_po_qty == 0 and (r.shipment_status == 84 or r.nominal_qty == 0) for r in failed)
