@@ -1,17 +1,17 @@
-"""Limit a large table to a set of keys before anything else happens to it."""
+"""Join a table of checked size to large ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_KEYS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 
-def limit_to(rows: DataFrame, keys: DataFrame, on: str, most: int = BROADCAST_KEYS) -> DataFrame:
-    """Rows whose ``on`` is among the materialised ``keys``.
+def sized(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialised ``keys``, marked for broadcast if there are at most ``most``.
 
-    Up to ``most`` keys are broadcast, so that other rows are dropped where they
-    are scanned; more keys meet the rows in a shuffle.
+    Rows without a key are then dropped where they are scanned; more keys meet
+    the rows in a shuffle.
     """
-    return rows.join(F.broadcast(keys) if keys.count() <= most else keys, on, "left_semi")
+    return F.broadcast(keys) if keys.count() <= most else keys

@@ -7,6 +7,8 @@ the final per-shipment sums group rows.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,8 +143,8 @@ def _po_values(asns: Column) -> Column:
     )
 
 
-def message_stats(msgs: DataFrame) -> DataFrame:
-    """Per-message totals of carton-level and purchase-order messages, in one pass.
+def message_totals(msgs: DataFrame) -> DataFrame:
+    """One row per message: its reference and its totals, in one pass over the parsed payloads.
 
     Carton-level: rows are LPN x LPNDetail pairs over all ASNs; ``n`` counts
     distinct LPNIDs and ``q`` sums rounded quantities.  The message is
@@ -150,7 +152,7 @@ def message_stats(msgs: DataFrame) -> DataFrame:
     shipment among those rows.  Purchase-order: ``n_vals`` ShippedQty values,
     ``n_nonnull`` of them not NULL, ``po_sum`` their rounded sum.
     """
-    m = msgs.filter(F.col("msg_type").isin(CARTON_ASN, PO_ASN) & F.col("reference_id").isNotNull()).select(
+    m = msgs.select(
         "message_id", "msg_type", "reference_id", "created_dttm", "malformed",
         F.when(F.col("msg_type") == CARTON_ASN, _carton_rows(F.col("asns"))).alias("rows"),
         F.when(F.col("msg_type") == PO_ASN, _po_values(F.col("asns"))).alias("vals"),
@@ -164,6 +166,7 @@ def message_stats(msgs: DataFrame) -> DataFrame:
     is_carton = F.col("msg_type") == CARTON_ASN
     return m.select(
         "message_id",
+        "msg_type",
         "reference_id",
         "created_dttm",
         is_carton.alias("is_carton"),
@@ -221,12 +224,26 @@ def asn_results(keys: DataFrame, date_cols: list[str], stats: DataFrame) -> Data
 
 
 class AsnFacts:
-    """Parsed, backfilled messages and their per-message statistics."""
-
-    def __init__(self, asn_messages: DataFrame):
-        self.parsed = parsed_messages(asn_messages)
-        self.messages = backfilled(self.parsed)
-        self.stats = message_stats(self.messages)
+    """Per-message totals of carton-level and purchase-order messages that name a shipment."""
+
+    def __init__(self, asn_messages: DataFrame | None = None, totals: DataFrame | None = None):
+        """From messages, or from ``message_totals`` of them that were stored before."""
+        self._messages, self._totals = asn_messages, totals
+
+    @functools.cached_property
+    def stats(self) -> DataFrame:
+        totals = self._totals
+        if totals is None:
+            totals = message_totals(backfilled(parsed_messages(self._messages)))
+        return totals.filter(F.col("msg_type").isin(CARTON_ASN, PO_ASN) & F.col("reference_id").isNotNull()).drop("msg_type")
+
+    def limited_to(self, shipments: DataFrame) -> AsnFacts:
+        """Facts that suffice for the given ``tc_shipment_id``; messages for others aren't parsed."""
+        if self._messages is None:
+            return self
+        named = self._messages.filter(~is_blank("reference_id"))
+        own = named.join(shipments, F.col("reference_id") == shipments["tc_shipment_id"], "left_semi")
+        return AsnFacts(own.unionByName(self._messages.filter(is_blank("reference_id"))))
 
     def results(self, keys: DataFrame, date_cols: list[str]) -> DataFrame:
         return asn_results(keys, date_cols, self.stats)

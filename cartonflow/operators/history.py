@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cartonflow import config
 from cartonflow.functions.columns import ts
-from cartonflow.functions.semijoin import limit_to
+from cartonflow.functions.semijoin import sized
 from cartonflow.operators import shipments as sh
 from cartonflow.operators.asn import QTY_T, AsnFacts
 from cartonflow.session import cut_lineage
@@ -59,25 +59,34 @@ class HistoryFacts:
         self.as_of, self.whse = as_of, whse
         self.shipments = shipments
         self.inputs = (cartons, carton_lines, item_bom, activity_log)
-        self.facts = sh.shipment_fact_table(cartons, carton_lines, item_bom)
-        self.close_agg = sh.close_time_aggregates(shipments, activity_log, whse)
         self.wms_codes = wms_codes
-        self.first_shipped = sh.first_shipped(cartons)
         self.asn = AsnFacts(asn_messages) if isinstance(asn_messages, DataFrame) else asn_messages
 
+    @functools.cached_property
+    def facts(self) -> DataFrame:
+        return sh.shipment_fact_table(*self.inputs[:3])
+
+    @functools.cached_property
+    def close_agg(self) -> DataFrame:
+        return sh.close_time_aggregates(self.shipments, self.inputs[3], self.whse)
+
+    @functools.cached_property
+    def first_shipped(self) -> DataFrame:
+        return sh.first_shipped(self.inputs[0])
+
     def limited_to(self, keys: DataFrame) -> HistoryFacts:
-        """The facts of the given shipments only, from inputs cut down to them."""
+        """The facts of the given shipments only, from inputs cut down to them; see ``sized`` for ``keys``."""
         cartons, lines, bom, log = self.inputs
-        cartons = limit_to(cartons, keys, "tc_shipment_id")
-        loaded = cut_lineage(sh.loaded_cartons(cartons).select("lpn_id"), "loaded")
+        cartons = cartons.join(keys, "tc_shipment_id", "left_semi")
+        loaded = sized(cut_lineage(sh.loaded_cartons(cartons).select("lpn_id"), "loaded"))
         return HistoryFacts(
-            limit_to(self.shipments, keys, "tc_shipment_id"),
+            self.shipments.join(keys, "tc_shipment_id", "left_semi"),
             cartons,
-            limit_to(lines, loaded, "lpn_id"),
+            lines.join(loaded, "lpn_id", "left_semi"),
             bom,
-            limit_to(log, keys.withColumnRenamed("tc_shipment_id", "ref_field_1"), "ref_field_1"),
+            log.join(keys, F.col("ref_field_1") == keys["tc_shipment_id"], "left_semi"),
             self.wms_codes,
-            self.asn,
+            self.asn and self.asn.limited_to(keys),
             self.as_of,
             self.whse,
         )
@@ -283,19 +292,19 @@ def cond_any(as_of, shipment=None) -> Column:
 
 
 def affected_shipments(history: DataFrame, shipments: DataFrame, cond: Column) -> DataFrame:
-    """``tc_shipment_id`` of the shipments that meet a step's condition."""
+    """``tc_shipment_id`` of the shipments that meet a step's condition, ready to be joined."""
     rows = history.select("tc_shipment_id", F.struct(*H).alias("r"), F.lit(True).alias("has_hist"))
     heads = shipments.select(
         "tc_shipment_id", F.col("shipment_status").alias("s_status"), F.col("invoiced_lpn_count").alias("s_invoiced"), F.lit(True).alias("s_exists")
     )
     both = rows.join(heads, "tc_shipment_id", "full").fillna(False, ["has_hist", "s_exists"])
-    return cut_lineage(both.filter(cond).select("tc_shipment_id").distinct(), "affected")
+    return sized(cut_lineage(both.filter(cond).select("tc_shipment_id").distinct(), "affected"))
 
 
 def _affected_state(history: DataFrame, hf: HistoryFacts, cond: Column, extra_dates: dict[str, Column] | None = None) -> DataFrame:
     """The rows that meet ``cond``, with all facts attached."""
     keys = affected_shipments(history, hf.shipments, cond)
-    return hf.limited_to(keys).state(limit_to(history, keys, "tc_shipment_id"), extra_dates).filter(cond)
+    return hf.limited_to(keys).state(history.join(keys, "tc_shipment_id", "left_semi"), extra_dates).filter(cond)
 
 
 # ---------------------------------------------------------------- ASN checks
@@ -397,7 +406,8 @@ def history_cycle_state(
     snap_status = F.col("snap")["shipment_status"]
     keys = affected_shipments(history, hf.shipments, cond_any(as_of, shipment))
     unchanged = history.join(keys, "tc_shipment_id", "left_anti").select("tc_shipment_id", F.struct(*H).alias("r"))
-    w = hf.limited_to(keys).state(limit_to(history, keys, "tc_shipment_id"))
+    # One row per affected shipment; written once so that the steps below plan and compile apart from the facts.
+    w = cut_lineage(hf.limited_to(keys).state(history.join(keys, "tc_shipment_id", "left_semi")), "facts")
 
     ev_insert = ~F.col("has_hist") & F.col("s_exists") & key
     w = w.select("*", ev_insert.alias("ev_insert"))
@@ -601,7 +611,7 @@ def header_refresh(history, hf, any_change: bool = False):
 
 
 def carton_asn_reconcile(history, hf):
-    w = hf.state(history).filter(F.col("has_hist") & _r("shipment_status").isin(81, 82))
+    w = _affected_state(history, hf, F.col("has_hist") & _r("shipment_status").isin(81, 82))
     ok, _ = _checks("h", _r("cartons"), _r("nominal_qty"))
     return w.select(
         "tc_shipment_id",
@@ -614,7 +624,7 @@ def carton_asn_reconcile(history, hf):
 
 
 def po_asn_reconcile(history, hf):
-    w = hf.state(history).filter(F.col("has_hist") & _r("shipment_status").isin(83, 84))
+    w = _affected_state(history, hf, F.col("has_hist") & _r("shipment_status").isin(83, 84))
     _, ok = _checks("h", _r("cartons"), _r("nominal_qty"))
     return w.select(
         "tc_shipment_id",

@@ -165,6 +165,14 @@ def message_audit_append(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
+def stored_message_totals(store: TableStore, messages: DataFrame) -> DataFrame:
+    """Totals of every ASN message, kept between runs; only payloads that arrived since are parsed."""
+    name, keys = "asn_totals", ["message_id"]
+    known = store.read_outbox(name)
+    new = messages if known is None else messages.join(known.select(*keys), keys, "left_anti")
+    return store.append_outbox(name, an.message_totals(an.backfilled(an.parsed_messages(new))), keys)
+
+
 def history_maintenance_run(
     spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF, strict: bool = False
 ) -> DataFrame:
@@ -172,16 +180,12 @@ def history_maintenance_run(
     t = Tables(spark, base)
     store = TableStore.for_input(spark, base)
     with store.lock("shipment_history"):
-        parsed = an.parsed_messages(t.asn_messages)
-        backfilled = an.backfilled(parsed)
-        msg_cols = [f.name for f in SCHEMAS["asn_messages"].fields]
-        msgs_path = store.publish(
-            "asn_messages",
-            t.asn_messages.drop("reference_id").join(backfilled.select("message_id", "reference_id"), "message_id").select(*msg_cols),
-        )
-        messages = spark.read.schema(SCHEMAS["asn_messages"]).parquet(msgs_path)
+        totals = stored_message_totals(store, t.asn_messages)
+        references = totals.select("message_id", "reference_id")
+        columns = [f.name for f in SCHEMAS["asn_messages"].fields]
+        store.publish("asn_messages", t.asn_messages.drop("reference_id").join(references, "message_id").select(*columns))
         hf = hi.HistoryFacts(
-            t.shipments, t.cartons, t.carton_lines, t.item_bom, t.activity_log, t.wms_codes, messages, as_of=as_of
+            t.shipments, t.cartons, t.carton_lines, t.item_bom, t.activity_log, t.wms_codes, an.AsnFacts(totals=totals), as_of=as_of
         )
         # The cycle always starts from the input history, so a rerun with the
         # same as_of over the same inputs publishes the same table.

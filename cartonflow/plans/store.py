@@ -174,6 +174,10 @@ class TableStore:
         """Append rows whose key is not yet in the outbox; return the whole outbox."""
         return self._append("outbox", name, df, keys)
 
+    def read_outbox(self, name: str) -> DataFrame | None:
+        path = self.outbox_path(name)
+        return self.spark.read.parquet(path) if self.exists(f"{path}/_SUCCESS") else None
+
     def quarantine(self, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
         """Append rejected rows (with their reason) to the quarantine of ``name``."""
         return self._append("quarantine", name, df, keys)

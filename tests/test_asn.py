@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cartonflow.operators import asn
-from cartonflow.sources.tables import SCHEMAS
+from cartonflow.plans import jobs
+from cartonflow.plans.store import TableStore
+from cartonflow.sources.tables import SCHEMAS, Tables
 
 T = dt.datetime(2026, 11, 1)
 
@@ -82,3 +86,23 @@ def test_reconcile_totals(spark):
     cs2 = r["CS2"]
     assert (cs2.h_asn_cartons, cs2.h_asn_qty) == (1, None)
     assert (cs2.f_asn_cartons, cs2.f_asn_qty) == (0, Decimal(0))
+
+
+def test_later_runs_parse_only_new_payloads(spark, sf0001, monkeypatch, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    messages = Tables(spark, sf0001).asn_messages
+    parsed, read = asn.parsed_messages, []
+
+    def counted(new):
+        read.append(new.count())
+        return parsed(new)
+
+    monkeypatch.setattr(asn, "parsed_messages", counted)
+    late = F.col("message_id") % 5 == 0
+    jobs.stored_message_totals(store, messages.where(~late))
+    for _ in range(2):
+        totals = jobs.stored_message_totals(store, messages)
+    assert read == [messages.where(~late).count(), messages.where(late).count(), 0]
+    monkeypatch.undo()
+    whole = asn.message_totals(asn.backfilled(asn.parsed_messages(messages)))
+    assert totals.count() == whole.count() and totals.exceptAll(whole).count() == 0
