@@ -23,13 +23,13 @@ BETWEEN_ENTRIES = r"(?<![ \t])[ \t]++[-–—·•/|»›>~:]++[ \t]+"
 ENTRY = r"^\s*+(?=.{2,40}$)\p{Lu}[^\s.!?:;,…。！？；：，]*( +[^\s.!?:;,…。！？；：，]+){0,2}\s*$"
 #: So many entries in a row are a menu.
 MENU = 4
-#: Phrases of lines that sites repeat below or above their text.
+#: Phrases of lines that sites repeat below or above their text; a dot stands for an accented letter in either case.
 BOILERPLATE = (
-    r"(?iU)\b(all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy"
+    r"(?i)\b(all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy"
     r"|cookie (policy|settings)|enable javascript|subscribe to our newsletter|powered by wordpress"
-    r"|alle rechte vorbehalten|datenschutzerklärung|allgemeine geschäftsbedingungen|newsletter abonnieren"
-    r"|tous droits réservés|politique de confidentialité|mentions légales|conditions d.utilisation"
-    r"|todos los derechos reservados|política de privacidad|aviso legal|términos de uso)\b"
+    r"|alle rechte vorbehalten|datenschutzerkl.rung|allgemeine gesch.ftsbedingungen|newsletter abonnieren"
+    r"|tous droits r.serv.s|mentions l.gales|conditions d.utilisation"
+    r"|todos los derechos reservados|pol.tica de privacidad|aviso legal|t.rminos de uso)\b"
 )
 
 
