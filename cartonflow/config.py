@@ -89,7 +89,7 @@ EXPORT_TERMS = (
 )
 
 # Fixed fields of every ship unit in a create request.
-BILLING_ACCOUNT_ID = "ADC"
+BILLING_ACCOUNT_ID = "DC01"
 SHIP_UNIT_STATUS = "LABELED"
 LABEL_OUTPUT_FILE_TYPE = "Buffer"
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonflow import config
-from cartonflow.functions.columns import ts
 from cartonflow.operators import asn as an
 from cartonflow.operators import documents as dc
 from cartonflow.operators import history as hi
