@@ -1,11 +1,13 @@
 """Find credentials in texts, also those that only show when their parts stand together.
 
-Everything is built from Spark's own functions and works within a row.
+Everything is built from Spark's own functions.  Texts are searched where they
+are read; only the places of the matches are shuffled, to find which parts
+stand near each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartonflow.llm.quality import let
@@ -24,54 +26,74 @@ WEAK = {
     "endpoint": (r"""((?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp)://[^\s"'<>]+)""", 8),
 }
 KINDS = [*STRONG, *WEAK]
+#: Stands for the text itself, so that texts without findings stay in the result.
+_TEXT = len(KINDS)
 
 
-def spans_of(text: Column, kind: str) -> Column:
-    """Leftmost non-overlapping matches of a kind: an array of ``start``, ``kind`` (its place in ``KINDS``) and ``end``.
+def matches_of(text: Column, kind: str) -> Column:
+    """Leftmost non-overlapping matches of a kind, as lengths in code points.
 
-    Positions are code points, the end is exclusive.  The text between the
-    matches gives their places.
+    An array of ``kind`` (its place in ``KINDS``), ``number``, ``gap`` (what
+    lies between the match before and this one), ``length``, and ``value``
+    (length of the part that counts).
     """
-    pattern, least = (STRONG | WEAK)[kind]
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-
-    def located(gaps: Column, found: Column, values: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(F.get(gaps, i))
-            end = start + F.length(F.get(found, i))
-            span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-            long_enough = F.length(F.get(values, i)) >= least
-            return F.struct(end.alias("at"), F.when(long_enough, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda done: done["spans"])
-
-    def all_places(found: Column) -> Column:
-        gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
-        return F.when(F.size(found) == 0, empty).otherwise(let(gaps, lambda g: let(values, lambda v: located(g, found, v))))
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), all_places)
-
-
-def _near(span: Column, others: Column, scope: int) -> Column:
-    """Whether one of the other spans lies within ``scope`` characters, without overlapping."""
-    after = lambda a, b: (a["start"] >= b["end"]) & (a["start"] - b["end"] <= scope)
-    return F.exists(others, lambda o: after(span, o) | after(o, span))
+    pattern, _ = (STRONG | WEAK)[kind]
+    extract = lambda group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+
+    def measured(found: Column, gaps: Column, values: Column) -> Column:
+        return F.transform(
+            found,
+            lambda match, i: F.struct(
+                F.lit(KINDS.index(kind)).alias("kind"),
+                i.alias("number"),
+                F.length(F.get(gaps, i)).alias("gap"),
+                F.length(match).alias("length"),
+                F.length(F.get(values, i)).alias("value"),
+            ),
+        )
+
+    none = F.array().cast("array<struct<kind:int,number:int,gap:int,length:int,value:int>>")
+    located = lambda found: let(F.split(text, pattern, -1), lambda gaps: let(extract(1), lambda values: measured(found, gaps, values)))
+    return let(extract(0), lambda found: F.when(F.size(found) == 0, none).otherwise(located(found)))
+
+
+def located_spans(matches: DataFrame) -> DataFrame:
+    """``row``, ``start``, ``kind`` and ``end`` (exclusive) of the matches that are long enough."""
+    so_far = Window.partitionBy("row", "kind").orderBy("number")
+    least = F.array(*[F.lit(n) for _, n in (STRONG | WEAK).values()], F.lit(0))
+    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
+    return placed.where(F.col("value") >= F.get(least, F.col("kind"))).select(
+        "row", (F.col("end") - F.col("length")).alias("start"), "kind", "end"
+    )
 
 
-def linked_parts(spans: dict[str, Column], scope: int) -> Column:
-    """Weak spans that complete a credential.
+def linked_spans(spans: DataFrame, scope: int) -> DataFrame:
+    """Strong spans, and the weak ones that complete a credential.
 
     An identifier needs a secret nearby, an opaque value an identifier, and an
-    endpoint both.
+    endpoint both.  Parts are near if at most ``scope`` characters lie between
+    them and they don't overlap.  Starts and ends are walked in order, once in
+    each direction, so each span meets only the nearest part before and after
+    it, however many a text has.
     """
-    identifiers = F.concat(spans["access"], spans["identifier"])
-    secrets = F.concat(spans["assign"], spans["hex"], spans["opaque"])
-    return F.concat(
-        F.filter(spans["identifier"], lambda s: _near(s, secrets, scope)),
-        F.filter(spans["opaque"], lambda s: _near(s, identifiers, scope)),
-        F.filter(spans["endpoint"], lambda s: _near(s, identifiers, scope) & _near(s, secrets, scope)),
-    )
+    among = lambda *kinds: F.col("kind").isin([KINDS.index(k) for k in kinds])
+    groups = {"identifier": among("access", "identifier"), "secret": among("assign", "hex", "opaque")}
+    edge = lambda at, opens: F.struct(F.col(at).alias("at"), F.lit(opens).alias("opens"))
+    edges = spans.select("*", F.inline(F.array(edge("end", 0), edge("start", 1))))
+    before = Window.partitionBy("row").orderBy("at", "opens").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("row").orderBy(F.desc("at"), F.desc("opens")).rowsBetween(Window.unboundedPreceding, 0)
+    opens = F.col("opens") == 1
+    for name, belongs in groups.items():
+        edges = edges.withColumn(f"{name}_before", F.max(F.when(~opens & belongs, F.col("at"))).over(before))
+    for name, belongs in groups.items():
+        edges = edges.withColumn(f"{name}_after", F.min(F.when(opens & belongs, F.col("at"))).over(after))
+    near = {
+        name: F.max(F.when(opens, F.col("at") - F.col(f"{name}_before") <= scope).otherwise(F.col(f"{name}_after") - F.col("at") <= scope))
+        for name in groups
+    }
+    judged = edges.groupBy("row", "start", "kind", "end").agg(*[F.coalesce(c, F.lit(False)).alias(f"near_{n}") for n, c in near.items()])
+    needs_identifier, needs_secret = among("opaque", "endpoint"), among("identifier", "endpoint")
+    return judged.where((~needs_identifier | F.col("near_identifier")) & (~needs_secret | F.col("near_secret"))).select("row", "start", "kind", "end")
 
 
 def listed(spans: Column) -> Column:
@@ -89,6 +111,12 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     other columns are ignored, and an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", *[spans_of(text, kind).alias(kind) for kind in KINDS])
-    linked = linked_parts({kind: F.col(kind) for kind in KINDS}, scope)
-    return found.select("doc_id", *STRONG, linked.alias("linked"))
+    itself = F.array(F.struct(F.lit(_TEXT).alias("kind"), *[F.lit(0).alias(c) for c in ("number", "gap", "length", "value")]))
+    row = F.struct(F.monotonically_increasing_id().alias("number"), "doc_id").alias("row")
+    found = docs.select(row, F.concat(itself, *[matches_of(text, kind) for kind in KINDS]).alias("matches"))
+    matches = found.select("row", F.inline("matches"))
+    spans = linked_spans(located_spans(matches.repartition("row")), scope)
+    among = lambda kinds: F.col("kind").isin([KINDS.index(k) for k in kinds])
+    listed_as = lambda kinds: F.collect_list(F.when(among(kinds), F.struct("start", "kind", "end")))
+    found = spans.groupBy("row").agg(*[listed_as([kind]).alias(kind) for kind in STRONG], listed_as(WEAK).alias("linked"))
+    return found.select("row.doc_id", *STRONG, "linked")

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cartonflow.llm import mixing, quality, secrets, toxicity, url_filter
 
@@ -96,6 +97,38 @@ def test_secrets_and_linked_parts(docs_of):
     assert secrets.find_secrets(docs_of([])).count() == 0
 
 
+def plain_spans(text, scope=200):
+    """Strong spans, and the weak ones found by comparing each with all others."""
+    spans = []
+    for kind, (pattern, least) in (secrets.STRONG | secrets.WEAK).items():
+        spans += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text) if len(m[1]) >= least]
+    near = lambda s, kinds: any(k in kinds and (0 <= s[0] - b <= scope or 0 <= a - s[1] <= scope) for a, b, k in spans)
+    identifier = lambda s: near(s, ("access", "identifier"))
+    secret = lambda s: near(s, ("assign", "hex", "opaque"))
+    wanted = {"identifier": secret, "opaque": identifier, "endpoint": lambda s: identifier(s) and secret(s)}
+    order = lambda s: (s[0], secrets.KINDS.index(s[2]))
+    return ",".join(f"{k}:{a}:{b}" for a, b, k in sorted((s for s in spans if wanted.get(s[2], lambda _: True)(s)), key=order))
+
+
+def test_secrets_like_brute_force(docs_of):
+    # All credentials here are made up for the test.
+    rng = np.random.default_rng(11)
+    parts = ["user=maria", "login: bo", "password=hunter22", "token=ab", "AKIA" + "Q7" * 9, "0a" * 13, "https://db.example.org/x", "aB3" * 7, "é", "\n"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", ";", " " + "y " * 60, "z " * 99]) for _ in range(n)) for n in rng.integers(0, 40, 60)]
+    spans = secrets.listed(F.concat(*secrets.STRONG, "linked"))
+    found = {r[0]: r[1] for r in secrets.find_secrets(docs_of(texts)).select("doc_id", spans).collect()}
+    assert found == {i: plain_spans(t) for i, t in enumerate(texts)}
+
+
+def test_many_secrets_in_one_text_end_soon(docs_of):
+    # Made-up credentials, far too many for comparing each with all others.
+    text = "https://a.example.org/x " * 50_000 + "password=hunter22 " * 50_000
+    began = time.monotonic()
+    found = secrets.find_secrets(docs_of([text])).select(F.size("assign"), F.size("linked")).first()
+    assert tuple(found) == (50_000, 0)
+    assert time.monotonic() - began < 30
+
+
 RULES = (("allow", "good.org", "/"), ("block", "bad.com", "/"), ("block", "good.org", "/x/"))
 
 
