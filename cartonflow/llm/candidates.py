@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def comparison_blocks(members: DataFrame, keys: list[str], member: str, size: int = 1024) -> DataFrame:
+def comparison_blocks(members: DataFrame, keys: list[str], member: str, size: int = 1024, order: str | None = None) -> DataFrame:
     """Deal rows out so that every two rows with equal keys meet in exactly one block.
 
     Keys with a single row are dropped.  The rows of a larger key are split
     into chunks of about ``size`` rows by a hash of ``member``, and there is a
     block for every two chunks, so a key that holds a large share of the rows
-    is spread over many tasks.  Rows come sorted by block, with the columns
+    is spread over many tasks.  Rows come sorted by block (and within it by
+    ``order``, if given), with the columns
     ``block`` and ``chunk``; two rows of a block that joins two chunks are to
     be compared only if their chunks differ.
     """
@@ -27,7 +28,7 @@ def comparison_blocks(members: DataFrame, keys: list[str], member: str, size: in
     block = F.xxhash64(*keys, F.least("chunk", "other"), F.greatest("chunk", "other"))
     dealt = dealt.withColumn("block", block).withColumn("joins_two", F.col("chunk") != F.col("other"))
     # The own chunk's block holds one chunk; every other block holds two.
-    return dealt.drop("chunks", "other").repartition("block").sortWithinPartitions("block")
+    return dealt.drop("chunks", "other").repartition("block").sortWithinPartitions("block", *([order] if order else []))
 
 
 def whole_blocks(batches: Iterable[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:
@@ -47,8 +48,14 @@ def whole_blocks(batches: Iterable[pa.RecordBatch], rows: int = 20_000) -> Itera
         yield pa.Table.from_batches(waiting).combine_chunks()
 
 
-def pairs_in_blocks(table: pa.Table, most: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of all pairs to compare, a bounded number at a time."""
+def pairs_in_blocks(
+    table: pa.Table, most: int = 200_000, order: np.ndarray | None = None, apart: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs to compare, a bounded number at a time.
+
+    If blocks are sorted by ``order``, pairs whose values are more than
+    ``apart`` apart are never formed.
+    """
     block, chunk = table["block"].to_numpy(), table["chunk"].to_numpy()
     two = table["joins_two"].to_numpy()
     found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -56,6 +63,8 @@ def pairs_in_blocks(table: pa.Table, most: int = 200_000) -> Iterator[tuple[np.n
     while len(rows):
         rows = rows[rows + step < len(block)]
         rows = rows[block[rows] == block[rows + step]]
+        if order is not None:  # later rows of the block are further apart still
+            rows = rows[order[rows + step] - order[rows] <= apart]
         other = rows + step
         keep = ~two[rows] | (chunk[rows] != chunk[other])
         found.append((rows[keep], other[keep]))

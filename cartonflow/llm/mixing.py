@@ -3,7 +3,7 @@
 Every document gets a fixed random number from its content.  A source fills
 its target by taking all documents below a threshold of that number, which a
 histogram of sizes over ranges of the number finds without sorting documents;
-only the range in which the target is reached is looked at closely.
+a second histogram divides the range in which the target is reached.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartonflow.llm.lookup import join_counted
 from cartonflow.session import cut_lineage
 
 WORD = r"[^ \t-\r]+"
-_RANGES = 4096
+#: Bits of the draw that each histogram divides sources by.
+_BITS = 12
 
 
 def size_of(text: Column) -> Column:
@@ -76,32 +78,42 @@ def _times(most: int) -> Column:
     return F.least(F.col("copies") + F.size(passed), F.lit(most))
 
 
-def _next_cut(sizes: DataFrame, plan: DataFrame, most: int, any_size: bool) -> DataFrame:
-    targets = plan.where("gap >= 1").select(F.col("source").alias("of"), "gap", "copies", "cuts")
-    free = sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
-    if not any_size:
-        free = free.where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-    free = free.where(_times(most) < most)
-    free = free.select("source", "size", "draw", "gap", F.shiftright("draw", 64 - 12).alias("range"))
-    ranges = free.groupBy("source", "range").agg(F.sum("size").alias("size"), F.max("draw").alias("last"), F.first("gap").alias("gap"))
+def _filled(free: DataFrame, bits: int) -> DataFrame:
+    """How far whole ranges of draws, of ``bits`` bits each, go within the gap of each source.
+
+    ``free`` has ``base``, the size that earlier ranges take.  Returns ``of``
+    (the source), ``last`` (highest draw taken), ``filled`` (size taken) and
+    ``edge`` (the range that would exceed the gap).
+    """
+    ranges = free.groupBy("source", F.shiftright("draw", 64 - bits).alias("range")).agg(
+        F.sum("size").alias("size"), F.max("draw").alias("last"), F.first("gap").alias("gap"), F.first("base").alias("base")
+    )
     running = Window.partitionBy("source").orderBy("range")
-    ranges = ranges.withColumn("sum", F.sum("size").over(running))
+    ranges = ranges.withColumn("sum", F.col("base") + F.sum("size").over(running))
     whole = F.col("sum") <= F.col("gap")
-    reached = ranges.groupBy("source").agg(
+    return ranges.groupBy(F.col("source").alias("of")).agg(
         F.max(F.when(whole, F.col("last"))).alias("last"),
-        F.coalesce(F.max(F.when(whole, F.col("sum"))), F.lit(0)).alias("sum"),
+        F.coalesce(F.max(F.when(whole, F.col("sum"))), F.first("base")).alias("filled"),
         F.min(F.when(~whole, F.col("range"))).alias("edge"),
     )
-    reached = reached.withColumnRenamed("source", "of").withColumnRenamed("sum", "base")
-    edge = free.join(reached, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("edge")))
-    by_draw = Window.partitionBy("source").orderBy("draw")  # equal draws are taken together
-    edge = edge.withColumn("sum", F.col("base") + F.sum("size").over(by_draw)).where("sum <= gap")
-    edge = edge.groupBy("source").agg(F.max("draw").alias("edge_last"), F.max("sum").alias("edge_sum"))
-    edge = edge.withColumnRenamed("source", "at")
-    found = reached.join(edge, F.col("of").eqNullSafe(F.col("at")), "left").select(
-        "of", F.coalesce("edge_last", "last").alias("last"), F.coalesce("edge_sum", "base").alias("filled")
+
+
+def _next_cut(sizes: DataFrame, plan: DataFrame, most: int, any_size: bool) -> DataFrame:
+    same_source = F.col("source").eqNullSafe(F.col("of"))
+    targets = plan.where("gap >= 1").select(F.col("source").alias("of"), "gap", "copies", "cuts")
+    free = join_counted(sizes, targets, same_source)
+    if not any_size:
+        free = free.where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+    free = free.where(_times(most) < most).select("source", "size", "draw", "gap", F.lit(0).cast("long").alias("base"))
+    coarse = cut_lineage(_filled(free, _BITS), "mixing")
+    edges = coarse.where("edge is not null").select("of", "edge", "filled")
+    at_edge = join_counted(free.drop("base"), edges, same_source & (F.shiftright("draw", 64 - _BITS) == F.col("edge")))
+    fine = _filled(at_edge.withColumnRenamed("filled", "base").drop("of", "edge"), 2 * _BITS)
+    fine = fine.select(F.col("of").alias("at"), F.col("last").alias("fine_last"), F.col("filled").alias("fine_filled"))
+    found = coarse.join(fine, F.col("of").eqNullSafe(F.col("at")), "left").select(
+        "of", F.coalesce("fine_last", "last").alias("last"), F.coalesce("fine_filled", "filled").alias("filled")
     )
-    joined = plan.join(found, F.col("source").eqNullSafe(F.col("of")), "left")
+    joined = plan.join(found, same_source, "left")
     largest = F.lit(float("inf")) if any_size else F.col("gap").cast("double")
     cut = F.struct(largest.alias("size"), F.col("last").alias("draw"))
     added = F.when(F.col("last").isNull(), F.col("cuts")).otherwise(F.concat("cuts", F.array(cut)))
@@ -110,9 +122,12 @@ def _next_cut(sizes: DataFrame, plan: DataFrame, most: int, any_size: bool) -> D
 
 
 def take(sizes: DataFrame, plan: DataFrame, most: int = 3) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``times`` (how often the mix takes the document) to ``sizes``."""
-    plan = plan.withColumnRenamed("source", "of")
-    joined = sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    """Add ``source_size``, ``target`` and ``times`` (how often the mix takes the document) to ``sizes``.
+
+    The plan has one row per source and is sent to the documents, unless there
+    are very many sources.
+    """
+    joined = join_counted(sizes, plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     return joined.withColumn("times", _times(most)).drop("of", "copies", "cuts")
 
 

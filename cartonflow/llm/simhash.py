@@ -2,10 +2,11 @@
 
 A fingerprint holds, for each of 64 bits, whether most shingle hashes have the
 bit set.  Documents are linked when their fingerprints differ in few bits.
-Hamming distances to a set of reference fingerprints (pivots) are computed once
-for each fingerprint; by the triangle inequality, two fingerprints whose
-distances to any pivot differ by more than the limit can't be linked, and only
-the survivors are compared bit by bit.
+A table holds the Hamming distances of each fingerprint to a set of reference
+fingerprints (pivots), computed once.  By the triangle inequality, two
+fingerprints whose distances to any pivot differ by more than the limit can't be
+linked: sorted by the first distance, most pairs are never formed, the other
+distances discard most of the rest, and only survivors are compared bit by bit.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from cartonflow.llm import candidates, components
 from cartonflow.llm.workers import tidy
 from cartonflow.session import cut_lineage
 
-_PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 12, np.uint64)
+_PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 8, np.uint64).view(np.int64).tolist()
 
 
 def fingerprint(text: str | None, words: int, seed: int = 42) -> int:
@@ -59,12 +60,23 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return columns.mapInArrow(tidy(hashed), "doc_id long, fingerprint long")
 
 
-def close_pairs(prints: np.ndarray, i: np.ndarray, j: np.ndarray, far: np.ndarray, most: int) -> np.ndarray:
-    """Which pairs differ in at most ``most`` bits; ``far`` holds a row of distances for each pivot."""
-    alive = np.arange(len(i))
-    for distance in far:
-        alive = alive[np.abs(distance[i[alive]] - distance[j[alive]]) <= most]
-    return alive[np.bitwise_count(prints[i[alive]] ^ prints[j[alive]]) <= most]
+def pivot_distances(prints: DataFrame) -> DataFrame:
+    """Distinct fingerprints with ``far``, their distance to each pivot."""
+    far = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(p))).cast("byte") for p in _PIVOTS]
+    return prints.select("fingerprint").distinct().select("fingerprint", F.array(*far).alias("far"))
+
+
+def close_pairs(table: pa.Table, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Pairs of rows that differ in at most ``most`` bits, and how many pairs were formed to find them."""
+    prints = table["fingerprint"].to_numpy().view(np.uint64)
+    far = table["far"].combine_chunks().flatten().to_numpy().reshape(len(prints), -1).T
+    for i, j in candidates.pairs_in_blocks(table, order=far[0], apart=most):
+        formed = len(i)
+        for distance in far[1:]:
+            near = np.abs(distance[i] - distance[j]) <= most
+            i, j = i[near], j[near]
+        close = np.bitwise_count(prints[i] ^ prints[j]) <= most
+        yield i[close], j[close], formed
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -79,27 +91,25 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     masks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(cuts, cuts[1:])]
     signed = [int(np.uint64(x | y).astype(np.int64)) for x, y in combinations(masks, 2)]
     same = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("bits", "shared")
-    keyed = prints.select("fingerprint").distinct().select("fingerprint", same)
+    keyed = pivot_distances(prints).select("fingerprint", "far", same)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in candidates.whole_blocks(batches):
-            own = table["fingerprint"].to_numpy().view(np.uint64)
-            far = np.bitwise_count(own[None, :] ^ _PIVOTS[:, None]).astype(np.int8)
+            own = table["fingerprint"].to_numpy()
             left, right = [np.zeros(0, int)], [np.zeros(0, int)]
-            for i, j in candidates.pairs_in_blocks(table):
-                close = close_pairs(own, i, j, far, max_bits)
-                left.append(i[close])
-                right.append(j[close])
+            for i, j, _ in close_pairs(table, max_bits):
+                left.append(i)
+                right.append(j)
             root = components.local_roots(len(own), np.concatenate(left), np.concatenate(right))
             hung = np.flatnonzero(root != np.arange(len(own)))
-            yield pa.record_batch([pa.array(own[hung].view(np.int64)), pa.array(own[root[hung]].view(np.int64))], ["a", "b"])
+            yield pa.record_batch([pa.array(own[hung]), pa.array(own[root[hung]])], ["a", "b"])
 
-    blocks = candidates.comparison_blocks(keyed, ["bits", "shared"], "fingerprint")
-    return blocks.select("block", "chunk", "joins_two", "fingerprint").mapInArrow(tidy(compare), "a long, b long")
+    blocks = candidates.comparison_blocks(keyed, ["bits", "shared"], "fingerprint", order="far")
+    return blocks.select("block", "chunk", "joins_two", "fingerprint", "far").mapInArrow(tidy(compare), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``fingerprint``, ``component_id`` and ``root`` (the group's smallest fingerprint) of every document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links
     between fingerprints that differ in at most ``max_bits`` bits, its own
@@ -114,20 +124,28 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     smallest = smallest.join(roots, F.col("fingerprint") == F.col("node"), "left")
     smallest = smallest.select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     named = smallest.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return prints.join(smallest.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    return prints.join(smallest.join(named, "root").select("fingerprint", "component_id", "root"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "root"
     )
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Of rows that share a ``doc_id`` one is kept.  Documents without ``doc_id``
-    all stay, because no row can stand for them.
+    Rows that share a ``doc_id`` are told apart by their fingerprints, so
+    different texts with one ``doc_id`` each stay for their own group, and of
+    repeated rows one stays.  Documents without ``doc_id`` all stay, because no
+    row can stand for them.
     """
     found = near_duplicates(docs, words, max_bits).where("doc_id is not null")
-    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
     repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    dropped = found.where("doc_id != component_id").select("doc_id").unionByName(repeated).distinct()
+    content = F.xxhash64("text")
+    shared = docs.join(repeated, "doc_id", "left_semi")
+    prints = fingerprints(shared.select(content.alias("doc_id"), "text"), words).distinct()
+    prints = prints.select(F.col("doc_id").alias("content"), "fingerprint")
+    first = found.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").distinct()
+    rows = shared.select(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"), F.struct(*docs.columns).alias("row"))
+    one_each = rows.join(prints, "content").join(first, ["doc_id", "fingerprint"]).dropDuplicates(["root"])
+    one_each = one_each.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).unionByName(one_each)

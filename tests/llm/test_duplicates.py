@@ -97,6 +97,28 @@ def test_simhash_like_brute_force(spark, docs_of, odd_texts):
     assert simhash.keep_one_per_group(docs_of([(None, "a", "s"), (None, "a", "s")])).count() == 2
 
 
+def test_texts_that_share_an_id_stay_for_their_own_groups(docs_of):
+    one, two, three = ("".join(f"{w}{i} " for i in range(40)) for w in "abc")
+    rows = [(1, one, "s"), (1, two, "s"), (1, two, "s"), (2, three, "s"), (2, one, "s"), (3, two, "s"), (4, three, "s")]
+    kept = simhash.keep_one_per_group(docs_of(rows)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, one), (1, two), (2, three)])
+
+
+def test_pivots_save_comparisons(spark):
+    rng = np.random.default_rng(6)
+    prints = rng.integers(0, 1 << 64, 600, np.uint64)
+    prints = np.unique(np.concatenate([prints, prints[:50] ^ np.uint64(5)]))
+    frame = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    table = simhash.pivot_distances(frame).selectExpr("*", "1 block", "0 chunk", "false joins_two").orderBy("far").toArrow()
+    found, formed = set(), 0
+    for i, j, n in simhash.close_pairs(table, 3):
+        found |= {tuple(sorted((table["fingerprint"][int(a)].as_py(), table["fingerprint"][int(b)].as_py()))) for a, b in zip(i, j)}
+        formed += n
+    signed = prints.view(np.int64).tolist()
+    assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 3}
+    assert len(found) >= 50 and formed < 0.6 * len(prints) * (len(prints) - 1) / 2
+
+
 @pytest.mark.parametrize("min_chars", [1, 3])
 def test_frequent_lines_like_brute_force(docs_of, odd_texts, min_chars):
     texts = [*odd_texts, *[f" Shared LINE \nown {i % 5}\nÜb\nzz\r" for i in range(12)], "shared line", "Shared line\nShared line", "last\n"]

@@ -264,3 +264,8 @@ def test_mix_reaches_targets(docs_of):
     assert mixed.columns == frame.columns and mixed.count() == sum(r["times"] for r in found)
     assert mixing.mix_report(docs_of([])).count() == 0
     assert mixing.mixed_documents(docs_of(["", None])).count() <= 2
+
+
+def test_mix_leaves_texts_where_they_are(docs_of, capsys):
+    mixing.mixed_documents(docs_of([(i, "w " * i, "ab"[i % 2]) for i in range(40)])).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
