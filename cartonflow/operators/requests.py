@@ -466,6 +466,19 @@ def cancel_request(commands: DataFrame, session_id: int, distribution_center: st
     )
 
 
+def refetch_request(decisions: DataFrame, session_id: int, distribution_center: str = config.DEFAULT_DISTRIBUTION_CENTER) -> DataFrame:
+    """Request for an existing label per ``refetch`` decision: the carton has a tracking number but no label."""
+    wanted = decisions.filter(F.col("decision") == "refetch")
+    unit = node("SHIP_UNIT_LIST_PARAMS", el(F.col("tc_lpn_id"), "CartonNumber"), el(distribution_center, "DistributionCenter"))
+    return wanted.select(
+        "file_path",
+        "line_no",
+        F.col("tc_lpn_id").alias("carton_number"),
+        F.lit(distribution_center).alias("distribution_center"),
+        envelope(F.lit(session_id), node("wtm:GetShipUnitLabels", node("wtm:ShipUnitList", unit))).alias("xml"),
+    )
+
+
 def load_request(
     batches: DataFrame,
     shipments: DataFrame,

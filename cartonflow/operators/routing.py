@@ -83,6 +83,15 @@ def resolve_ship_via(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
     international UPS codes and turn NULL into DFLT.  Lookups that match
     several rows, or a ship via with no or several carrier rows, reject.
     """
+    return routed_cartons(cartons, wms_codes).select("tc_lpn_id", "ship_via", "rejected")
+
+
+def routed_cartons(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
+    """Effective service of every carton id as ``resolve_ship_via`` gives it, and why a carton has none.
+
+    ``fault`` is set where a single outbound carton is rejected or left at
+    DFLT; ``own_via``, ``site`` and ``store`` are the carton's own values.
+    """
     per = carton_per_id(cartons)
     sv = ship_via_matches(wms_codes).withColumnRenamed("ship_via", "sv_key")
     alt = _alt_ship_via(wms_codes)
@@ -134,13 +143,37 @@ def resolve_ship_via(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
         .otherwise(translated)
     )
     rejected = yes(rejected)
+    unused = (F.coalesce("alt_n", F.lit(0)) != 1) & F.col("store_hit").isNull()
+    fault = (
+        F.when(~single, None)
+        .when(rejected & bad_via, F.when(n_sv == 0, "no_carrier").otherwise("several_carriers"))
+        .when(rejected, "several_alternates")
+        .when(value == "DFLT", F.when(unused, "no_alternate").otherwise("default_set"))
+    )
     return j.select(
         "tc_lpn_id",
         F.when(rejected, F.lit(None).cast("string")).otherwise(value).alias("ship_via"),
         rejected.alias("rejected"),
+        fault.alias("fault"),
+        F.when(not_blank(via), via).alias("own_via"),
+        "site",
+        o["d_facility_alias_id"].alias("store"),
     )
 
 
+def routing_fault_report(cartons: DataFrame, wms_codes: DataFrame) -> DataFrame:
+    """Gaps and conflicts in the routing codes, with the cartons and stores that each one stops.
+
+    A ship via with no carrier or several is a fault at every site, so its
+    rows have no ``site``.
+    """
+    stopped = routed_cartons(cartons, wms_codes).filter("fault is not null")
+    site = F.when(~F.col("fault").isin("no_carrier", "several_carriers"), F.col("site"))
+    # Cartons are counted per store first, so that one frequent fault isn't one task.
+    per_store = stopped.groupBy("fault", F.col("own_via").alias("ship_via"), site.alias("site"), "store").agg(F.count("*").alias("n"))
+    return per_store.groupBy("fault", "ship_via", "site").agg(F.sum("n").alias("cartons"), F.count("store").alias("stores"))
+
+
 def service_mix_by_site(cartons: DataFrame, resolved: DataFrame) -> DataFrame:
     """Cartons per site, original ship via and resolved service."""
     per = carton_per_id(cartons).select(

@@ -21,6 +21,7 @@ from cartonflow.operators import labels as lb
 from cartonflow.operators import requests as rq
 from cartonflow.operators import routing as ro
 from cartonflow.operators import shipments as sh
+from cartonflow.operators import trailer_checks as tc
 from cartonflow.sources import ipc
 from cartonflow.sources.tables import Tables, read_raw, normalise, warehouse_scan as _scan
 
@@ -160,6 +161,21 @@ def asn_discrepancy_report(spark: SparkSession, base: str) -> DataFrame:
     return hi.asn_discrepancy_report(hi.history_cycle_state(t.shipment_history, _history_facts(t)))
 
 
+def asn_carton_diff(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return tc.asn_carton_diff(t.asn_messages, t.cartons, sh.distinct_lines(t.carton_lines, ("size_value",)))
+
+
+def carrier_manifest_check(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return tc.carrier_manifest_check(t.cartons, t.carrier_responses)
+
+
+def routing_fault_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ro.routing_fault_report(t.cartons, t.wms_codes)
+
+
 # ---------------------------------------------------------------- ASN messages
 
 def carton_asn_backfill(spark: SparkSession, base: str) -> DataFrame:

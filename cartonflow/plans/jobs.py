@@ -102,6 +102,15 @@ def label_print_run(spark: SparkSession, base: str, as_of: _dt.datetime = config
             df.unpersist()
 
 
+def label_refetch_requests(spark: SparkSession, base: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Requests that fetch existing labels again, one per print command that needs it."""
+    t = Tables(spark, base)
+    printers = routed_commands(t.ipc_files).filter(F.col("accepted") & (F.col("command") == "Printer"))
+    cartons = commanded_cartons(t.cartons, printers)
+    decisions = ro.label_decision(printers, ro.resolve_ship_via(cartons, t.wms_codes), ro.latest_label(cartons, t.carrier_docs))
+    return rq.refetch_request(decisions, session_id_for(as_of))
+
+
 def commanded_cartons(cartons: DataFrame, commands: DataFrame) -> DataFrame:
     """The cartons that print commands name, so that labels and services are looked up for no others."""
     return cartons.join(commands.select(F.col("key").alias("tc_lpn_id")).distinct(), "tc_lpn_id", "left_semi")

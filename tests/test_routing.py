@@ -59,6 +59,8 @@ def test_resolve_cascade(spark):
         "E": ("UPX1", False), "F": (None, True), "G": ("UW2D", False), "H": ("DFLT", False),
         "I": ("UE1D", False), "J": (None, True), "K": ("ERRR", False), "L": (None, True),
     }
+    faults = {tuple(r) for r in ro.routing_fault_report(cartons, wms).collect()}
+    assert faults == {("no_carrier", "NOPE", None, 1, 1), ("several_alternates", "DUP1", "GE", 1, 1), ("default_set", None, "GW", 1, 1)}
 
 
 def test_label_fields_known_answer(spark):
