@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonflow.llm import candidates, components
+from cartonflow.llm.lookup import join_counted
 from cartonflow.llm.workers import tidy
 from cartonflow.session import cut_lineage
 
@@ -137,15 +138,16 @@ def keep_one_per_group(docs: DataFrame, words: int = 3, max_bits: int = 3) -> Da
     repeated rows one stays.  Documents without ``doc_id`` all stay, because no
     row can stand for them.
     """
-    found = near_duplicates(docs, words, max_bits).where("doc_id is not null")
-    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    found = cut_lineage(near_duplicates(docs, words, max_bits).where("doc_id is not null"), "fingerprints")
+    repeated = cut_lineage(found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "fingerprints")
     dropped = found.where("doc_id != component_id").select("doc_id").unionByName(repeated).distinct()
     content = F.xxhash64("text")
-    shared = docs.join(repeated, "doc_id", "left_semi")
+    shared = join_counted(docs, repeated, "doc_id", "left_semi")
     prints = fingerprints(shared.select(content.alias("doc_id"), "text"), words).distinct()
     prints = prints.select(F.col("doc_id").alias("content"), "fingerprint")
     first = found.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").distinct()
     rows = shared.select(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"), F.struct(*docs.columns).alias("row"))
     one_each = rows.join(prints, "content").join(first, ["doc_id", "fingerprint"]).dropDuplicates(["root"])
     one_each = one_each.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).unionByName(one_each)
+    kept = join_counted(docs, cut_lineage(dropped, "fingerprints"), "doc_id", "left_anti")
+    return kept.select(*docs.columns).unionByName(one_each)
