@@ -21,14 +21,10 @@ FEATURES = ("estimated_weight_f", "units_f", "lines_f", "bom_pounds_f")
 def carton_features(cartons: DataFrame, carton_lines: DataFrame, item_bom: DataFrame) -> DataFrame:
     """One row per carton with its numeric features (0 where a carton has no lines)."""
     lines = distinct_lines(carton_lines)
-    per_item = lines.groupBy("lpn_id", "item_id").agg(
-        F.sum("size_value").alias("size"), F.count(F.lit(1)).alias("n")
-    )
-    bom = bom_per_pack(item_bom)
-    per = per_item.join(bom, "item_id", "left").groupBy("lpn_id").agg(
-        F.sum("size").cast("double").alias("units"),
-        F.sum("n").cast("double").alias("lines"),
-        (F.sum(F.col("size") * F.col("unit_weight")).cast("double") / 16.0).alias("bom_pounds"),
+    per = lines.join(bom_per_pack(item_bom), "item_id", "left").groupBy("lpn_id").agg(
+        F.sum("size_value").cast("double").alias("units"),
+        F.count(F.lit(1)).cast("double").alias("lines"),
+        (F.sum(F.col("size_value") * F.col("unit_weight")).cast("double") / 16.0).alias("bom_pounds"),
     )
     j = cartons.select("lpn_id", "tc_lpn_id", "weight", "estimated_weight").join(per, "lpn_id", "left")
     return j.select(
