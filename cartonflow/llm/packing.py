@@ -4,6 +4,9 @@ Best-fit packing in rounds.  Each partition packs its pieces best-fit, longest
 first.  Bins that are nearly full are final.  The others become items of the
 next round, which runs on a quarter of the partitions, until one partition
 remains; it only sees the few bins that no earlier round could fill.
+
+Documents are encoded and packed for the first time in one Python step, since
+each further step of a task has a worker of its own, with its own memory.
 """
 
 from __future__ import annotations
@@ -12,11 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartonflow.llm import encoding
-from cartonflow.llm.workers import tidy
+from cartonflow.llm.workers import ArrowStep, tidy
 from cartonflow.session import cut_lineage
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -50,8 +53,8 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Encode documents and cut those longer than ``capacity``: one row per piece, with a checksum of its ids."""
+def _cut_step(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> ArrowStep:
+    """Encodes documents and cuts those longer than ``capacity``: one row per piece, with a checksum of its ids."""
     spec = docs.sparkSession.sparkContext.broadcast(encoding.load_spec(tokenizer))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,18 +79,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(tidy(cut), PIECE_SCHEMA)
+    return cut
 
 
-def _pack_round(pieces: DataFrame, number: int, capacity: int, nearly_full: int) -> DataFrame:
-    """Pack what shares a ``sequence_id`` as one item; pieces without one are items of their own."""
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Encode documents and cut those longer than ``capacity``: one row per piece, with a checksum of its ids."""
+    return docs.select("doc_id", "text").mapInArrow(tidy(_cut_step(docs, tokenizer, capacity, end_id)), PIECE_SCHEMA)
+
+
+def _pack_step(number: int, capacity: int, nearly_full: int) -> ArrowStep:
+    """Packs what shares a ``sequence_id`` as one item; in round 0 every piece is an item of its own."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = list(batches)
         if not sum(b.num_rows for b in got):
             return
         table = pa.Table.from_batches(got)
-        part = table["part"][0].as_py()
+        part = TaskContext.get().partitionId()
         length = table["length"].to_numpy()
         if number:
             _, item = np.unique(table["sequence_id"].to_numpy(), return_inverse=True)
@@ -108,29 +116,34 @@ def _pack_round(pieces: DataFrame, number: int, capacity: int, nearly_full: int)
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "full"]
         yield from pa.table(columns, names).to_batches(max_chunksize=50_000)
 
-    return pieces.withColumn("part", F.spark_partition_id()).mapInArrow(tidy(pack), PACKED_SCHEMA)
+    return pack
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.998) -> DataFrame:
-    """Place every piece: adds ``sequence_id`` and ``offset``.
-
-    Offsets within a sequence run from 0 without gaps.  Sequence ids are unique
-    but not consecutive.  Pieces have lengths from 1 to ``capacity``.
-    """
+def _pack(rows: DataFrame, to_pieces: ArrowStep, capacity: int, nearly_full: float = 0.998) -> DataFrame:
+    """Place the pieces that ``to_pieces`` makes of the rows."""
     least = int(capacity * nearly_full)
-    packed = cut_lineage(_pack_round(pieces, 0, capacity, least), "packing")
+    first = _pack_step(0, capacity, least)
+    packed = cut_lineage(rows.mapInArrow(tidy(lambda batches: first(to_pieces(batches))), PACKED_SCHEMA), "packing")
     partitions, number, done = packed.rdd.getNumPartitions(), 0, []
     while partitions > 1:
         partitions, number = -(-partitions // 4), number + 1
         done.append(packed.where("full"))
-        packed = cut_lineage(
-            _pack_round(packed.where("not full").repartition(partitions, "sequence_id"), number, capacity, least), "packing"
-        )
+        rest = packed.where("not full").repartition(partitions, "sequence_id")
+        packed = cut_lineage(rest.mapInArrow(tidy(_pack_step(number, capacity, least)), PACKED_SCHEMA), "packing")
     for part in done:
         packed = packed.unionByName(part)
     return packed.drop("full")
 
 
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, nearly_full: float = 0.998) -> DataFrame:
+    """Place every piece: adds ``sequence_id`` and ``offset``.
+
+    Offsets within a sequence run from 0 without gaps.  Sequence ids are unique
+    but not consecutive.  Pieces have lengths from 1 to ``capacity``.
+    """
+    return _pack(pieces, iter, capacity, nearly_full)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode, cut and pack all documents: one row per piece with its place.
 
@@ -138,4 +151,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     text is a document of one end id.  Repeated rows are packed as often as
     they occur.  No documents give no rows.
     """
-    return pack_pieces(token_pieces(docs, tokenizer, capacity, end_id), capacity)
+    return _pack(docs.select("doc_id", "text"), _cut_step(docs, tokenizer, capacity, end_id), capacity)

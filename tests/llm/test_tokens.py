@@ -111,3 +111,19 @@ def test_packing_places_every_piece(docs_of, tokenizer_path, direct_ids, odd_tex
             at += length
         assert at <= 256
     assert len(places) <= -(-total // 256) + 2
+
+
+def test_documents_are_encoded_and_packed_in_one_python_step(monkeypatch, docs_of, tokenizer_path):
+    plans, keep = [], packing.cut_lineage
+
+    def watched(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, purpose)
+
+    monkeypatch.setattr(packing, "cut_lineage", watched)
+    docs = docs_of(["one two", "three", None, ""]).repartition(2)
+    encoded = packing.pack_documents(docs, tokenizer_path(FILES[1])).drop("sequence_id", "offset")
+    assert [p.count("MapInArrow") for p in plans] == [1, 1]
+    pieces = packing.token_pieces(docs, tokenizer_path(FILES[1]))
+    assert sorted(encoded.collect()) == sorted(pieces.collect())
+    assert packing.pack_pieces(pieces).count() == 4
