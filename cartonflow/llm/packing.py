@@ -59,7 +59,7 @@ def _cut_step(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> Ar
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding.encoder_for(spec.value)
-        for table in encoding.gather_batches(batches, "text", 4_000_000):
+        for table in encoding.gather_batches(batches, "text", 2_000_000):
             ids, lengths = encoding.with_end(*encoder.encode(table["text"].combine_chunks()), end_id)
             count = -(-lengths // capacity)
             doc = np.repeat(np.arange(len(lengths)), count)
